@@ -124,3 +124,19 @@ def csv_field(value: Column, delimiter: Column | str) -> Column:
     needs = F.contains(value, delim) | value.contains('"') | value.contains("\r") | value.contains("\n")
     quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.coalesce(F.when(needs, quoted).otherwise(value), F.lit(""))
+
+
+def utc_compact(ts: Column) -> Column:
+    """An instant as ``MMddyyyyHHmmss`` in UTC, whatever the session zone."""
+    secs = F.unix_seconds(ts)
+    day_secs = F.pmod(secs, F.lit(86400))
+
+    def two(c: Column) -> Column:
+        return F.lpad(c.cast("string"), 2, "0")
+
+    return F.concat(
+        F.date_format(utc_date(ts), "MMddyyyy"),
+        two(F.floor(day_secs / 3600)),
+        two(F.floor(F.pmod(day_secs, F.lit(3600)) / 60)),
+        two(F.pmod(day_secs, F.lit(60))),
+    )

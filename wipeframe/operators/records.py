@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wipeframe.functions.arrays import explode_rows
+from wipeframe.functions.arrays import explode_rows, materialize
 from wipeframe.operators import flatten as fl
 
 ORDER = ["source_id", "report_pos", "erasure_pos"]
@@ -46,7 +46,7 @@ def field(key: str, fields: str | Column = "fields") -> Column:
 
 def nested_reports(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Readable reports with section maps and ordered item lists."""
-    return fl.nest_resolved(fl.resolve_reports(parsed), list(keep))
+    return materialize(fl.nest_resolved(fl.resolve_reports(parsed), list(keep)))
 
 
 def exploded_erasures(nested: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -77,24 +77,25 @@ def distinct_records(records: DataFrame, within: Sequence[str] = ()) -> DataFram
     rebuilt from both, so no join back to the input is needed.
     """
     within = list(within)
+    order_cols = [c for c in ORDER if c not in within]
     other = [c for c in records.columns if c not in ORDER + within + ["fields"]]
     keyed = records.select(
         *within,
-        *ORDER,
+        *order_cols,
         *other,
         canonical_content(F.col("fields")).alias("_content"),
         F.map_keys(F.map_filter("fields", lambda k, v: v.isNull())).alias("_null_keys"),
     )
     order = F.struct(*[F.col(c) for c in ORDER])
     kept = keyed.groupBy(*within, "_content").agg(
-        F.min_by(F.struct(*ORDER, *other, "_null_keys"), order).alias("_first")
+        F.min_by(F.struct(*order_cols, *other, "_null_keys"), order).alias("_first")
     )
     nulls = F.col("_first._null_keys")
     fields = F.map_concat(
         F.map_from_entries("_content"),
         F.map_from_arrays(nulls, F.transform(nulls, lambda _: F.lit(None).cast("string"))),
     )
-    return kept.select(*within, *[F.col(f"_first.{c}").alias(c) for c in ORDER + other], fields.alias("fields"))
+    return kept.select(*within, *[F.col(f"_first.{c}").alias(c) for c in order_cols + other], fields.alias("fields"))
 
 
 def require_document_id(records: DataFrame) -> DataFrame:
@@ -126,8 +127,9 @@ def key_positions(records: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     per distinct key and partition before the shuffle.
     """
     within = list(within)
-    exploded = explode_rows(records, [*within, *ORDER], F.map_keys("fields"), "key", pos="idx")
-    first = exploded.groupBy(*within, "key").agg(F.min(F.struct(*ORDER, "idx")).alias("first"))
+    order_cols = [c for c in ORDER if c not in within]
+    exploded = explode_rows(records, [*within, *order_cols], F.map_keys("fields"), "key", pos="idx")
+    first = exploded.groupBy(*within, "key").agg(F.min(F.struct(*order_cols, "idx")).alias("first"))
     w = Window.partitionBy(*within).orderBy("first") if within else Window.orderBy("first")
     return first.select(*within, "key", F.row_number().over(w).cast("int").alias("col_pos"))
 
@@ -140,3 +142,17 @@ def collect_columns(positions: DataFrame, max_columns: int = 100_000) -> list[st
     if len(rows) > max_columns:
         raise ValueError(f"more than {max_columns} distinct field keys; refusing to widen")
     return [r["key"] for r in rows]
+
+
+def clean_value(key: Column, value: Column) -> Column:
+    """``value`` of ``key`` as cleaning leaves it (cut when it is one of the
+    truncated keys)."""
+    return F.when(key.isin(*TRUNCATED_KEYS), F.substring(value, 1, TRUNCATE_LIMIT)).otherwise(value)
+
+
+def ordered_keys(positions: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Per run, its column keys as one ordered array (runs are bounded: one
+    export document each)."""
+    within = list(within)
+    grouped = positions.groupBy(*within).agg(F.array_sort(F.collect_list(F.struct("col_pos", "key"))).alias("_c"))
+    return grouped.select(*within, F.transform("_c", lambda x: x["key"]).alias("columns"))

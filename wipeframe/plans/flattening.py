@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wipeframe.functions.arrays import explode_rows
+from wipeframe.functions.arrays import explode_rows, materialize
 from wipeframe.operators import flatten as fl
 from wipeframe.operators import records as rec
 from wipeframe.plans import common
@@ -18,10 +18,9 @@ from wipeframe.plans import common
 KEY = fl.REPORT_KEY
 
 
-def report_summary(parsed: DataFrame, keep=()) -> DataFrame:
-    """One row per readable report: document id and item counts."""
-    ok = fl.with_nodes(parsed.where(F.col("report_pos").isNotNull()))
-
+def summary_columns() -> list:
+    """Document id (last ``wipe_data/description/document_id`` leaf, raw tags)
+    and item counts of a report row that has ``nodes`` and ``tree``."""
     def tag_at(n, i):
         return F.element_at("nodes", F.coalesce(F.get(n["anc"], i), F.lit(1)))["tag"]
 
@@ -35,13 +34,27 @@ def report_summary(parsed: DataFrame, keep=()) -> DataFrame:
         )
 
     ids = F.filter("nodes", is_doc_id)
-    return ok.select(
-        *KEY,
-        *keep,
+    return [
         F.get(ids, F.size(ids) - 1)["value"].alias("document_id"),
         fl.item_count("erasure").alias("n_erasures"),
         fl.item_count("disk").alias("n_disks"),
-    )
+    ]
+
+
+SUMMARY = ["document_id", "n_erasures", "n_disks"]
+
+
+def report_summary(parsed: DataFrame, keep=()) -> DataFrame:
+    """One row per readable report: document id and item counts."""
+    ok = fl.with_nodes(parsed.where(F.col("report_pos").isNotNull()))
+    return ok.select(*KEY, *keep, *summary_columns())
+
+
+def nested_with_summary(parsed: DataFrame, keep=()) -> DataFrame:
+    """Nested reports that also carry the summary columns (one parse)."""
+    resolved = fl.resolve_reports(parsed)
+    resolved = resolved.select("*", *summary_columns())
+    return materialize(fl.nest_resolved(resolved, [*keep, *SUMMARY]))
 
 
 def scan_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
