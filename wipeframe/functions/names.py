@@ -18,6 +18,11 @@ RENAMED_TAGS = ("entry", "entries")
 # letters, digits, underscores or hyphens.
 LEGAL_NAME = r"^[\p{L}_][\p{L}\p{Nd}_\-]*$"
 
+# Names the renaming leaves unchanged (no space, no dot, no leading digit,
+# already legal).  Nearly all names are of this kind, so one pattern test
+# settles them and the full rule runs only for the rest.
+PLAIN_NAME = r"^[A-Za-z_][A-Za-z0-9_\-]*$"
+
 
 def sanitized_name(name: Column) -> Column:
     """Spaces and dots become ``_``; a leading digit moves the first two
@@ -31,5 +36,10 @@ def step_name(tag: Column, name: Column) -> Column:
     """The path step of one element: the sanitised ``@name`` for ``entry``
     and ``entries`` elements when it is a legal name, else the tag."""
     clean = sanitized_name(name)
-    renamed = tag.isin(*RENAMED_TAGS) & name.isNotNull() & clean.rlike(LEGAL_NAME)
-    return F.when(renamed, clean).otherwise(tag)
+    candidate = tag.isin(*RENAMED_TAGS) & name.isNotNull()
+    return (
+        F.when(~candidate, tag)
+        .when(name.rlike(PLAIN_NAME), name)
+        .when(clean.rlike(LEGAL_NAME), clean)
+        .otherwise(tag)
+    )

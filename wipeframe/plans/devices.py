@@ -18,6 +18,33 @@ from wipeframe.plans import common
 from wipeframe.sources import tables
 
 
+_CELLS = ", ".join(f"{{'col_pos': {i + 1}, 'column_name': '{c}', 'v': {c}}}" for i, c in enumerate(LEGACY_COLUMNS))
+
+# DuckDB statements over the input tables that state the same results.
+UNIT_STORE_QUALITY_SQL = f"""
+WITH long AS (SELECT unnest([{_CELLS}], recursive := true) FROM device_units)
+SELECT col_pos, column_name,
+       count(*) FILTER (WHERE v = 'None') AS n_none,
+       count(*) FILTER (WHERE v = 'nan') AS n_nan,
+       count(*) FILTER (WHERE v IS NULL OR v = '') AS n_blank,
+       count(*) FILTER (WHERE starts_with(v, 'imei:') OR starts_with(v, 'IMEI:')) AS n_prefixed
+FROM long
+GROUP BY col_pos, column_name
+"""
+
+UNIT_STORE_CONFLICTS_SQL = """
+SELECT serial_number,
+       max(written_at) FILTER (WHERE result = 'Pass') AS pass_written,
+       max(written_at) FILTER (WHERE result = 'Fail') AS fail_written,
+       CASE WHEN max(written_at) FILTER (WHERE result = 'Pass') > max(written_at) FILTER (WHERE result = 'Fail') THEN 'Pass'
+            WHEN max(written_at) FILTER (WHERE result = 'Fail') > max(written_at) FILTER (WHERE result = 'Pass') THEN 'Fail'
+            ELSE 'tie' END AS newer
+FROM device_units
+GROUP BY serial_number
+HAVING count(*) FILTER (WHERE result = 'Pass') > 0 AND count(*) FILTER (WHERE result = 'Fail') > 0
+"""
+
+
 def legacy_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every clean record in the 27-element legacy layout."""
     return legacy.legacy_units(common.landed_clean(spark, tables_dir))

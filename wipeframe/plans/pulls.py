@@ -25,6 +25,45 @@ from wipeframe.sources import tables
 
 RUN = ["source_id"]
 
+# DuckDB statements over the input tables that state the same results.
+_TRIAGED_PULLS_SQL = """
+WITH p AS (SELECT DISTINCT pull_id, request_id, requested_at, status, body FROM export_pulls)
+SELECT pull_id, request_id, requested_at, status,
+       CASE WHEN status = 200 AND body IS NOT NULL AND length(body) > 0 THEN 'ok'
+            WHEN status = 200 THEN 'empty'
+            WHEN coalesce(strpos(body, 'NO REPORTS FOUND') > 0, false) THEN 'empty'
+            ELSE 'error' END AS outcome
+FROM p
+"""
+
+TRIAGE_RESPONSES_SQL = f"""
+SELECT pull_id, request_id, status, outcome FROM ({_TRIAGED_PULLS_SQL}) t
+"""
+
+PULL_GAPS_SQL = f"""
+WITH s AS (
+  SELECT request_id, pull_id, requested_at,
+         lag(requested_at) OVER (PARTITION BY request_id ORDER BY requested_at, pull_id) AS prev_at
+  FROM ({_TRIAGED_PULLS_SQL}) t WHERE outcome IN ('ok', 'empty'))
+SELECT request_id, pull_id, requested_at, prev_at,
+       (epoch_us(requested_at) - epoch_us(prev_at)) / 3600000000.0 AS gap_hours
+FROM s WHERE prev_at IS NOT NULL
+"""
+
+PULL_ERROR_STREAKS_SQL = f"""
+WITH t AS (
+  SELECT request_id, pull_id, requested_at, outcome,
+         row_number() OVER (PARTITION BY request_id ORDER BY requested_at, pull_id) AS n
+  FROM ({_TRIAGED_PULLS_SQL}) p),
+e AS (
+  SELECT *, n - row_number() OVER (PARTITION BY request_id ORDER BY requested_at, pull_id) AS island
+  FROM t WHERE outcome = 'error')
+SELECT request_id,
+       arg_min(pull_id, n) AS first_pull, arg_max(pull_id, n) AS last_pull,
+       min(requested_at) AS started, max(requested_at) AS ended, count(*)::INTEGER AS n_pulls
+FROM e GROUP BY request_id, island HAVING count(*) >= 3
+"""
+
 
 def triage_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct pull labelled ok, empty or error."""

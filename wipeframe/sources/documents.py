@@ -204,6 +204,20 @@ def _parse_batches(content_col: str):
     return run
 
 
+def spread(docs: DataFrame) -> DataFrame:
+    """Give the parse at least one input partition per core.
+
+    Parsing and flattening are CPU work per document.  A large input already
+    has far more partitions than cores and is left alone (no shuffle); a
+    small one (a few big Parquet row groups) is spread round-robin first.
+    """
+    spark = docs.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if docs.isStreaming or docs.rdd.getNumPartitions() >= cores:
+        return docs
+    return docs.repartition(cores)
+
+
 def parse_reports(
     docs: DataFrame, content_col: str = "content", keep: Sequence[str] = ("source_id",)
 ) -> DataFrame:
@@ -214,7 +228,7 @@ def parse_reports(
     documents give one row with ``report_pos`` null and a ``reject`` reason.
     The parse is narrow: no shuffle, one task per input partition.
     """
-    selected = docs.select(*keep, content_col)
+    selected = spread(docs.select(*keep, content_col))
     out_schema = T.StructType(
         [f for f in selected.schema.fields if f.name != content_col] + PARSED_FIELDS
     )
