@@ -343,3 +343,22 @@ def report_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.select(
         "document_id", F.row_number().over(w).cast("int").alias("copy_no"), "origin", "source_id", "report_pos", "arrived"
     )
+
+
+def reject_rate_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site and landing month (UTC): landed files, files rejected by
+    reason, and the reject share -- where unreadable exports come from."""
+    landed = tables.read_table(spark, tables_dir, "landed_exports").select(
+        F.col("file_path").alias("source_id"), "site", V.utc_month(F.col("landed_at")).alias("month")
+    )
+    rejects = common.landed_parsed(spark, tables_dir).where(F.col("reject").isNotNull()).select("source_id", "reject")
+    joined = landed.join(rejects, "source_id", "left")
+    per = joined.groupBy("site", "month").agg(
+        F.count("*").alias("n_files"),
+        F.count("reject").alias("n_rejected"),
+        F.count_if(F.col("reject") == "null").alias("n_null"),
+        F.count_if(F.col("reject") == "empty").alias("n_empty"),
+        F.count_if(F.col("reject") == "dtd").alias("n_dtd"),
+        F.count_if(F.col("reject") == "malformed").alias("n_malformed"),
+    )
+    return per.withColumn("reject_share", F.col("n_rejected") / F.col("n_files"))
