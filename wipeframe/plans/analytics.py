@@ -17,6 +17,7 @@ from wipeframe.functions.joins import broadcast_if_small
 from wipeframe.operators import flatten as fl
 from wipeframe.operators import records as rec
 from wipeframe.operators import render
+from wipeframe.operators.ordered import running_by_key
 from wipeframe.operators.records import ORDER, field
 from wipeframe.plans import common
 from wipeframe.session import checkpoint_dir
@@ -113,15 +114,15 @@ def attempt_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean records of real devices numbered per serial in time order
     (nulls last, then record order), with the fields kept."""
     df = clean_enriched(spark, tables_dir).where(V.is_device_serial(F.col("serial")))
-    w = Window.partitionBy("serial").orderBy(F.asc_nulls_last("utc"), *ORDER)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    return df.select(
+    df = df.withColumn("_no_time", F.col("utc").isNull()).withColumn("_pass", _pass().cast("int"))
+    scanned = running_by_key(df, "serial", ["_no_time", "utc", *ORDER], "utc", ["_pass"])
+    return scanned.select(
         "serial",
-        F.row_number().over(w).cast("int").alias("attempt_no"),
+        F.col("_rn").cast("int").alias("attempt_no"),
         F.col("utc").alias("attempt_time"),
         *ORDER,
         "result",
-        F.coalesce(F.max(_pass()).over(before), F.lit(False)).alias("passed_before"),
+        (F.col("_sum__pass") - F.col("_pass") > 0).alias("passed_before"),
         "fields",
     )
 
@@ -265,11 +266,12 @@ def workstation_hourly_throughput(spark: SparkSession, tables_dir: str) -> DataF
 def workstation_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Work sessions per workstation: a gap over ``gap_minutes`` starts one."""
     df = clean_enriched(spark, tables_dir).where(F.col("utc").isNotNull()).withColumn("workstation", field(WORKSTATION))
-    df = df.where(F.col("workstation").isNotNull())
-    w = Window.partitionBy("workstation").orderBy("utc", *ORDER)
-    gap = F.unix_micros("utc") - F.unix_micros(F.lag("utc").over(w))
-    starts = df.withColumn("_new", F.when(gap.isNull() | (gap > gap_minutes * 60_000_000), 1).otherwise(0))
-    numbered = starts.withColumn("session_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+    df = df.where(F.col("workstation").isNotNull()).select("workstation", "utc", *ORDER, "result")
+    order = ["utc", *ORDER]
+    gaps = running_by_key(df, "workstation", order, "utc")
+    gap = F.unix_micros("utc") - F.unix_micros("_prev")
+    starts = gaps.select(*df.columns, F.when(gap.isNull() | (gap > gap_minutes * 60_000_000), 1).otherwise(0).alias("_new"))
+    numbered = running_by_key(starts, "workstation", order, "utc", ["_new"]).withColumn("session_no", F.col("_sum__new").cast("int"))
     return numbered.groupBy("workstation", "session_no").agg(
         F.min("utc").alias("session_start"), F.max("utc").alias("session_end"), F.count("*").alias("n_erasures"), F.count_if(_pass()).alias("n_pass")
     )

@@ -18,6 +18,7 @@ from wipeframe.operators import legacy
 from wipeframe.operators import records as rec
 from wipeframe.operators import render
 from wipeframe.operators.flatten import with_nodes
+from wipeframe.operators.ordered import running_by_key
 from wipeframe.operators.search import request_filter
 from wipeframe.plans import common
 from wipeframe.plans.flattening import nested_with_summary, report_summary
@@ -263,9 +264,9 @@ def pull_health_by_request(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pull_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gaps between consecutive successful pulls of each request."""
     pulls = common.triaged_pulls(spark, tables_dir).where(F.col("outcome").isin("ok", "empty"))
-    w = Window.partitionBy("request_id").orderBy("requested_at", "pull_id")
-    prev = pulls.select("request_id", "pull_id", "requested_at", F.lag("requested_at").over(w).alias("prev_at"))
-    return prev.where(F.col("prev_at").isNotNull()).select(
+    scanned = running_by_key(pulls.select("request_id", "pull_id", "requested_at"), "request_id", ["requested_at", "pull_id"], "requested_at")
+    prev = scanned.withColumn("prev_at", F.col("_prev")).where(F.col("_rn") > 1)
+    return prev.select(
         "request_id", "pull_id", "requested_at", "prev_at", V.hours_between(F.col("requested_at"), F.col("prev_at")).alias("gap_hours")
     )
 

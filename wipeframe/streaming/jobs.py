@@ -21,12 +21,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wipeframe.functions import values as V
 from wipeframe.operators import legacy
+from wipeframe.operators.ordered import running_by_key
 from wipeframe.operators import records as rec
 from wipeframe.operators import render
 from wipeframe.plans import common
@@ -272,11 +273,12 @@ def pulls_stream(spark: SparkSession, landing: str, out_dir: str, schema, availa
 
 
 def error_streaks(pulls: DataFrame, min_length: int = 3) -> DataFrame:
-    """Maximal runs of consecutive error pulls per request (gaps and islands)."""
-    w = Window.partitionBy("request_id").orderBy("requested_at", "pull_id")
-    marked = pulls.withColumn("_n", F.row_number().over(w)).withColumn("_err", F.col("outcome") == "error")
-    errs = marked.where("_err").withColumn("_m", F.row_number().over(w))
-    islands = errs.groupBy("request_id", (F.col("_n") - F.col("_m")).alias("_island")).agg(
+    """Maximal runs of consecutive error pulls per request: consecutive
+    errors share the count of non-error pulls before them."""
+    flagged = pulls.withColumn("_ok", (F.col("outcome") != "error").cast("int"))
+    scanned = running_by_key(flagged, "request_id", ["requested_at", "pull_id"], "requested_at", ["_ok"])
+    errs = scanned.where(F.col("outcome") == "error")
+    islands = errs.groupBy("request_id", F.col("_sum__ok").alias("_island")).agg(
         F.min(F.struct("requested_at", "pull_id")).alias("first"),
         F.max(F.struct("requested_at", "pull_id")).alias("last"),
         F.count("*").cast("int").alias("n_pulls"),
