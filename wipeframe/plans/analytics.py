@@ -133,14 +133,19 @@ def device_attempt_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def retest_after_fail(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Devices that failed and later passed, with the time to the pass."""
-    h = attempt_history(spark, tables_dir).where(F.col("attempt_time").isNotNull())
-    by_serial = Window.partitionBy("serial")
+    """Devices that failed and later passed, with the time to the pass.
+
+    Per-serial minima are aggregations joined back on the serial, so a busy
+    serial is combined map-side and split by the adaptive skew join rather
+    than held in one window task."""
+    h = attempt_history(spark, tables_dir).where(F.col("attempt_time").isNotNull()).select("serial", "attempt_time", "result")
     fail_t = F.when(F.col("result") == "Fail", F.col("attempt_time"))
-    h = h.withColumn("first_fail", F.min(fail_t).over(by_serial))
+    ff = h.groupBy("serial").agg(F.min(fail_t).alias("first_fail")).where(F.col("first_fail").isNotNull())
+    h2 = h.join(ff, "serial")
     pass_after = F.when((F.col("result") == "Pass") & (F.col("attempt_time") > F.col("first_fail")), F.col("attempt_time"))
-    h = h.withColumn("first_pass_after", F.min(pass_after).over(by_serial))
-    per = h.where(F.col("first_pass_after").isNotNull()).groupBy("serial", "first_fail", "first_pass_after").agg(
+    fpa = h2.groupBy("serial").agg(F.min(pass_after).alias("first_pass_after")).where(F.col("first_pass_after").isNotNull())
+    h3 = h2.join(fpa, "serial")
+    per = h3.groupBy("serial", "first_fail", "first_pass_after").agg(
         F.count_if((F.col("result") == "Fail") & (F.col("attempt_time") < F.col("first_pass_after"))).alias("n_fails_before")
     )
     return per.select("serial", "first_fail", "first_pass_after", "n_fails_before", V.hours_between(F.col("first_pass_after"), F.col("first_fail")).alias("hours_to_pass"))

@@ -8,7 +8,7 @@ then written in the request's layout (raw, per device or CSV).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wipeframe.functions import values as V
@@ -340,9 +340,9 @@ def duplicate_report_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every place each document id was found, in arrival order."""
     reports = _all_reports(spark, tables_dir).where(F.col("document_id").isNotNull())
-    w = Window.partitionBy("document_id").orderBy("arrived", "origin", "source_id", "report_pos")
-    return reports.select(
-        "document_id", F.row_number().over(w).cast("int").alias("copy_no"), "origin", "source_id", "report_pos", "arrived"
+    numbered = running_by_key(reports, "document_id", ["arrived", "origin", "source_id", "report_pos"], "arrived")
+    return numbered.select(
+        "document_id", F.col("_rn").cast("int").alias("copy_no"), "origin", "source_id", "report_pos", "arrived"
     )
 
 

@@ -31,7 +31,6 @@ from wipeframe.operators.ordered import running_by_key
 from wipeframe.operators import records as rec
 from wipeframe.operators import render
 from wipeframe.plans import common
-from wipeframe.plans.devices import merge_units
 from wipeframe.plans.flattening import report_summary
 from wipeframe.session import run_dir
 from wipeframe.sources import tables
