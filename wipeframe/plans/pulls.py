@@ -198,12 +198,17 @@ def raw_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def device_export_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legacy units of every device run (clean records within the run)."""
+    records = _run_records(spark, tables_dir, "device")
+    clean = rec.clean_records(records, RUN)
+    return legacy.legacy_units(clean, ("requested_at", "file_prefix"))
+
+
 def device_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole per-device job: clean units of every device run, the one
     written last per serial and result surviving."""
-    records = _run_records(spark, tables_dir, "device")
-    clean = rec.clean_records(records, RUN)
-    units = legacy.legacy_units(clean, ("requested_at", "file_prefix"))
+    units = device_export_units(spark, tables_dir)
     last = legacy.last_units(units, ["requested_at", "source_id", "report_pos", "erasure_pos"])
     return last.select(
         legacy.unit_file_name(F.col("serial_number"), F.col("result"), F.col("file_prefix")).alias("file_name"),
