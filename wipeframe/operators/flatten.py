@@ -75,6 +75,17 @@ def with_nodes(parsed: DataFrame, layout: SectionLayout = DEFAULT_LAYOUT) -> Dat
         ),
     )
     df = parsed.withColumn("_named", named)
+
+    def step_at(anc: Column, i: int) -> Column:
+        return F.element_at("_named", F.coalesce(F.get(anc, i), F.lit(1)))["step"]
+
+    def kind(anc: Column) -> Column:
+        at_item = (F.size(anc) == 4) & (step_at(anc, 0) == F.lit(layout.data))
+        return (
+            F.when(at_item & (step_at(anc, 1) == F.lit(layout.erasure_report)) & (step_at(anc, 2) == F.lit(layout.erasures)), F.lit("erasure"))
+            .when(at_item & (step_at(anc, 1) == F.lit(layout.hardware)) & (step_at(anc, 2) == F.lit(layout.disks)), F.lit("disk"))
+        )
+
     with_path = F.transform(
         "_named",
         lambda n: F.struct(
@@ -82,20 +93,14 @@ def with_nodes(parsed: DataFrame, layout: SectionLayout = DEFAULT_LAYOUT) -> Dat
             n["value"].alias("value"),
             n["anc"].alias("anc"),
             F.transform(n["anc"], lambda p: F.element_at("_named", p)["step"]).alias("path"),
+            kind(n["anc"]).alias("kind"),
         ),
     )
     df = df.withColumn("_pathed", with_path)
 
-    def kind(path: Column) -> Column:
-        at_item = (F.size(path) == 4) & (F.get(path, 0) == F.lit(layout.data))
-        return (
-            F.when(at_item & (F.get(path, 1) == F.lit(layout.erasure_report)) & (F.get(path, 2) == F.lit(layout.erasures)), F.lit("erasure"))
-            .when(at_item & (F.get(path, 1) == F.lit(layout.hardware)) & (F.get(path, 2) == F.lit(layout.disks)), F.lit("disk"))
-        )
-
     def ordinal(i: Column, k: Column) -> Column:
         before = F.slice(F.col("_pathed"), F.lit(1), i + 1)
-        return F.size(F.filter(before, lambda x: kind(x["path"]).eqNullSafe(k))).cast("int")
+        return F.size(F.filter(before, lambda x: x["kind"].eqNullSafe(k))).cast("int")
 
     tree = F.transform(
         "_pathed",
@@ -104,8 +109,8 @@ def with_nodes(parsed: DataFrame, layout: SectionLayout = DEFAULT_LAYOUT) -> Dat
             n["value"].alias("value"),
             n["anc"].alias("anc"),
             n["path"].alias("path"),
-            kind(n["path"]).alias("item_kind"),
-            F.when(kind(n["path"]).isNotNull(), ordinal(i, kind(n["path"]))).alias("item_ord"),
+            n["kind"].alias("item_kind"),
+            F.when(n["kind"].isNotNull(), ordinal(i, n["kind"])).alias("item_ord"),
         ),
     )
     return df.withColumn("tree", tree).drop("_named", "_pathed")
