@@ -20,7 +20,7 @@ from wipeframe.operators import render
 from wipeframe.operators.ordered import running_by_key
 from wipeframe.operators.records import ORDER, field
 from wipeframe.plans import common
-from wipeframe.session import checkpoint_dir
+from wipeframe.session import checkpoint_dir, staged
 
 LOCATION = "user_data.fields.r_location"
 PLACE = "user_data.fields.r_place"
@@ -398,7 +398,7 @@ def duration_outliers(spark: SparkSession, tables_dir: str, z_limit: float = 3.0
 def export_raw_xml(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every clean record as a raw DATAWIPE/UNIT document with the columns of
     all records before cleaning."""
-    records = common.landed_records(spark, tables_dir)
+    records = staged(common.landed_records(spark, tables_dir))
     columns = rec.collect_columns(rec.key_positions(records))
     clean = rec.clean_records(records)
     cols = F.array(*[F.lit(c) for c in columns]) if columns else F.array().cast("array<string>")
@@ -408,7 +408,7 @@ def export_raw_xml(spark: SparkSession, tables_dir: str) -> DataFrame:
 def raw_fragments_export(spark: SparkSession, tables_dir: str, tokens: bool = False) -> DataFrame:
     """The raw layout as one text stream per landed file: each record's
     document in record order, joined by a newline."""
-    records = common.landed_records(spark, tables_dir)
+    records = staged(common.landed_records(spark, tables_dir))
     columns = rec.collect_columns(rec.key_positions(records))
     clean = rec.clean_records(records)
     cols = F.array(*[F.lit(c) for c in columns]) if columns else F.array().cast("array<string>")

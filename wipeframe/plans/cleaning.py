@@ -15,6 +15,7 @@ from wipeframe.functions.arrays import explode_rows
 from wipeframe.operators import records as rec
 from wipeframe.plans import common
 from wipeframe.plans.flattening import attach_disk
+from wipeframe.session import staged
 
 ORDER = rec.ORDER
 
@@ -61,7 +62,7 @@ def render_cells(clean: DataFrame, columns: list[str], empty_token: str = "None"
 
 def render_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean records as text per column: ``None`` for empty, ``nan`` for absent."""
-    records = common.landed_records(spark, tables_dir)
+    records = staged(common.landed_records(spark, tables_dir))
     columns = rec.collect_columns(rec.key_positions(records))
     return render_cells(rec.clean_records(records), columns)
 

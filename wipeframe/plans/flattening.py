@@ -14,6 +14,7 @@ from wipeframe.functions.arrays import explode_rows, materialize
 from wipeframe.operators import flatten as fl
 from wipeframe.operators import records as rec
 from wipeframe.plans import common
+from wipeframe.session import staged
 
 KEY = fl.REPORT_KEY
 
@@ -156,6 +157,6 @@ def widen_long(records: DataFrame, columns: list[str]) -> DataFrame:
 
 def widen_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All records aligned on the union of their keys, first-seen order."""
-    records = attach_disk(spark, tables_dir)
+    records = staged(attach_disk(spark, tables_dir))
     columns = rec.collect_columns(rec.key_positions(records))
     return widen_long(records, columns)

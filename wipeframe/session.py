@@ -35,3 +35,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def staged(df):
+    """``df`` written once to the checkpoint folder and read back.
+
+    Used where a job reads the same expensive intermediate twice (a column
+    list first, then the rows): reading the checkpoint is far cheaper than
+    parsing and flattening the documents again, and it cuts the lineage.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
