@@ -337,8 +337,12 @@ def failure_messages(spark: SparkSession, tables_dir: str, top: int = 5) -> Data
     msg = F.regexp_replace(field(FAILURE_MESSAGE), r"(?U)^\s+|\s+$", "")
     msg = F.when(msg.isNull() | (F.length(msg) == 0), F.lit("(none)")).otherwise(msg)
     per = df.groupBy(field(STANDARD).alias("standard"), msg.alias("message")).agg(F.count("*").alias("n"))
-    w = Window.partitionBy("standard").orderBy(F.desc("n"), F.asc("message"))
-    ranked = per.withColumn("rank", F.row_number().over(w).cast("int"))
+    # Rank within each standard with the range-sorted scan, so a standard
+    # with very many distinct messages is still split over many tasks.
+    keyed = per.withColumn("_std", F.concat(F.lit("v"), F.coalesce(F.col("standard"), F.lit("")))).withColumn(
+        "_std", F.when(F.col("standard").isNull(), F.lit("n")).otherwise(F.col("_std"))
+    ).withColumn("_neg_n", -F.col("n"))
+    ranked = running_by_key(keyed, "_std", ["_neg_n", "message"], "n").withColumn("rank", F.col("_rn").cast("int"))
     return ranked.where(F.col("rank") <= top).select("standard", "rank", "message", "n")
 
 

@@ -22,6 +22,7 @@ from wipeframe.operators.ordered import running_by_key
 from wipeframe.operators.search import request_filter
 from wipeframe.plans import common
 from wipeframe.plans.flattening import nested_with_summary, report_summary
+from wipeframe.session import staged
 from wipeframe.sources import tables
 
 RUN = ["source_id"]
@@ -185,7 +186,7 @@ def run_name(prefix, requested_at):
 def raw_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole raw job: per run, searched records cleaned within the run
     and rendered as raw documents with the run's own columns."""
-    records = _run_records(spark, tables_dir, "raw")
+    records = staged(_run_records(spark, tables_dir, "raw"))
     columns = rec.ordered_keys(rec.key_positions(records, RUN), RUN)
     clean = rec.clean_records(records, RUN)
     out = clean.join(columns, RUN, "inner")

@@ -32,7 +32,7 @@ from wipeframe.operators import records as rec
 from wipeframe.operators import render
 from wipeframe.plans import common
 from wipeframe.plans.flattening import report_summary
-from wipeframe.session import run_dir
+from wipeframe.session import run_dir, staged
 from wipeframe.sources import tables
 from wipeframe.sources.documents import parse_reports
 
@@ -89,6 +89,7 @@ def incremental_export_stream(spark: SparkSession, landing: str, out_dir: str, s
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         records, rejects = _file_records(batch)
+        records = staged(records)
         columns = rec.ordered_keys(rec.key_positions(records, FILE), FILE)
         clean = rec.clean_records(records, FILE).join(columns, FILE, "inner")
         out = clean.select(*rec.ORDER, render.raw_unit_xml(F.col("columns"), F.col("fields")).alias("xml"))
