@@ -47,3 +47,35 @@ def test_streaming_counts_independent_of_batching(spark, small_dir, scratch_dir)
     jobs.erasure_counts_stream(spark, landing, out, schema).awaitTermination()
     got = {tuple(r) for r in jobs.current_counts(spark, out).collect()}
     assert got == {tuple(r) for r in jobs.streaming_erasure_counts(spark, small_dir).collect()}
+
+
+def _land_in_pieces(small_dir, landing, size):
+    n = pq.read_metadata(f"{small_dir}/landed_exports.parquet").num_rows
+    table = pq.read_table(f"{small_dir}/landed_exports.parquet").sort_by("landed_at")
+    os.makedirs(landing, exist_ok=True)
+    for i, start in enumerate(range(0, n, size)):
+        pq.write_table(table.slice(start, size), f"{landing}/part-{i:04d}.parquet")
+
+
+def test_first_copies_independent_of_batching(spark, small_dir, scratch_dir):
+    landing, out = f"{scratch_dir}/landing", f"{scratch_dir}/first"
+    _land_in_pieces(small_dir, landing, 5)
+    schema = spark.read.parquet(f"{small_dir}/landed_exports.parquet").schema
+    jobs.dedupe_documents_stream(spark, landing, out, schema).awaitTermination()
+    got = {tuple(r) for r in jobs._read_batches(spark, f"{out}/emitted", jobs.FIRST_SCHEMA).collect()}
+    want = {tuple(r) for r in jobs.streaming_dedupe_documents(spark, small_dir).collect()}
+    assert got == want
+    ids = [r[0] for r in got if r[0] is not None]
+    assert len(ids) == len(set(ids))
+
+
+def test_unit_upsert_independent_of_batching(spark, small_dir, scratch_dir):
+    landing, out = f"{scratch_dir}/landing", f"{scratch_dir}/store"
+    _land_in_pieces(small_dir, landing, 6)
+    schema = spark.read.parquet(f"{small_dir}/landed_exports.parquet").schema
+    store = f"{small_dir}/device_units.parquet"
+    jobs.unit_upsert_stream(spark, landing, store, out, schema).awaitTermination()
+    cols = ["unit_file", "written_at", "serial_number", "result", "timestamp", "status", "model_name", "capacity"]
+    got = {tuple(r) for r in spark.read.parquet(jobs._latest_version(spark, out)).select(*cols).collect()}
+    want = {tuple(r) for r in jobs.streaming_unit_upsert(spark, small_dir).collect()}
+    assert got == want
