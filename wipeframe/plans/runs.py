@@ -40,7 +40,7 @@ def _problems(spark: SparkSession, tables_dir: str, layout: str) -> DataFrame:
 def _check(spark: SparkSession, tables_dir: str, layout: str, out_dir: str, permissive: bool) -> None:
     problems = _problems(spark, tables_dir, layout)
     if permissive:
-        problems.write.mode("overwrite").parquet(f"{out_dir}/rejects")
+        problems.write.mode("errorifexists").parquet(f"{out_dir}/rejects")
         return
     first = problems.limit(1).collect()
     if first:
@@ -60,7 +60,7 @@ def run_device_export(spark: SparkSession, tables_dir: str, out_dir: str, permis
     units without serial are listed in ``out_dir/unit_rejects``."""
     _check(spark, tables_dir, "device", out_dir, permissive)
     no_serial = pulls.device_export_units(spark, tables_dir).where(F.col("serial_number").isNull())
-    no_serial.write.mode("overwrite").parquet(f"{out_dir}/unit_rejects")
+    no_serial.write.mode("errorifexists").parquet(f"{out_dir}/unit_rejects")
     log.info("device export write started: %s", out_dir)
     files.write_named_files(pulls.device_export(spark, tables_dir), f"{out_dir}/files")
     log.info("device export write ended: %s", out_dir)

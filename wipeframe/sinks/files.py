@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import sys
+import time
 import uuid
 
 from pyspark import cloudpickle
@@ -60,8 +61,8 @@ def write_raw_runs(raw: DataFrame, out_dir: str) -> None:
 
 
 def write_text_parts(df: DataFrame, text_col: str, out_path: str, partition_by: list[str] | None = None) -> None:
-    """Text part files, one value of ``text_col`` per record."""
-    writer = df.select(*(partition_by or []), text_col).write.mode("overwrite")
+    """Text part files, one value of ``text_col`` per record (a new folder)."""
+    writer = df.select(*(partition_by or []), text_col).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.text(out_path)
@@ -73,7 +74,7 @@ def write_csv(lines: DataFrame, headers: DataFrame, out_path: str) -> None:
     head = headers.select("request_id", F.lit(0).alias("_k"), F.lit("").alias("pull_id"), F.lit(0).alias("report_pos"), F.col("header").alias("line"))
     body = lines.select("request_id", F.lit(1).alias("_k"), "pull_id", "report_pos", "line")
     both = head.unionByName(body).repartition("request_id").sortWithinPartitions("request_id", "_k", "pull_id", "report_pos")
-    both.select("request_id", "line").write.mode("overwrite").partitionBy("request_id").text(out_path)
+    both.select("request_id", "line").write.mode("errorifexists").partitionBy("request_id").text(out_path)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -85,30 +86,37 @@ def _fs(spark: SparkSession, path: str):
 def replace_table(df: DataFrame, base: str) -> str:
     """Write ``df`` as a new version under ``base`` and make it current.
 
-    The version is complete before the pointer file is swapped in by a
-    rename, so readers see the old or the new table, never a mix.
+    The version is complete before a new pointer file naming it appears
+    (written under a temporary name, then renamed), so readers see the old
+    or the new table, never a mix.  Nothing is deleted: older versions and
+    pointers stay until the owner of ``base`` removes them.
     """
     spark = df.sparkSession
-    version = f"{base.rstrip('/')}/v={uuid.uuid4().hex}"
-    df.write.parquet(version)
+    stamp = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex}"
+    version = f"{base.rstrip('/')}/v={stamp}"
+    df.write.mode("errorifexists").parquet(version)
     fs, base_path = _fs(spark, base)
     jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(base_path, f"{CURRENT}.{uuid.uuid4().hex}")
-    out = fs.create(tmp, True)
+    tmp = jvm.org.apache.hadoop.fs.Path(base_path, f".{CURRENT}.{stamp}.tmp")
+    out = fs.create(tmp, False)
     out.write(bytearray(version.encode("utf-8")))
     out.close()
-    target = jvm.org.apache.hadoop.fs.Path(base_path, CURRENT)
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
+    if not fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(base_path, f"{CURRENT}.{stamp}")):
+        raise OSError(f"could not publish version {version}")
     return version
 
 
 def read_table(spark: SparkSession, base: str) -> DataFrame:
-    """The current version of a table written by ``replace_table``."""
+    """The current (newest published) version of a table written by
+    ``replace_table``."""
     fs, base_path = _fs(spark, base)
     jvm = spark.sparkContext._jvm
-    stream = fs.open(jvm.org.apache.hadoop.fs.Path(base_path, CURRENT))
+    pointers = sorted(
+        st.getPath().getName() for st in fs.listStatus(base_path) if st.getPath().getName().startswith(f"{CURRENT}.")
+    )
+    if not pointers:
+        raise FileNotFoundError(f"no published version under {base}")
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(base_path, pointers[-1]))
     reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
     version = reader.readLine()
     reader.close()

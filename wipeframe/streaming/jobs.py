@@ -3,9 +3,9 @@
 Export files and server responses land continuously.  Each job reads its
 landing path as a file stream; the stream checkpoint records which files
 were processed, so a restart resumes without repeats or gaps.  Every
-micro-batch is handled in ``foreachBatch`` and writes its output under a
-folder named by the batch id, replacing it if the batch is retried; that
-makes the at-least-once batch delivery exactly-once in the output.
+micro-batch is handled in ``foreachBatch`` and writes its output to a new
+attempt folder under its batch id; readers take the newest complete attempt
+of each batch, so a retried batch counts once and nothing is deleted.
 
 A landing file holds whole export files (one row per file), so work that
 must see all of one file -- the distinct within the file, its column list
@@ -19,6 +19,8 @@ is processed and return the accumulated result.
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,16 +57,43 @@ def _start(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoi
 
 
 def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+    """Write one batch's output to a new attempt folder of that batch; a
+    retried batch adds a newer attempt and readers take the newest."""
+    stamp = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(f"{folder}/batch_id={batch_id}/attempt={stamp}")
 
 
-def _read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(folder).drop("batch_id")
-    except Exception as err:  # no batch written yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+def _batch_paths(spark: SparkSession, folder: str, below: int | None = None) -> list[tuple[int, str]]:
+    """(batch id, newest complete attempt) per batch, in batch order; reads
+    folder listings only."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return []
+    found = []
+    for batch in fs.listStatus(base):
+        name = batch.getPath().getName()
+        if not name.startswith("batch_id="):
+            continue
+        batch_id = int(name.split("=", 1)[1])
+        if below is not None and batch_id >= below:
+            continue
+        attempts = sorted(
+            a.getPath().toString()
+            for a in fs.listStatus(batch.getPath())
+            if a.getPath().getName().startswith("attempt=") and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
+        )
+        if attempts:
+            found.append((batch_id, attempts[-1]))
+    return sorted(found)
+
+
+def _read_batches(spark: SparkSession, folder: str, schema, below: int | None = None) -> DataFrame:
+    paths = [p for _, p in _batch_paths(spark, folder, below)]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def _file_records(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -166,22 +195,14 @@ def dedupe_documents_stream(spark: SparkSession, landing: str, out_dir: str, sch
             .agg(F.min(F.struct("landed_at", "source_id", "report_pos")).alias("f"))
             .select("document_id", "f.source_id", "f.report_pos", "f.landed_at")
         )
-        seen = spark.read.schema(FIRST_SCHEMA).parquet(emitted).where(F.col("batch_id") < batch_id).select("document_id") if _exists(spark, emitted) else None
-        if seen is not None:
-            firsts = firsts.join(seen.where(F.col("document_id").isNotNull()), "document_id", "left_anti")
+        seen = _read_batches(spark, emitted, FIRST_SCHEMA, below=batch_id).select("document_id")
+        firsts = firsts.join(seen.where(F.col("document_id").isNotNull()), "document_id", "left_anti")
         nulls = reports.where(F.col("document_id").isNull()).select("document_id", "source_id", "report_pos", "landed_at")
         _write_batch(firsts.unionByName(nulls), emitted, batch_id)
 
     return _start(stream, handle, f"{out_dir}/_checkpoint", available_now)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def streaming_dedupe_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "streaming_dedupe_documents")
     schema = tables.read_table(spark, tables_dir, "landed_exports").schema
@@ -194,9 +215,9 @@ def streaming_dedupe_documents(spark: SparkSession, tables_dir: str) -> DataFram
 def unit_upsert_stream(spark: SparkSession, landing: str, store_dir: str, out_dir: str, schema, available_now: bool = True) -> StreamingQuery:
     """Merge each batch's newest units into the store.
 
-    Store versions are folders ``v=<batch_id>``; batch ``n`` reads the newest
-    version below ``n`` and writes ``v=n``, so a retried batch rewrites the
-    same version from the same input.  Units carry their landing order, and
+    Each batch writes a new store version under ``versions/batch_id=<n>``;
+    batch ``n`` reads the newest version below ``n``, so a retried batch
+    rebuilds the same version from the same input.  Units carry their landing order, and
     a new unit replaces a stored one only when it is later in that order.
     """
     stream = read_landing(spark, landing, schema)
@@ -219,25 +240,15 @@ def unit_upsert_stream(spark: SparkSession, landing: str, store_dir: str, out_di
         ]
         cols += [F.when(take_new, F.col(f"n.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in legacy.LEGACY_COLUMNS]
         cols.append(F.when(take_new, F.col("n._order")).otherwise(F.col("s._order")).alias("_order"))
-        joined.select(*cols).write.mode("overwrite").parquet(f"{out_dir}/v={batch_id:020d}")
+        _write_batch(joined.select(*cols), f"{out_dir}/versions", batch_id)
 
     return _start(stream, handle, f"{out_dir}/_checkpoint", available_now)
 
 
 def _latest_version(spark: SparkSession, out_dir: str, below: int | None = None) -> str | None:
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(out_dir)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(base):
-        return None
-    versions = []
-    for status in fs.listStatus(base):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            n = int(name[2:])
-            if below is None or n < below:
-                versions.append((n, status.getPath().toString()))
-    return max(versions)[1] if versions else None
+    """The store written by the newest batch (below ``below``), if any."""
+    versions = _batch_paths(spark, f"{out_dir}/versions", below)
+    return versions[-1][1] if versions else None
 
 
 def streaming_unit_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -264,9 +275,8 @@ def pulls_stream(spark: SparkSession, landing: str, out_dir: str, schema, availa
         triaged = batch.dropDuplicates(["pull_id"]).select(
             "pull_id", "request_id", "requested_at", common.triage_outcome(F.col("status"), F.col("body")).alias("outcome")
         )
-        if _exists(spark, log):
-            seen = spark.read.schema(PULL_SCHEMA).parquet(log).where(F.col("batch_id") < batch_id).select("pull_id")
-            triaged = triaged.join(seen, "pull_id", "left_anti")
+        seen = _read_batches(spark, log, PULL_SCHEMA, below=batch_id).select("pull_id")
+        triaged = triaged.join(seen, "pull_id", "left_anti")
         _write_batch(triaged, log, batch_id)
 
     return _start(stream, handle, f"{out_dir}/_checkpoint", available_now)
