@@ -161,3 +161,30 @@ def test_percent_encoded_names(spark):
     df = spark.createDataFrame([("../x",), ("..",), ("a b*é",), ("AZaz09-_.",)], "s string")
     got = [r[0] for r in df.select(percent_encode(F.col("s"))).collect()]
     assert got == ["..%2Fx", "%2E%2E", "a%20b%2A%C3%A9", "AZaz09-_."]
+
+
+def _csv_field(v, delim=","):
+    if v is None:
+        return ""
+    if any(c in v for c in (delim, '"', "\r", "\n")):
+        return '"' + v.replace('"', '""') + '"'
+    return v
+
+
+def test_csv_lines_follow_quoting_rule(spark, tables):
+    cells = {}
+    for r in pulls.select_paths(spark, tables).collect():
+        cells.setdefault((r.source_id, r.report_pos), []).append((r.col_pos, r.value))
+    want = {k: ",".join(_csv_field(v) for _, v in sorted(vs)) for k, vs in cells.items()}
+    got = {(r.source_id, r.report_pos): r.line for r in pulls.export_csv(spark, tables).collect()}
+    assert got == want
+
+
+def test_run_names_use_utc_time(spark, tables):
+    req = {r["request_id"]: r["file_prefix"] for r in _table(tables, "export_requests")}
+    want = {
+        p["pull_id"]: f"{req[p['request_id']]}rawExport_{p['requested_at'].astimezone(dt.timezone.utc).strftime('%m%d%Y%H%M%S')}.xml"
+        for p in _ok_pulls(tables)
+    }
+    got = {r.ref: r.file_name for r in pulls.output_names(spark, tables).collect() if r.kind == "run"}
+    assert got == want
