@@ -188,3 +188,58 @@ def test_run_names_use_utc_time(spark, tables):
     }
     got = {r.ref: r.file_name for r in pulls.output_names(spark, tables).collect() if r.kind == "run"}
     assert got == want
+
+
+def _runs(tables_dir, layout):
+    """(pull row, request row, [(report_pos, record fields...)]) per ok pull of
+    ``layout``, with only reports that pass the request's terms."""
+    req = {r["request_id"]: r for r in _table(tables_dir, "export_requests")}
+    terms = _terms(tables_dir)
+    out = []
+    for p in _ok_pulls(tables_dir):
+        r = req.get(p["request_id"])
+        if r is None or r["layout"] != layout:
+            continue
+        _, reps = brute.reports_of(p["pull_id"], p["body"])
+        records = []
+        for _, pos, rep in reps:
+            nested = brute.sections_of(rep)
+            if _passes(nested, terms.get(p["request_id"], [])):
+                for epos, f in enumerate(brute.records_of_report(nested), 1):
+                    records.append(((p["pull_id"], pos, epos), f))
+        out.append((p, r, sorted(records, key=lambda x: x[0])))
+    return out
+
+
+def test_raw_export_per_run(spark, data_root):
+    tables_dir = f"{data_root}/sf0.1"
+    want = {}
+    for p, r, records in _runs(tables_dir, "raw"):
+        columns = list(brute.columns(records))
+        for key, f in brute.clean(records):
+            want[key] = (columns, [f.get(c) or "" for c in columns])
+    rows = pulls.raw_export(spark, tables_dir).collect()
+    got = {}
+    for row in rows:
+        unit = ET.fromstring(row.xml).find("UNIT")
+        got[(row.pull_id, row.report_pos, row.erasure_pos)] = ([e.tag for e in unit], [e.text or "" for e in unit])
+    assert got == want
+
+
+def test_device_export_overwrites_across_runs(spark, data_root):
+    tables_dir = f"{data_root}/sf0.1"
+    latest = {}
+    for p, r, records in _runs(tables_dir, "device"):
+        for key, f in brute.clean(records):
+            unit = _legacy(f)
+            if unit[0] is None:
+                continue
+            order = (p["requested_at"], *key)
+            k = (unit[0], unit[4])
+            if k not in latest or order > latest[k][0]:
+                latest[k] = (order, p["pull_id"], r["file_prefix"])
+    got = {(row.serial_number, row.result): (row.pull_id, row.file_name) for row in pulls.device_export(spark, tables_dir).collect()}
+    assert got.keys() == latest.keys()
+    for k, (_, pull_id, prefix) in latest.items():
+        assert got[k][0] == pull_id
+        assert got[k][1].startswith(prefix) and got[k][1].endswith(f"_{k[1]}.xml")
