@@ -243,3 +243,58 @@ def test_device_export_overwrites_across_runs(spark, data_root):
     for k, (_, pull_id, prefix) in latest.items():
         assert got[k][0] == pull_id
         assert got[k][1].startswith(prefix) and got[k][1].endswith(f"_{k[1]}.xml")
+
+
+def _outcome(p):
+    if p["status"] == 200:
+        return "ok" if p["body"] else "empty"
+    return "empty" if p["body"] is not None and "NO REPORTS FOUND" in p["body"] else "error"
+
+
+def test_pull_health_by_request(spark, tables):
+    seen = {}
+    for r in _table(tables, "export_pulls"):
+        seen.setdefault(r["pull_id"], r)
+    want = {}
+    for p in seen.values():
+        k = (p["request_id"], p["requested_at"].astimezone(dt.timezone.utc).date())
+        n = want.setdefault(k, [0, 0, 0, 0, 0, 0])
+        o = _outcome(p)
+        n[0] += 1
+        n[{"ok": 1, "empty": 2, "error": 3}[o]] += 1
+        if o == "ok":
+            reason, reps = brute.reports_of(p["pull_id"], p["body"])
+            n[4] += reason is not None
+            n[5] += len(reps)
+    got = {
+        (r.request_id, r.day): [r.n_pulls, r.n_ok, r.n_empty, r.n_error, r.n_unreadable, r.n_reports]
+        for r in pulls.pull_health_by_request(spark, tables).collect()
+    }
+    assert got == want
+
+
+def test_request_report_counts(spark, tables):
+    terms = _terms(tables)
+    pulls_in_order = sorted(_ok_pulls(tables), key=lambda p: (p["requested_at"], p["pull_id"]))
+    seen_docs, want = {}, {}
+    for p in pulls_in_order:
+        _, reps = brute.reports_of(p["pull_id"], p["body"])
+        earlier = set(seen_docs.get(p["request_id"], set()))
+        for _, _, rep in reps:
+            nested = brute.sections_of(rep)
+            if not _passes(nested, terms.get(p["request_id"], [])):
+                continue
+            ids = [e.text for e in rep.findall("./wipe_data/description/document_id")]
+            doc = ids[-1] if ids else None
+            w = want.setdefault(p["request_id"], [0, 0, set(), 0])
+            repeat = doc is not None and doc in earlier
+            w[0] += 1
+            w[1] += repeat
+            if doc is not None:
+                w[2].add(doc)
+                seen_docs.setdefault(p["request_id"], set()).add(doc)
+            if not repeat:
+                w[3] += len(nested["erasures"])
+    want = {k: (a, b, len(c), d) for k, (a, b, c, d) in want.items()}
+    got = {r.request_id: (r.n_reports, r.n_repeats, r.n_distinct_docs, r.n_erasures) for r in pulls.request_report_counts(spark, tables).collect()}
+    assert got == want
