@@ -52,16 +52,23 @@ def _pass() -> Column:
 
 
 def site_erasures_since(
-    spark: SparkSession, tables_dir: str, location: str = "QXR", place: str = "Sorur_QXR", since: str = "2025-01-01T00:00:00"
+    spark: SparkSession,
+    tables_dir: str,
+    location: str | None = "QXR",
+    place: str | None = "Sorur_QXR",
+    since: str | None = "2025-01-01T00:00:00",
 ) -> DataFrame:
     """Each clean erasure of one location and place since a date, with its
-    device, its disk and pass or fail."""
+    device, its disk and pass or fail.  ``None`` lifts that restriction."""
     df = clean_enriched(spark, tables_dir)
-    since_ts = V.iso_prefix_utc(F.lit(since))
-    kept = df.where(
-        (field(LOCATION) == location) & (field(PLACE) == place) & (V.iso_prefix_utc(field(REPORT_DATE)) >= since_ts)
-    )
-    return kept.select(
+    cond = F.lit(True)
+    if location is not None:
+        cond = cond & (field(LOCATION) == location)
+    if place is not None:
+        cond = cond & (field(PLACE) == place)
+    if since is not None:
+        cond = cond & (V.iso_prefix_utc(field(REPORT_DATE)) >= V.iso_prefix_utc(F.lit(since)))
+    return df.where(cond).select(
         *ORDER,
         "serial",
         field("hardware.system.manufacturer").alias("manufacturer"),
