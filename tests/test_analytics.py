@@ -184,3 +184,35 @@ def test_render_missing_words(spark, odd_dir, clean_odd):
             want[(*key, k)] = (pos, text)
     got = {(r.source_id, r.report_pos, r.erasure_pos, r.key): (r.col_pos, r.text) for r in cleaning.render_missing(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_identity_clusters_match_union_find(spark, odd_dir, clean_odd):
+    parent = {}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    owners = {}
+    for _, f in clean_odd:
+        s = _serial(f)
+        if s is None or re.fullmatch(r"0+", s):
+            continue
+        parent.setdefault(s, s)
+        for k in ("hardware.system.imei", "hardware.system.serial", "hardware.mobile_battery.battery_serial"):
+            v = f.get(k)
+            if v is not None and not re.fullmatch(r"0+", v):
+                owners.setdefault((k, v), []).append(s)
+    for serials in owners.values():
+        for s in serials[1:]:
+            a, b = find(serials[0]), find(s)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    groups = {}
+    for s in parent:
+        groups.setdefault(find(s), []).append(s)
+    want = {s: (min(g), len(g)) for g in groups.values() for s in g}
+    got = {r.serial: (r.cluster_id, r.cluster_size) for r in analytics.device_identity_clusters(spark, odd_dir).collect()}
+    assert got == want
