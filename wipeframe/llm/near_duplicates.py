@@ -7,8 +7,10 @@ five-word shingles, directly or through other documents.
    sketch of 512 parity bits: the number of bits in which two sketches differ
    tells how many samples differ.
 2. Texts with the same shingles are settled by one representative.
-3. In each band every text is first paired with the band's smallest id only.
-   Pairs whose sketches agree enough are confirmed on the full shingle sets.
+3. In each band every text is first paired with one text only, which the band
+   picks at random.  A large group has another pick in most bands, so its texts
+   link up although few are close to any one of them.  Pairs whose sketches
+   agree enough are confirmed on the full shingle sets.
 4. Only bands that still hold several groups are searched pair by pair, again
    behind the sketches, so no link between groups is missed and a large group
    of copies never expands into all its pairs.
@@ -37,8 +39,8 @@ SIMILAR_PERCENT = 75
 BANDS, BAND_SIZE = 32, 4
 SAMPLES = BANDS * BAND_SIZE
 SKETCH_BITS = 512
-#: Estimates below this similarity rule a pair out: over five standard errors under 0.75.
-SURELY_LESS = 0.45
+#: Estimates below this similarity rule a pair out: five standard errors under 0.75.
+SURELY_LESS = 0.5
 _FACTORS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 
 SKETCHES = "doc_id long, n_shingles long, same binary, bands array<long>, sketch array<long>"
@@ -152,9 +154,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         close = sketch_similarity(F.col("sketch_a"), F.col("sketch_b")) >= SURELY_LESS
         return pairs.distinct().join(a, "a").join(b, "b").where(close).select("a", "b")
 
-    lowest = bands.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("high")).where("a < high")
-    to_lowest = lowest.join(bands.withColumnRenamed("doc_id", "b"), "band").where("a < b").select("a", "b")
-    links = staged(confirmed(likely(to_lowest), texts))
+    picked = bands.groupBy("band").agg(F.min_by("doc_id", F.xxhash64("band", "doc_id")).alias("picked"), F.count("*").alias("n")).where("n > 1")
+    to_picked = picked.join(bands, "band").where("picked != doc_id").select(F.least("picked", "doc_id").alias("a"), F.greatest("picked", "doc_id").alias("b"))
+    links = staged(confirmed(likely(to_picked), texts))
     groups = connected_components(links, "a", "b")
 
     placed = bands.join(groups, bands.doc_id == groups.id, "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))

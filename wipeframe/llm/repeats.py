@@ -26,6 +26,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +36,7 @@ from wipeframe.llm.text import RangeHasher, column, mix, packed, slices
 LENGTH = 50
 GRAM = 16
 SPAN = LENGTH - GRAM + 1
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 REQUEST = "range int, block int, buckets binary, stretches binary, first_docs binary"
 ANSWER = "block int, range int, kind int, found binary"
@@ -174,8 +175,7 @@ def _answers(table: pa.Table, cuts: np.ndarray, kind: int) -> np.ndarray:
     """Positions in the block's distinct stretches (times 64 plus the string for STRING)."""
     parts = [
         np.frombuffer(r["found"], np.int32) + (cuts[r["range"]] if kind != STRING else 0)
-        for r in table.to_pylist()
-        if r["kind"] == kind
+        for r in table.filter(pc.field("kind") == kind).to_pylist()
     ]
     return np.concatenate(parts).astype(np.int64) if parts else np.zeros(0, np.int64)
 
@@ -208,14 +208,17 @@ def _compare(key: tuple[pa.Scalar, ...], edges: pa.Table) -> pa.Table:
     """For each block: the 50-byte strings of its edges that an earlier document holds."""
     rows, out = edges.to_pylist(), []
     keys, doc, lengths, data = (_joined(rows, n, t) for n, t in (("keys", np.int32), ("docs", np.int64), ("lengths", np.uint8), ("texts", np.uint8)))
-    lengths = lengths.astype(np.int64)
-    counts = lengths - LENGTH + 1
-    owner = np.repeat(np.arange(len(keys)), counts)
-    nth = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-    at = (np.cumsum(lengths) - lengths)[owner] + nth
-    half = refine(gram_buckets(data), GRAM)
-    string = refine(half, LENGTH - 2 * GRAM)[at]
-    check = RangeHasher(data)(at, at + LENGTH)
+    counts = lengths.astype(np.int64) - LENGTH + 1
+    owner = np.repeat(np.arange(len(keys), dtype=np.int32), counts)
+    nth = (np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)).astype(np.uint8)
+    string, check = (np.zeros(len(owner), np.uint64) for _ in range(2))
+    done = 0
+    for row, some, offsets in slices(data, np.append(0, np.cumsum(lengths, dtype=np.int64))):
+        part = slice(done, done + int(counts[row : row + len(offsets) - 1].sum()))
+        at = offsets[owner[part] - row] + nth[part]
+        string[part] = refine(refine(gram_buckets(some), GRAM), LENGTH - 2 * GRAM)[at]
+        check[part] = RangeHasher(some)(at, at + LENGTH)
+        done = part.stop
     order = np.argsort(string)
     string, check = string[order], check[order]
     new = np.ones(len(order), bool)
@@ -229,8 +232,8 @@ def _compare(key: tuple[pa.Scalar, ...], edges: pa.Table) -> pa.Table:
     for k, row in enumerate(rows):
         part = slice(at[k], at[k + 1])
         if gone[part].any():
-            found = keys[owner[part]].astype(np.int64) * 64 + nth[part]
-            out.append((row["block"], key[0].as_py(), STRING, found[gone[part]].astype(np.int32).tobytes()))
+            found = keys[owner[part]] * 64 + nth[part]
+            out.append((row["block"], key[0].as_py(), STRING, found[gone[part]].tobytes()))
     return packed(ANSWER, out)
 
 
