@@ -11,9 +11,10 @@ five-word shingles, directly or through other documents.
    picks at random.  A large group has another pick in most bands, so its texts
    link up although few are close to any one of them.  Pairs whose sketches
    agree enough are confirmed on the full shingle sets.
-4. Only bands that still hold several groups are searched pair by pair, again
-   behind the sketches, so no link between groups is missed and a large group
-   of copies never expands into all its pairs.
+4. Only bands that still hold several groups are searched for links between
+   these.  There a second odd sketch, of the shingles themselves, comes within
+   a hundredth of the similarity, so that hardly any pair but the true links
+   leaves the join, however large a group of copies is.
 
 Texts under five words have their whole word sequence as one shingle.  Null
 texts and texts without words have no shingles and stay alone.  Rows that
@@ -41,9 +42,13 @@ SAMPLES = BANDS * BAND_SIZE
 SKETCH_BITS = 512
 #: Estimates below this similarity rule a pair out: five standard errors under 0.75.
 SURELY_LESS = 0.5
+SET_BITS = 4096
+#: The same for sketches of whole shingle sets, which are that precise up to SET_SIZE.
+SURELY_LESS_OF_SETS = 0.71
+SET_SIZE = 2000
 _FACTORS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 
-SKETCHES = "doc_id long, n_shingles long, same binary, bands array<long>, sketch array<long>"
+SKETCHES = "doc_id long, n_shingles long, same binary, bands array<long>, sketch array<long>, parity array<long>"
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,9 +91,9 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys = np.arange(1, BANDS + 1, dtype=np.uint64)[:, None] * np.ones(len(filled), np.uint64)
             for k in range(BAND_SIZE):
                 keys = mix(keys + samples[k::BAND_SIZE])
-            bits = (mix(samples + (np.arange(SAMPLES, dtype=np.uint64)[:, None] << np.uint64(32))) % np.uint64(SKETCH_BITS)).astype(np.int64)
-            parity = np.bincount((bits + np.arange(len(filled)) * SKETCH_BITS).ravel(), minlength=len(filled) * SKETCH_BITS) & 1
-            sketches = np.packbits(parity.astype(np.uint8).reshape(-1, SKETCH_BITS), axis=1).view(np.int64)
+            numbered = mix(samples + (np.arange(SAMPLES, dtype=np.uint64)[:, None] << np.uint64(32)))
+            sketches = _parity(numbered, np.arange(len(filled)), len(filled), SKETCH_BITS)
+            sets = _parity(hashes, np.repeat(np.arange(len(filled)), counts[filled]), len(filled), SET_BITS)
             yield pa.RecordBatch.from_arrays(
                 [
                     docs,
@@ -96,11 +101,18 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array([x.tobytes() for x in same], pa.binary()),
                     _lists(keys.T.astype(np.uint64).view(np.int64) if len(filled) else keys.T.astype(np.int64), filled, len(docs), BANDS),
                     _lists(sketches, filled, len(docs), SKETCH_BITS // 64),
+                    _lists(sets, filled, len(docs), SET_BITS // 64),
                 ],
                 names=[f.split()[0] for f in SKETCHES.split(", ")],
             )
 
 
+def _parity(values: np.ndarray, owner: np.ndarray, size: int, bits: int) -> np.ndarray:
+    """An odd sketch for each owner: every value flips one of its bits."""
+    flips = np.bincount((owner * bits + (values % np.uint64(bits)).astype(np.int64)).ravel(), minlength=size * bits)
+    return np.packbits((flips & 1).astype(np.uint8).reshape(-1, bits), axis=1).view(np.int64)
+
+
 def _lists(values: np.ndarray, filled: np.ndarray, size: int, width: int) -> pa.Array:
     """A list for each filled row, an empty one for the others."""
     sizes = np.zeros(size + 1, np.int32)
@@ -108,12 +120,24 @@ def _lists(values: np.ndarray, filled: np.ndarray, size: int, width: int) -> pa.
     return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes, dtype=np.int32)), pa.array(np.ascontiguousarray(values).ravel()))
 
 
+def flipped(a: Column, b: Column, bits: int) -> Column:
+    """How many values only one of two odd sketches holds, estimated from the
+    bits in which they differ."""
+    differ = sum((F.bit_count(a[k].bitwiseXOR(b[k])) for k in range(bits // 64)), F.lit(0))
+    return -bits / 2 * F.log(F.greatest(1 - 2 * differ / bits, F.lit(1e-9)))
+
+
 def sketch_similarity(a: Column, b: Column) -> Column:
-    """The share of shingles that two texts have in common, estimated from
-    the bits in which their odd sketches differ."""
-    differ = sum((F.bit_count(a[k].bitwiseXOR(b[k])) for k in range(SKETCH_BITS // 64)), F.lit(0))
-    odd = F.greatest(1 - 2 * differ / SKETCH_BITS, F.lit(1e-9))
-    return 1 + SKETCH_BITS / (4 * SAMPLES) * F.log(odd)
+    """The share of MinHash samples, and so of shingles, that two texts have in common."""
+    return 1 - flipped(a, b, SKETCH_BITS) / (2 * SAMPLES)
+
+
+def may_link(a: str, b: str) -> Column:
+    """Whether the sketches of two texts leave a link between them possible."""
+    both = F.col(f"n_shingles_{a}") + F.col(f"n_shingles_{b}")
+    apart = flipped(F.col(f"parity_{a}"), F.col(f"parity_{b}"), SET_BITS)
+    rough = sketch_similarity(F.col(f"sketch_{a}"), F.col(f"sketch_{b}")) >= SURELY_LESS
+    return rough & ((both > 2 * SET_SIZE) | ((both - apart) / (both + apart) >= SURELY_LESS_OF_SETS))
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,7 +168,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` of each document."""
     texts = docs.select("doc_id", "text")
     sketched = staged(texts.mapInArrow(_sketch, SKETCHES))
-    one = sketched.where("n_shingles > 0").groupBy("same").agg(F.min_by(F.struct("doc_id", "bands", "sketch"), "doc_id").alias("one")).select("same", "one.*")
+    one = sketched.where("n_shingles > 0").groupBy("same").agg(F.min_by(F.struct("doc_id", "bands", "n_shingles", "sketch", "parity"), "doc_id").alias("one")).select("same", "one.*")
     one = staged(one)
     bands = one.select("doc_id", F.explode("bands").alias("band"))
     sketches = one.select("doc_id", "sketch")
@@ -161,15 +185,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     placed = bands.join(groups, bands.doc_id == groups.id, "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("band")
-    members = staged(placed.join(mixed, "band").join(sketches, "doc_id"))
-    a, b = (members.select("band", *(F.col(c).alias(f"{c}_{n}") for c in ("doc_id", "component", "sketch"))) for n in "ab")
-    between = a.join(b, "band").where(F.col("component_a") < F.col("component_b")).where(sketch_similarity(F.col("sketch_a"), F.col("sketch_b")) >= SURELY_LESS)
+    members = staged(placed.join(mixed, "band").join(one.drop("same", "bands"), "doc_id"))
+    a, b = (members.select("band", *(F.col(c).alias(f"{c}_{n}") for c in ("doc_id", "component", "n_shingles", "sketch", "parity"))) for n in "ab")
+    between = a.join(b, "band").where(F.col("component_a") < F.col("component_b")).where(may_link("a", "b"))
     more = confirmed(between.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct(), texts)
     groups = connected_components(links.unionByName(more), "a", "b")
 
     of_set = one.join(groups, one.doc_id == groups.id, "left").select("same", F.coalesce("component", "doc_id").alias("component"))
     return (
-        sketched.join(of_set, "same", "left")
+        sketched.select("doc_id", "n_shingles", "same").join(of_set, "same", "left")
         .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id")))
         .select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
     )
