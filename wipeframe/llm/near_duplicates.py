@@ -46,6 +46,8 @@ SET_BITS = 4096
 #: The same for sketches of whole shingle sets, which are that precise up to SET_SIZE.
 SURELY_LESS_OF_SETS = 0.71
 SET_SIZE = 2000
+#: Ids of so many pairs, of 16 bytes each, are broadcast.
+FEW_PAIRS = 500_000
 _FACTORS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 
 SKETCHES = "doc_id long, n_shingles long, same binary, bands array<long>, sketch array<long>, parity array<long>"
@@ -158,9 +160,13 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) whose texts are near-copies."""
-    left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
+    """The ``pairs`` (a, b) whose texts are near-copies.  Only texts that are in a
+    pair are shuffled; their ids are broadcast if there are few pairs."""
+    pairs = staged(pairs)
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    paired = texts.join(F.broadcast(ids) if pairs.count() <= FEW_PAIRS else ids, "doc_id", "left_semi")
+    left = paired.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
+    right = paired.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(_confirm, "a long, b long")
 
 
@@ -185,9 +191,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     placed = bands.join(groups, bands.doc_id == groups.id, "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("band")
-    members = staged(placed.join(mixed, "band").join(one.drop("same", "bands"), "doc_id"))
-    a, b = (members.select("band", *(F.col(c).alias(f"{c}_{n}") for c in ("doc_id", "component", "n_shingles", "sketch", "parity"))) for n in "ab")
-    between = a.join(b, "band").where(F.col("component_a") < F.col("component_b")).where(may_link("a", "b"))
+    members = staged(placed.join(mixed, "band").join(one.drop("same"), "doc_id"))
+    a, b = (members.select("band", *(F.col(c).alias(f"{c}_{n}") for c in ("doc_id", "component", "n_shingles", "sketch", "parity", "bands"))) for n in "ab")
+    between = a.join(b, "band").where(F.col("component_a") < F.col("component_b")).where(may_link("a", "b") & (F.array_intersect("bands_a", "bands_b")[0] == F.col("band")))
     more = confirmed(between.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct(), texts)
     groups = connected_components(links.unionByName(more), "a", "b")
 

@@ -36,7 +36,7 @@ from wipeframe.llm.text import RangeHasher, column, mix, slices
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-TEXT_BYTES = 16 << 20
+TEXT_BYTES = 6 << 20
 #: Longer units are merged one by one.
 LONG_UNIT = 64
 _CELLS = 1 << 21
