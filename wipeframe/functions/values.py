@@ -16,7 +16,7 @@ PASS_STATE = "Successful"
 _OFFSET_TS = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}[+-]\d{4}$"
 _LOCAL_TS = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 _ISO_PREFIX = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}"
-_DURATION = r"^(\d+):(\d{2}):(\d{2})$"
+_DURATION = r"\A(\d+):(\d{2}):(\d{2})\z"
 
 
 def strip_serial_prefix(serial: Column) -> Column:
@@ -72,17 +72,18 @@ def iso_prefix_utc(raw: Column) -> Column:
 
 
 def duration_seconds(raw: Column) -> Column:
-    """``HH:mm:ss`` (hours may exceed 23) as whole seconds; else null."""
+    """``HH:mm:ss`` (hours may exceed 23) as whole seconds; null for any other
+    text and beyond the range of a bigint."""
     h = F.regexp_extract(raw, _DURATION, 1)
     m = F.regexp_extract(raw, _DURATION, 2)
     s = F.regexp_extract(raw, _DURATION, 3)
-    total = h.cast("bigint") * 3600 + m.cast("bigint") * 60 + s.cast("bigint")
+    total = F.try_add(F.try_multiply(h.try_cast("bigint"), F.lit(3600)), m.try_cast("bigint") * 60 + s.try_cast("bigint"))
     return F.when(raw.rlike(_DURATION), total)
 
 
 def whole_number(raw: Column) -> Column:
-    """Digits-only text as a bigint; else null."""
-    return F.when(raw.rlike(r"^\d+$"), F.try_to_number(raw, F.lit("9" * 19)).cast("bigint"))
+    """Digits-only text as a bigint; null for any other text and beyond its range."""
+    return F.when(raw.rlike(r"\A\d+\z"), raw.try_cast("bigint"))
 
 
 def utc_date(ts: Column) -> Column:

@@ -60,42 +60,26 @@ def erasure_records(nested: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return ex.select(*fl.REPORT_KEY, "erasure_pos", *keep, fl.record_fields(ex).alias("fields"))
 
 
-def canonical_content(fields: Column) -> Column:
-    """Comparison key of a record: its non-null entries sorted by key.
+def content_digest(fields: Column) -> Column:
+    """SHA-256 of a record's non-null entries sorted by key.
 
     A null value and an absent key compare equal; every character counts.
     """
-    return F.array_sort(F.map_entries(F.map_filter(fields, lambda k, v: v.isNotNull())))
+    known = F.array_sort(F.map_entries(F.map_filter(fields, lambda k, v: v.isNotNull())))
+    return F.sha2(F.to_json(known), 256)
 
 
 def distinct_records(records: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Drop records equal in every field, keeping the first in record order.
 
-    Grouping by the canonical content aggregates map-side first, so a record
-    copied many times (a hot duplicate) collapses before the shuffle.  Only
-    the null-valued keys travel beside the content; the kept record's map is
-    rebuilt from both, so no join back to the input is needed.
+    Records are grouped by a digest of their content, and copies collapse
+    map-side before the shuffle.
     """
     within = list(within)
-    order_cols = [c for c in ORDER if c not in within]
-    other = [c for c in records.columns if c not in ORDER + within + ["fields"]]
-    keyed = records.select(
-        *within,
-        *order_cols,
-        *other,
-        canonical_content(F.col("fields")).alias("_content"),
-        F.map_keys(F.map_filter("fields", lambda k, v: v.isNull())).alias("_null_keys"),
-    )
+    rest = [c for c in records.columns if c not in within]
     order = F.struct(*[F.col(c) for c in ORDER])
-    kept = keyed.groupBy(*within, "_content").agg(
-        F.min_by(F.struct(*order_cols, *other, "_null_keys"), order).alias("_first")
-    )
-    nulls = F.col("_first._null_keys")
-    fields = F.map_concat(
-        F.map_from_entries("_content"),
-        F.map_from_arrays(nulls, F.transform(nulls, lambda _: F.lit(None).cast("string"))),
-    )
-    return kept.select(*within, *[F.col(f"_first.{c}").alias(c) for c in order_cols + other], fields.alias("fields"))
+    kept = records.groupBy(*within, content_digest(F.col("fields")).alias("_digest")).agg(F.min_by(F.struct(*rest), order).alias("_first"))
+    return kept.select(*within, "_first.*")
 
 
 def require_document_id(records: DataFrame) -> DataFrame:
@@ -134,14 +118,10 @@ def key_positions(records: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return first.select(*within, "key", F.row_number().over(w).cast("int").alias("col_pos"))
 
 
-def collect_columns(positions: DataFrame, max_columns: int = 100_000) -> list[str]:
+def collect_columns(positions: DataFrame) -> list[str]:
     """Ordered key list of a whole input (its wide schema), brought to the
-    driver like a pivot's value list.  The list is bounded by the number of
-    distinct field names; a larger schema is refused rather than cut."""
-    rows = positions.orderBy("col_pos").limit(max_columns + 1).collect()
-    if len(rows) > max_columns:
-        raise ValueError(f"more than {max_columns} distinct field keys; refusing to widen")
-    return [r["key"] for r in rows]
+    driver like a pivot's value list: one entry per distinct field name."""
+    return [r["key"] for r in positions.orderBy("col_pos").select("key").collect()]
 
 
 def clean_value(key: Column, value: Column) -> Column:

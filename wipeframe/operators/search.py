@@ -1,9 +1,8 @@
 """Typed search predicates of export requests, as Spark column filters.
 
 A request carries terms ``(path, value, operator, datatype, conjunction)``;
-a report passes when every term holds.  Terms are configuration (a handful
-per request), so they are read once and compiled into one static filter
-expression per request; the report data never leaves the executors.
+a report passes when every term holds.  Each request's terms are gathered into
+one array and joined to its reports.
 
 * ``datatype='date'``: the field's first 19 characters
   ``yyyy-MM-ddTHH:mm:ss`` against the value's first 19 characters, with
@@ -15,8 +14,6 @@ expression per request; the report data never leaves the executors.
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,54 +22,29 @@ from wipeframe.functions import values as V
 REPORT_DATE_PATH = "report.report_date"
 REPORT_DATE_FIELD = "description.document_log.log_entry.date"
 SECTION_COLUMNS = ("description", "hardware", "software", "user_data")
-MAX_TERMS = 100_000
-
-
-def _field(path: str) -> Column:
-    key = REPORT_DATE_FIELD if path == REPORT_DATE_PATH else path.lower()
-    section = key.split(".", 1)[0]
-    if section not in SECTION_COLUMNS:
-        return F.lit(None).cast("string")
-    return F.element_at(F.col(section), F.lit(key))
-
 
-def _compare(left: Column, right: Column, operator: str) -> Column:
-    if operator == "gte":
-        return left >= right
-    if operator == "gt":
-        return left > right
-    if operator == "eq":
-        return left == right
-    return F.lit(False)
 
+def _field(path: Column) -> Column:
+    key = F.when(path == REPORT_DATE_PATH, F.lit(REPORT_DATE_FIELD)).otherwise(F.lower(path))
+    section = F.substring_index(key, ".", 1)
+    return F.coalesce(*(F.when(section == name, F.element_at(F.col(name), key)) for name in SECTION_COLUMNS))
 
-def term_predicate(path: str, value: str, operator: str, datatype: str) -> Column:
-    """One term as a boolean column over a report's section maps."""
-    field = _field(path)
-    if datatype == "date":
-        cond = _compare(V.iso_prefix_utc(field), V.iso_prefix_utc(F.lit(value)), operator)
-    else:
-        cond = _compare(field, F.lit(value), operator)
-    return F.coalesce(cond, F.lit(False))
 
+def term_holds(term: Column) -> Column:
+    """Whether a report's section maps meet one term."""
+    dated = term["datatype"] == "date"
+    field, value = _field(term["path"]), term["value"]
+    left, right = (F.when(dated, V.iso_prefix_utc(x).cast("string")).otherwise(x) for x in (field, value))
+    compared = (
+        F.when(term["operator"] == "gte", left >= right).when(term["operator"] == "gt", left > right).when(term["operator"] == "eq", left == right)
+    )
+    return F.coalesce(compared, F.lit(False))
 
-def request_filter(terms: DataFrame, request_col: str = "request_id") -> Column:
-    """A filter that applies each request's terms to its own reports.
 
-    Reports of a request without terms pass; reports of unknown requests
-    pass too (no term restricts them).
-    """
-    rows = terms.orderBy("request_id", "term_pos").limit(MAX_TERMS + 1).collect()
-    if len(rows) > MAX_TERMS:
-        raise ValueError(f"more than {MAX_TERMS} search terms")
-    by_request: dict[int, list[Column]] = defaultdict(list)
-    for r in rows:
-        by_request[r["request_id"]].append(term_predicate(r["path"], r["value"], r["operator"], r["datatype"]))
-    expr = None
-    for request_id, preds in by_request.items():
-        cond = preds[0]
-        for p in preds[1:]:
-            cond = cond & p
-        expr = (F.when(F.col(request_col) == F.lit(request_id), cond) if expr is None
-                else expr.when(F.col(request_col) == F.lit(request_id), cond))
-    return F.lit(True) if expr is None else expr.otherwise(F.lit(True))
+def meeting_terms(reports: DataFrame, terms: DataFrame) -> DataFrame:
+    """The reports that meet every term of their request; a request without
+    terms restricts nothing."""
+    term = F.struct("path", "value", "operator", "datatype")
+    wanted = terms.groupBy("request_id").agg(F.collect_set(term).alias("_terms"))
+    joined = reports.join(wanted, "request_id", "left")
+    return joined.where(F.col("_terms").isNull() | F.forall("_terms", term_holds)).select(*reports.columns)

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from wipeframe.functions import values as V
 from wipeframe.functions.arrays import explode_rows
-from wipeframe.functions.joins import broadcast_if_small
+from wipeframe.operators.components import connected_components
 from wipeframe.operators import flatten as fl
 from wipeframe.operators import records as rec
 from wipeframe.operators import render
 from wipeframe.operators.ordered import running_by_key
 from wipeframe.operators.records import ORDER, field
 from wipeframe.plans import common
-from wipeframe.session import checkpoint_dir, staged
+from wipeframe.session import staged
 
 LOCATION = "user_data.fields.r_location"
 PLACE = "user_data.fields.r_place"
@@ -400,7 +400,7 @@ def duration_outliers(spark: SparkSession, tables_dir: str, z_limit: float = 3.0
     standard's mean duration."""
     df = _seconds(common.landed_clean(spark, tables_dir)).where(F.col("seconds").isNotNull())
     stats = df.groupBy("standard").agg(F.avg("seconds").alias("mean"), F.stddev_pop("seconds").alias("std"))
-    joined = df.join(broadcast_if_small(stats), df["standard"].eqNullSafe(stats["standard"]), "inner").drop(stats["standard"])
+    joined = df.join(stats, df["standard"].eqNullSafe(stats["standard"]), "inner").drop(stats["standard"])
     z = (F.col("seconds") - F.col("mean")) / F.col("std")
     out = joined.where((F.col("std") > 0) & (F.abs(F.col("seconds") - F.col("mean")) > z_limit * F.col("std")))
     return out.select(*ORDER, "standard", "seconds", z.alias("z"))
@@ -434,37 +434,26 @@ def raw_fragments_export(spark: SparkSession, tables_dir: str, tokens: bool = Fa
 IDENTIFIERS = ("hardware.system.imei", "hardware.system.serial", "hardware.mobile_battery.battery_serial")
 
 
-def device_identity_clusters(spark: SparkSession, tables_dir: str, max_rounds: int = 100) -> DataFrame:
+def device_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Serials grouped into physical devices: connected components of the
-    graph linking serials whose records share a hardware identifier.
-
-    Minimum-label propagation over the serial-identifier graph; each round
-    is two aggregations and two joins, and the labels are checkpointed so
-    the lineage stays short.  A widely shared identifier is one hot key in
-    the aggregation, which combines map-side before its shuffle.
-    """
-    checkpoint_dir(spark)
+    graph linking serials whose records share a hardware identifier."""
     df = clean_enriched(spark, tables_dir).where(V.is_device_serial(F.col("serial")))
-    ids = F.array(*[F.struct(F.lit(k).alias("k"), field(k).alias("v")) for k in IDENTIFIERS])
-    edges = (
-        explode_rows(df, ["serial"], ids, "i")
-        .where(F.col("i.v").isNotNull() & ~F.col("i.v").rlike("^0+$"))
-        .select("serial", F.concat_ws("\u0000", "i.k", "i.v").alias("ident"))
-        .distinct()
-        .checkpoint()
-    )
-    labels = df.select("serial").distinct().withColumn("label", F.col("serial")).checkpoint()
-    for _ in range(max_rounds):
-        ident_label = edges.join(labels, "serial").groupBy("ident").agg(F.min("label").alias("m"))
-        offered = edges.join(ident_label, "ident").groupBy("serial").agg(F.min("m").alias("m"))
-        updated = labels.join(offered, "serial", "left").select(
-            "serial", F.least(F.col("label"), F.coalesce(F.col("m"), F.col("label"))).alias("label"), (F.col("m") < F.col("label")).alias("changed")
-        ).checkpoint()
-        labels = updated.select("serial", "label")
-        if updated.where(F.col("changed")).limit(1).count() == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count("*").alias("cluster_size"))
-    return labels.join(sizes, "label").select("serial", F.col("label").alias("cluster_id"), "cluster_size")
+    return serial_clusters(df.select("serial", *(field(k).alias(k.replace(".", "_")) for k in IDENTIFIERS)))
+
+
+def serial_clusters(devices: DataFrame) -> DataFrame:
+    """``serial, cluster_id, cluster_size`` for rows of a serial and its hardware
+    identifiers.  Identifiers are nodes beside the serials, named so that the
+    smallest node of a cluster is always a serial."""
+    names = [c for c in devices.columns if c != "serial"]
+    seen = staged(devices.distinct())
+    known = F.array(*[F.struct(F.lit(k).alias("k"), F.col(k).alias("v")) for k in names])
+    links = seen.select(F.concat(F.lit("0"), "serial").alias("serial"), F.explode(known).alias("i")).where("i.v is not null and not i.v rlike '^0+$'")
+    groups = connected_components(links.select("serial", F.concat_ws("\u0000", F.lit("1"), "i.k", "i.v").alias("identifier")), "serial", "identifier")
+    groups = groups.where(F.col("id").startswith("0")).select(F.substr("id", F.lit(2)).alias("serial"), F.substr("component", F.lit(2)).alias("found"))
+    labels = seen.select("serial").distinct().join(groups, "serial", "left").select("serial", F.coalesce("found", "serial").alias("cluster_id"))
+    sizes = labels.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("serial", "cluster_id", "cluster_size")
 
 
 def erasure_failure_model(spark: SparkSession, tables_dir: str, train_share: float = 0.8) -> DataFrame:

@@ -52,15 +52,22 @@ def landed_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rec.clean_records(landed_records(spark, tables_dir))
 
 
+def labelled_pulls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All landed pulls with their triage outcome.  Copies are still in, so that
+    a job can drop bodies and rows that it does not need before the shuffle
+    that removes them."""
+    pulls = tables.read_table(spark, tables_dir, "export_pulls")
+    return pulls.withColumn("outcome", triage_outcome(F.col("status"), F.col("body")))
+
+
 def triaged_pulls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct pulls with their triage outcome."""
-    pulls = tables.distinct_pulls(spark, tables_dir)
-    return pulls.withColumn("outcome", triage_outcome(F.col("status"), F.col("body")))
+    return labelled_pulls(spark, tables_dir).dropDuplicates(["pull_id"])
 
 
 def ok_pull_parsed(spark: SparkSession, tables_dir: str, extra_keep=()) -> DataFrame:
     """Reports (and reject rows) of the bodies of pulls with outcome ok."""
-    ok = triaged_pulls(spark, tables_dir).where(F.col("outcome") == "ok")
+    ok = labelled_pulls(spark, tables_dir).where(F.col("outcome") == "ok").dropDuplicates(["pull_id"])
     keep = ["source_id", *PULL_KEEP, *extra_keep]
     docs = ok.withColumn("source_id", F.col("pull_id"))
     return parse_reports(docs, "body", keep)

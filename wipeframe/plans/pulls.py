@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 
 from wipeframe.functions import values as V
 from wipeframe.functions.arrays import explode_rows
-from wipeframe.functions.joins import broadcast_if_small
 from wipeframe.operators import legacy
 from wipeframe.operators import records as rec
 from wipeframe.operators import render
 from wipeframe.operators.flatten import with_nodes
 from wipeframe.operators.ordered import running_by_key
-from wipeframe.operators.search import request_filter
+from wipeframe.operators.search import meeting_terms
 from wipeframe.plans import common
 from wipeframe.plans.flattening import nested_with_summary, report_summary
 from wipeframe.session import staged
@@ -69,21 +68,21 @@ FROM e GROUP BY request_id, island HAVING count(*) >= 3
 
 def triage_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct pull labelled ok, empty or error."""
-    return common.triaged_pulls(spark, tables_dir).select("pull_id", "request_id", "status", "outcome")
+    return common.labelled_pulls(spark, tables_dir).select("pull_id", "request_id", "status", "outcome").dropDuplicates(["pull_id"])
 
 
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return broadcast_if_small(tables.requests(spark, tables_dir))
+    return tables.requests(spark, tables_dir)
 
 
 def _pull_reports(spark: SparkSession, tables_dir: str, layout: str | None = None) -> DataFrame:
     """Parsed reports of ok pulls (optionally of one layout), with the
     request's settings carried on each row."""
     req = _requests(spark, tables_dir).select("request_id", "layout", "file_prefix", "column_paths", "delimiter", "sub_delimiter")
-    ok = common.triaged_pulls(spark, tables_dir).where(F.col("outcome") == "ok")
-    docs = ok.join(req, "request_id", "left").withColumn("source_id", F.col("pull_id"))
+    docs = common.labelled_pulls(spark, tables_dir).where(F.col("outcome") == "ok").join(req, "request_id", "left")
     if layout is not None:
         docs = docs.where(F.col("layout") == layout)
+    docs = docs.dropDuplicates(["pull_id"]).withColumn("source_id", F.col("pull_id"))
     keep = ["source_id", "request_id", "requested_at", "file_prefix", "column_paths", "delimiter", "sub_delimiter"]
     from wipeframe.sources.documents import parse_reports
 
@@ -92,7 +91,7 @@ def _pull_reports(spark: SparkSession, tables_dir: str, layout: str | None = Non
 
 def _searched(parsed: DataFrame, spark: SparkSession, tables_dir: str, keep: list[str]) -> DataFrame:
     nested = rec.nested_reports(parsed, keep)
-    return nested.where(request_filter(tables.search_terms(spark, tables_dir)))
+    return meeting_terms(nested, tables.search_terms(spark, tables_dir))
 
 
 def search_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,7 +174,7 @@ def _run_records(spark: SparkSession, tables_dir: str, layout: str | None, searc
     keep = ["request_id", "requested_at", "file_prefix"]
     nested = rec.nested_reports(parsed, keep)
     if search:
-        nested = nested.where(request_filter(tables.search_terms(spark, tables_dir)))
+        nested = meeting_terms(nested, tables.search_terms(spark, tables_dir))
     return rec.erasure_records(nested, keep)
 
 
@@ -282,7 +281,7 @@ def request_report_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents and erasures of the non-repeat reports."""
     parsed = _pull_reports(spark, tables_dir)
     nested = nested_with_summary(parsed, ["request_id", "requested_at"])
-    summary = nested.where(request_filter(tables.search_terms(spark, tables_dir)))
+    summary = meeting_terms(nested, tables.search_terms(spark, tables_dir))
     first = (
         summary.where(F.col("document_id").isNotNull())
         .groupBy("request_id", "document_id")

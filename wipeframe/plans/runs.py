@@ -75,8 +75,9 @@ def run_csv_export(spark: SparkSession, tables_dir: str, out_dir: str, permissiv
 
 
 def run_unit_store_merge(spark: SparkSession, tables_dir: str, store_base: str) -> str:
-    """Merge the newest landed units into a versioned copy of the unit store
-    and make it current atomically; returns the new version's path."""
-    store = tables.device_units(spark, tables_dir)
+    """Merge the newest landed units into the store's current version under
+    ``store_base`` (at first into the table ``device_units``) and make the
+    result current atomically; returns the new version's path."""
+    store = files.read_table(spark, store_base) if files.is_published(spark, store_base) else tables.device_units(spark, tables_dir)
     merged = devices.merge_units(store, devices.last_units(spark, tables_dir), devices._run_at(spark, tables_dir))
     return files.replace_table(merged.drop("action"), store_base)

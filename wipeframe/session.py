@@ -2,13 +2,12 @@
 
 Jobs that cut lineage (``DataFrame.checkpoint``) or keep state (streaming
 checkpoints, merged stores) write below the folder the cluster names in
-``spark.checkpoint.dir``.  Only when a session has none (a local run) is a
-private folder created and set.
+``spark.checkpoint.dir``.  Only a local session may have none; it gets a
+private folder.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -18,9 +17,11 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a new private one if unset."""
+    """The session's checkpoint folder; a new private one if a local session has none."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None)
+    if not current and not sc.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     if not current:
         current = tempfile.mkdtemp(prefix="wipeframe-checkpoints-")
     if not sc.getCheckpointDir():
@@ -32,8 +33,8 @@ def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the checkpoint folder."""
     base = checkpoint_dir(spark)
     path = f"{base.rstrip('/')}/{job}-{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
 
 

@@ -106,6 +106,12 @@ def replace_table(df: DataFrame, base: str) -> str:
     return version
 
 
+def is_published(spark: SparkSession, base: str) -> bool:
+    """Whether ``replace_table`` has published a version under ``base``."""
+    fs, base_path = _fs(spark, base)
+    return fs.exists(base_path) and any(st.getPath().getName().startswith(f"{CURRENT}.") for st in fs.listStatus(base_path))
+
+
 def read_table(spark: SparkSession, base: str) -> DataFrame:
     """The current (newest published) version of a table written by
     ``replace_table``."""

@@ -204,18 +204,7 @@ def _parse_batches(content_col: str):
     return run
 
 
-def spread(docs: DataFrame) -> DataFrame:
-    """Give the parse at least one input partition per core.
-
-    Parsing and flattening are CPU work per document.  A large input already
-    has far more partitions than cores and is left alone (no shuffle); a
-    small one (a few big Parquet row groups) is spread round-robin first.
-    """
-    spark = docs.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if docs.isStreaming or docs.rdd.getNumPartitions() >= cores:
-        return docs
-    return docs.repartition(cores)
+PARTITIONS_CONF = "wipeframe.parse.partitions"
 
 
 def parse_reports(
@@ -226,9 +215,14 @@ def parse_reports(
     The ``keep`` columns are carried through unchanged, so attributes of the
     source (landing time, site, request) never need a join back.  Rejected
     documents give one row with ``report_pos`` null and a ``reject`` reason.
-    The parse is narrow: no shuffle, one task per input partition.
+    The parse is narrow: no shuffle, one task per input partition.  Where
+    inputs are few large Parquet row groups, the session setting
+    ``wipeframe.parse.partitions`` deals the documents out over so many tasks.
     """
-    selected = spread(docs.select(*keep, content_col))
+    selected = docs.select(*keep, content_col)
+    partitions = docs.sparkSession.conf.get(PARTITIONS_CONF, None)
+    if partitions and not docs.isStreaming:
+        selected = selected.repartition(int(partitions))
     out_schema = T.StructType(
         [f for f in selected.schema.fields if f.name != content_col] + PARSED_FIELDS
     )

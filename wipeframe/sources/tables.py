@@ -24,16 +24,6 @@ def landed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def distinct_pulls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Responses of the report server, one row per ``pull_id``.
-
-    A response landed twice repeats its row exactly, so keeping any row of a
-    ``pull_id`` is exact.  The dedupe aggregates map-side before its shuffle.
-    """
-    pulls = read_table(spark, tables_dir, "export_pulls")
-    return pulls.dropDuplicates(["pull_id"])
-
-
 def landed_reports(spark: SparkSession, tables_dir: str, keep=("source_id", "site", "landed_at")) -> DataFrame:
     """Parsed reports (and reject rows) of every landed file."""
     return parse_reports(landed_documents(spark, tables_dir), "content", list(keep))
