@@ -58,11 +58,13 @@ def features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return keys >> BUCKET_BITS, keys & ((1 << BUCKET_BITS) - 1)
 
 
-def rated_texts(docs: DataFrame, ratings: DataFrame) -> DataFrame:
-    """``text, grade`` of the documents with a complete rating."""
+def rated_texts(docs: DataFrame, ratings: DataFrame, max_rated: int = MAX_RATED) -> DataFrame:
+    """``text, grade`` of at most ``max_rated`` documents with a complete rating.
+    They are chosen from the ratings alone, so no other text is shuffled."""
     grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when((F.col("quality") == 1) & (F.col("toxic") == 0), 2)
     graded = ratings.select(F.col("doc_id"), grade.alias("grade")).where("grade is not null")
-    return docs.select("doc_id", "text").join(graded, "doc_id")
+    chosen = graded.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rated)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,9 +77,9 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch["grade"].slice(row, len(at) - 1), lists], names=["grade", "buckets"])
 
 
-def fit(rated: DataFrame, max_rated: int = MAX_RATED, passes: int = PASSES) -> Model:
-    """Fit weights and thresholds on at most ``max_rated`` texts."""
-    sample = rated.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rated).mapInArrow(_buckets, "grade int, buckets array<int>").toArrow()
+def fit(rated: DataFrame, passes: int = PASSES) -> Model:
+    """Fit weights and thresholds on the texts that ``rated_texts`` chose."""
+    sample = rated.mapInArrow(_buckets, "grade int, buckets array<int>").toArrow()
     grades = sample["grade"].to_numpy()
     thresholds = np.linspace(-1.0, 0.0, GRADES - 1)
     if not len(grades):
