@@ -125,21 +125,29 @@ def _lists(values: np.ndarray, filled: np.ndarray, size: int, width: int) -> pa.
 def flipped(a: Column, b: Column, bits: int) -> Column:
     """How many values only one of two odd sketches holds, estimated from the
     bits in which they differ."""
-    differ = sum((F.bit_count(a[k].bitwiseXOR(b[k])) for k in range(bits // 64)), F.lit(0))
+    apart = F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return _flips(F.aggregate(apart, F.lit(0), lambda total, n: total + n), bits)
+
+
+def _flips(differ: Column, bits: int) -> Column:
     return -bits / 2 * F.log(F.greatest(1 - 2 * differ / bits, F.lit(1e-9)))
 
 
 def sketch_similarity(a: Column, b: Column) -> Column:
     """The share of MinHash samples, and so of shingles, that two texts have in common."""
-    return 1 - flipped(a, b, SKETCH_BITS) / (2 * SAMPLES)
+    differ = sum((F.bit_count(a[k].bitwiseXOR(b[k])) for k in range(SKETCH_BITS // 64)), F.lit(0))
+    return 1 - _flips(differ, SKETCH_BITS) / (2 * SAMPLES)
 
 
 def may_link(a: str, b: str) -> Column:
-    """Whether the sketches of two texts leave a link between them possible."""
-    both = F.col(f"n_shingles_{a}") + F.col(f"n_shingles_{b}")
+    """Whether the sizes and sketches of two texts leave a link between them
+    possible.  The short tests come first, so that few pairs need the long sketch."""
+    sizes = F.col(f"n_shingles_{a}"), F.col(f"n_shingles_{b}")
+    both = sizes[0] + sizes[1]
     apart = flipped(F.col(f"parity_{a}"), F.col(f"parity_{b}"), SET_BITS)
+    level = 100 * F.least(*sizes) >= SIMILAR_PERCENT * F.greatest(*sizes)
     rough = sketch_similarity(F.col(f"sketch_{a}"), F.col(f"sketch_{b}")) >= SURELY_LESS
-    return rough & ((both > 2 * SET_SIZE) | ((both - apart) / (both + apart) >= SURELY_LESS_OF_SETS))
+    return F.when(level & rough, (both > 2 * SET_SIZE) | ((both - apart) / (both + apart) >= SURELY_LESS_OF_SETS)).otherwise(False)
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
