@@ -216,3 +216,13 @@ def test_identity_clusters_match_union_find(spark, odd_dir, clean_odd):
     want = {s: (min(g), len(g)) for g in groups.values() for s in g}
     got = {r.serial: (r.cluster_id, r.cluster_size) for r in analytics.device_identity_clusters(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_failure_model_beats_base_rate(spark, data_root):
+    rows = analytics.erasure_failure_model(spark, f"{data_root}/sf0.01").collect()
+    held_out = [r for r in rows if r.split == "test"]
+    failed = [r.p_fail for r in held_out if r.label]
+    passed = [r.p_fail for r in held_out if not r.label]
+    assert failed and passed
+    ahead = sum((f > p) + (f == p) / 2 for f in failed for p in passed)
+    assert ahead / (len(failed) * len(passed)) > 0.5

@@ -7,8 +7,9 @@ import xml.etree.ElementTree as ET
 
 import pytest
 
-from wipeframe.plans import pulls, runs
+from wipeframe.plans import analytics, devices, pulls, runs
 from wipeframe.sinks import files
+from wipeframe.sources import tables
 
 
 def test_raw_run_files(spark, data_root, scratch_dir):
@@ -22,7 +23,10 @@ def test_raw_run_files(spark, data_root, scratch_dir):
     for name, docs in expected.items():
         with open(f"{scratch_dir}/files/{name}", encoding="utf-8") as f:
             assert f.read() == "\n".join(x for _, _, x in sorted(docs))
-    assert spark.read.parquet(f"{scratch_dir}/rejects").count() >= 0
+    raw = {r.request_id for r in tables.requests(spark, tables_dir).where("layout = 'raw'").collect()}
+    errors = {r.pull_id for r in pulls.triage_responses(spark, tables_dir).where("outcome = 'error'").collect() if r.request_id in raw}
+    rejects = spark.read.parquet(f"{scratch_dir}/rejects").collect()
+    assert {r.source_id for r in rejects if r.reason == "error_response"} == errors
 
 
 def test_device_run_files_read_back(spark, data_root, scratch_dir):
@@ -72,3 +76,36 @@ def test_store_replaced_atomically(spark, data_root, scratch_dir):
     current = files.read_table(spark, base)
     again = spark.read.parquet(first)
     assert {tuple(r) for r in current.collect()} == {tuple(r) for r in again.collect()}
+
+
+def test_landed_run_files(spark, odd_dir, scratch_dir):
+    with pytest.raises(runs.ExportError):
+        runs.run_landed_export(spark, odd_dir, scratch_dir)
+    runs.run_landed_export(spark, odd_dir, scratch_dir, permissive=True)
+    documents = [r.xml for r in analytics.export_raw_xml(spark, odd_dir).collect()]
+    written = ""
+    for name in sorted(os.listdir(f"{scratch_dir}/raw")):
+        if name.startswith("part-"):
+            with open(f"{scratch_dir}/raw/{name}", encoding="utf-8", newline="") as f:
+                written += f.read()
+    assert documents and all(f"{x}\n" in written for x in documents)
+    assert len(written) == sum(len(x) + 1 for x in documents)
+    units = {r.file_name: r.xml for r in devices.export_device_xml(spark, odd_dir).collect()}
+    assert sorted(os.listdir(f"{scratch_dir}/files")) == sorted(units)
+    for name, xml in units.items():
+        with open(f"{scratch_dir}/files/{name}", encoding="utf-8", newline="") as f:
+            assert f.read() == xml
+    unreadable = {r.source_id for r in pulls.rejected_documents(spark, odd_dir).collect()}
+    rejects = {r.source_id for r in spark.read.parquet(f"{scratch_dir}/rejects").collect()}
+    assert rejects and rejects <= unreadable
+    assert spark.read.parquet(f"{scratch_dir}/unit_rejects").count() == devices.device_unit_rejects(spark, odd_dir).count()
+
+
+def test_store_keeps_units_of_earlier_merges(spark, data_root, small_dir, scratch_dir):
+    base = f"{scratch_dir}/store"
+    runs.run_unit_store_merge(spark, f"{data_root}/sf0.01", base)
+    runs.run_unit_store_merge(spark, small_dir, base)
+    stored = {(r.serial_number, r.result) for r in files.read_table(spark, base).collect()}
+    for tables_dir in (f"{data_root}/sf0.01", small_dir):
+        units = {(r.serial_number, r.result) for r in devices.last_units(spark, tables_dir).collect()}
+        assert units and units <= stored

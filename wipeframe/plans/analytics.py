@@ -117,11 +117,15 @@ def model_failure_top(spark: SparkSession, tables_dir: str, top: int = 20, min_r
     return ranked.select(F.row_number().over(w).cast("int").alias("rank"), "model", "n", "n_fail", "fail_rate")
 
 
-def attempt_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def attempt_history(spark: SparkSession, tables_dir: str, **kept: Column) -> DataFrame:
     """Clean records of real devices numbered per serial in time order
-    (nulls last, then record order), with the fields kept."""
+    (nulls last, then record order), with the columns in ``kept``."""
     df = clean_enriched(spark, tables_dir).where(V.is_device_serial(F.col("serial")))
-    df = df.withColumn("_no_time", F.col("utc").isNull()).withColumn("_pass", _pass().cast("int"))
+    df = df.select(
+        "serial", "utc", *ORDER, "result",
+        F.col("utc").isNull().alias("_no_time"), _pass().cast("int").alias("_pass"),
+        *[c.alias(name) for name, c in kept.items()],
+    )
     scanned = running_by_key(df, "serial", ["_no_time", "utc", *ORDER], "utc", ["_pass"])
     return scanned.select(
         "serial",
@@ -130,13 +134,13 @@ def attempt_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         *ORDER,
         "result",
         (F.col("_sum__pass") - F.col("_pass") > 0).alias("passed_before"),
-        "fields",
+        *kept,
     )
 
 
 def device_attempt_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per device, its erasure attempts in time order."""
-    return attempt_history(spark, tables_dir).drop("fields")
+    return attempt_history(spark, tables_dir)
 
 
 def retest_after_fail(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,21 +164,21 @@ def retest_after_fail(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def never_passed_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices whose every attempt failed, with the last failure."""
-    h = attempt_history(spark, tables_dir)
+    h = attempt_history(spark, tables_dir, state=field("erasure.state"), message=field(FAILURE_MESSAGE))
     per = h.groupBy("serial").agg(
         F.count("*").alias("n_attempts"),
         F.count_if(_pass()).alias("_n_pass"),
         F.max("attempt_time").alias("last_attempt"),
-        F.max_by(F.struct(field("erasure.state").alias("s"), field(FAILURE_MESSAGE).alias("m")), F.col("attempt_no")).alias("_last"),
+        F.max_by(F.struct("state", "message"), F.col("attempt_no")).alias("_last"),
     )
     return per.where(F.col("_n_pass") == 0).select(
-        "serial", "n_attempts", "last_attempt", F.col("_last.s").alias("last_state"), F.col("_last.m").alias("last_message")
+        "serial", "n_attempts", "last_attempt", F.col("_last.state").alias("last_state"), F.col("_last.message").alias("last_message")
     )
 
 
 def multi_site_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices erased at more than one location, locations by first visit."""
-    h = attempt_history(spark, tables_dir).withColumn("location", field(LOCATION)).where(F.col("location").isNotNull())
+    h = attempt_history(spark, tables_dir, location=field(LOCATION)).where(F.col("location").isNotNull())
     firsts = h.groupBy("serial", "location").agg(F.min("attempt_no").alias("first_no"))
     per = firsts.groupBy("serial").agg(F.array_sort(F.collect_list(F.struct("first_no", "location"))).alias("visits"))
     return per.where(F.size("visits") >= 2).select(
@@ -195,8 +199,8 @@ def latest_result_per_device(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_pass_yield_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per location and UTC month: share of devices whose first attempt passed."""
-    h = attempt_history(spark, tables_dir).where((F.col("attempt_no") == 1) & F.col("attempt_time").isNotNull())
-    per = h.groupBy(field(LOCATION).alias("location"), V.utc_month(F.col("attempt_time")).alias("month")).agg(
+    h = attempt_history(spark, tables_dir, location=field(LOCATION)).where((F.col("attempt_no") == 1) & F.col("attempt_time").isNotNull())
+    per = h.groupBy("location", V.utc_month(F.col("attempt_time")).alias("month")).agg(
         F.count("*").alias("n_devices"), F.count_if(_pass()).alias("n_first_pass")
     )
     return per.withColumn("yield", F.col("n_first_pass") / F.col("n_devices"))
@@ -205,14 +209,14 @@ def first_pass_yield_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
 def battery_health_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Battery wear and cycles per model, each device counted once (its
     latest record)."""
-    h = attempt_history(spark, tables_dir)
-    latest = h.groupBy("serial").agg(F.max_by(F.col("fields"), F.col("attempt_no")).alias("fields"))
-    df = latest.select(
-        "serial",
-        field(MODEL).alias("model"),
-        V.whole_number(field("hardware.mobile_battery.battery_capacity_wear_level")).alias("wear"),
-        V.whole_number(field("hardware.mobile_battery.battery_cycles")).alias("cycles"),
-    ).where(F.col("model").isNotNull())
+    battery = {
+        "model": field(MODEL),
+        "wear": V.whole_number(field("hardware.mobile_battery.battery_capacity_wear_level")),
+        "cycles": V.whole_number(field("hardware.mobile_battery.battery_cycles")),
+    }
+    h = attempt_history(spark, tables_dir, **battery)
+    latest = h.groupBy("serial").agg(F.max_by(F.struct(*battery), F.col("attempt_no")).alias("last"))
+    df = latest.select("serial", "last.*").where(F.col("model").isNotNull())
     return df.groupBy("model").agg(
         F.count("*").alias("n_devices"),
         F.count("wear").alias("n_with_battery"),
@@ -462,13 +466,14 @@ def erasure_failure_model(spark: SparkSession, tables_dir: str, train_share: flo
 
     Records are split by a hash of their document id (so copies of one
     report stay on one side); a logistic regression is fitted on the
-    training side with one-hot categorical features and log capacities.
+    training side with hashed categorical features and log capacities, so no
+    list of categories is ever gathered.
     Output: each record with its split, label and predicted fail
     probability.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.feature import FeatureHasher
 
     cats = {
         "model": MODEL,
@@ -485,16 +490,14 @@ def erasure_failure_model(spark: SparkSession, tables_dir: str, train_share: flo
     capacity = F.log1p(F.coalesce(V.whole_number(field("erasure.target.capacity")), F.lit(0)).cast("double"))
     wear = F.coalesce(V.whole_number(field("hardware.mobile_battery.battery_capacity_wear_level")), F.lit(0)).cast("double")
     bucket = F.pmod(F.xxhash64(field(rec.DOCUMENT_ID)), F.lit(1000)) / 1000.0
-    data = df.select(
+    data = staged(df.select(
         *ORDER, *cols, capacity.alias("log_capacity"), wear.alias("wear"),
         (F.col("result") == "Fail").cast("double").alias("label"),
         F.when(bucket < train_share, F.lit("train")).otherwise(F.lit("test")).alias("split"),
-    )
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in cats] + ["log_capacity", "wear"], outputCol="features")
+    ))
+    hasher = FeatureHasher(inputCols=[*cats, "log_capacity", "wear"], outputCol="features", numFeatures=1 << 14)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(data.where(F.col("split") == "train"))
+    model = Pipeline(stages=[hasher, lr]).fit(data.where(F.col("split") == "train"))
     scored = model.transform(data)
     from pyspark.ml.functions import vector_to_array
 

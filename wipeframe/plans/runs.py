@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wipeframe.plans import common, devices, pulls
+from wipeframe.plans import analytics, common, devices, pulls
 from wipeframe.sinks import files
 from wipeframe.sources import tables
 
@@ -25,31 +25,43 @@ class ExportError(RuntimeError):
     """Raised when a run meets error responses or unreadable documents."""
 
 
+def _unreadable(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("reject").isNotNull()).select("source_id", F.col("reject").alias("reason"), "n_chars")
+
+
 def _problems(spark: SparkSession, tables_dir: str, layout: str) -> DataFrame:
     """Error responses and unreadable ok bodies of one layout's pulls."""
-    req = tables.requests(spark, tables_dir).select("request_id", "layout")
-    pulled = common.triaged_pulls(spark, tables_dir).join(F.broadcast(req), "request_id").where(F.col("layout") == layout)
-    errors = pulled.where(F.col("outcome") == "error").select(
-        F.col("pull_id").alias("source_id"), F.lit("error_response").alias("reason"), F.length("body").cast("int").alias("n_chars")
-    )
-    ok_ids = pulled.where(F.col("outcome") == "ok").select(F.col("pull_id").alias("source_id"))
-    unreadable = pulls.rejected_documents(spark, tables_dir).join(ok_ids, "source_id", "left_semi")
-    return errors.unionByName(unreadable)
-
-
-def _check(spark: SparkSession, tables_dir: str, layout: str, out_dir: str, permissive: bool) -> None:
-    problems = _problems(spark, tables_dir, layout)
+    req = tables.requests(spark, tables_dir).where(F.col("layout") == layout).select("request_id")
+    errors = common.labelled_pulls(spark, tables_dir).where(F.col("outcome") == "error").join(req, "request_id", "left_semi")
+    errors = errors.select(F.col("pull_id").alias("source_id"), F.lit("error_response").alias("reason"), F.length("body").cast("int").alias("n_chars"))
+    return errors.dropDuplicates(["source_id"]).unionByName(_unreadable(pulls._pull_reports(spark, tables_dir, layout)))
+
+
+def _check(problems: DataFrame, job: str, out_dir: str, permissive: bool) -> None:
+    """Stop at the first problem, or write them all to ``rejects``."""
     if permissive:
         problems.write.mode("errorifexists").parquet(f"{out_dir}/rejects")
         return
     first = problems.limit(1).collect()
     if first:
-        raise ExportError(f"{layout} export stopped: {first[0]['source_id']} ({first[0]['reason']})")
+        raise ExportError(f"{job} export stopped: {first[0]['source_id']} ({first[0]['reason']})")
+
+
+def run_landed_export(spark: SparkSession, tables_dir: str, out_dir: str, permissive: bool = False) -> None:
+    """The landed files in both layouts: raw documents as text part files under
+    ``raw``, one named document per serial and result under ``files``.  Units
+    without serial are listed in ``unit_rejects``."""
+    _check(_unreadable(common.landed_parsed(spark, tables_dir)), "landed", out_dir, permissive)
+    log.info("landed export write started: %s", out_dir)
+    files.write_text_parts(analytics.export_raw_xml(spark, tables_dir), "xml", f"{out_dir}/raw")
+    devices.device_unit_rejects(spark, tables_dir).write.mode("errorifexists").parquet(f"{out_dir}/unit_rejects")
+    files.write_named_files(devices.export_device_xml(spark, tables_dir), f"{out_dir}/files")
+    log.info("landed export write ended: %s", out_dir)
 
 
 def run_raw_export(spark: SparkSession, tables_dir: str, out_dir: str, permissive: bool = False) -> None:
     """One raw file per run (pull) under ``out_dir/files``."""
-    _check(spark, tables_dir, "raw", out_dir, permissive)
+    _check(_problems(spark, tables_dir, "raw"), "raw", out_dir, permissive)
     log.info("raw export write started: %s", out_dir)
     files.write_raw_runs(pulls.raw_export(spark, tables_dir), f"{out_dir}/files")
     log.info("raw export write ended: %s", out_dir)
@@ -58,7 +70,7 @@ def run_raw_export(spark: SparkSession, tables_dir: str, out_dir: str, permissiv
 def run_device_export(spark: SparkSession, tables_dir: str, out_dir: str, permissive: bool = False) -> None:
     """One named document per serial and result under ``out_dir/files``;
     units without serial are listed in ``out_dir/unit_rejects``."""
-    _check(spark, tables_dir, "device", out_dir, permissive)
+    _check(_problems(spark, tables_dir, "device"), "device", out_dir, permissive)
     no_serial = pulls.device_export_units(spark, tables_dir).where(F.col("serial_number").isNull())
     no_serial.write.mode("errorifexists").parquet(f"{out_dir}/unit_rejects")
     log.info("device export write started: %s", out_dir)
@@ -68,7 +80,7 @@ def run_device_export(spark: SparkSession, tables_dir: str, out_dir: str, permis
 
 def run_csv_export(spark: SparkSession, tables_dir: str, out_dir: str, permissive: bool = False) -> None:
     """CSV per request, header first, under ``out_dir/csv``."""
-    _check(spark, tables_dir, "csv", out_dir, permissive)
+    _check(_problems(spark, tables_dir, "csv"), "csv", out_dir, permissive)
     log.info("csv export write started: %s", out_dir)
     files.write_csv(pulls.csv_export(spark, tables_dir), pulls.csv_headers(spark, tables_dir), f"{out_dir}/csv")
     log.info("csv export write ended: %s", out_dir)
