@@ -72,7 +72,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     for row, some, at in slices(data, offsets):
         if len(some) < LENGTH:
             continue
-        bucket = sliding_min(gram_buckets(some), SPAN)
+        bucket = mix(sliding_min(gram_buckets(some), SPAN))  # minima are small; mixed, they fill all ranges evenly
         rows = np.repeat(np.arange(len(at) - 1), np.diff(at))[: len(bucket)]
         valid = np.arange(len(bucket)) + LENGTH <= at[rows + 1]
         new = np.ones(len(bucket), bool)
