@@ -46,8 +46,10 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
 
 
-def read_landing(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.readStream.schema(schema).parquet(path)
+def read_landing(spark: SparkSession, path: str, schema, files_per_batch: int = 1000) -> DataFrame:
+    """The landing folder as a stream; a backlog comes in batches of
+    ``files_per_batch`` files."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def _start(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -111,10 +113,10 @@ RAW_SCHEMA = "source_id string, report_pos int, erasure_pos int, xml string"
 REJECT_SCHEMA = "source_id string, reason string, n_chars int"
 
 
-def incremental_export_stream(spark: SparkSession, landing: str, out_dir: str, schema, available_now: bool = True) -> StreamingQuery:
+def incremental_export_stream(spark: SparkSession, landing: str, out_dir: str, schema, available_now: bool = True, files_per_batch: int = 1000) -> StreamingQuery:
     """Raw documents of every landed file, each file cleaned on its own and
     rendered with its own columns; unreadable files go to ``rejects``."""
-    stream = read_landing(spark, landing, schema)
+    stream = read_landing(spark, landing, schema, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         records, rejects = _file_records(batch)
@@ -141,9 +143,9 @@ def incremental_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 COUNT_SCHEMA = "location string, hour timestamp, n_erasures bigint, n_pass bigint"
 
 
-def erasure_counts_stream(spark: SparkSession, landing: str, out_dir: str, schema, available_now: bool = True) -> StreamingQuery:
+def erasure_counts_stream(spark: SparkSession, landing: str, out_dir: str, schema, available_now: bool = True, files_per_batch: int = 1000) -> StreamingQuery:
     """Per batch, hourly counts per location of its files' clean records."""
-    stream = read_landing(spark, landing, schema)
+    stream = read_landing(spark, landing, schema, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         records, _ = _file_records(batch)
@@ -176,14 +178,16 @@ def streaming_erasure_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 FIRST_SCHEMA = "document_id string, source_id string, report_pos int, landed_at timestamp"
 
 
-def dedupe_documents_stream(spark: SparkSession, landing: str, out_dir: str, schema, available_now: bool = True) -> StreamingQuery:
+def dedupe_documents_stream(spark: SparkSession, landing: str, out_dir: str, schema, available_now: bool = True, files_per_batch: int = 1000) -> StreamingQuery:
     """Emit each report the first time its document id lands.
 
     Seen ids are the emitted rows themselves (kept without limit); a batch
-    emits, per new id, its first report by (landed_at, file_path,
-    report_pos), and every report with a null id.
+    emits, per id, its first report by (landed_at, file_path, report_pos) if
+    none that early was emitted before, and every report with a null id.  A
+    file that arrives late can so precede an emitted report; ``first_copies``
+    settles which one counts.
     """
-    stream = read_landing(spark, landing, schema)
+    stream = read_landing(spark, landing, schema, files_per_batch)
     emitted = f"{out_dir}/emitted"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -195,24 +199,34 @@ def dedupe_documents_stream(spark: SparkSession, landing: str, out_dir: str, sch
             .agg(F.min(F.struct("landed_at", "source_id", "report_pos")).alias("f"))
             .select("document_id", "f.source_id", "f.report_pos", "f.landed_at")
         )
-        seen = _read_batches(spark, emitted, FIRST_SCHEMA, below=batch_id).select("document_id")
-        firsts = firsts.join(seen.where(F.col("document_id").isNotNull()), "document_id", "left_anti")
+        seen = _read_batches(spark, emitted, FIRST_SCHEMA, below=batch_id).where(F.col("document_id").isNotNull())
+        f, s = firsts.alias("f"), seen.alias("s")
+        as_early = F.struct("s.landed_at", "s.source_id", "s.report_pos") <= F.struct("f.landed_at", "f.source_id", "f.report_pos")
+        firsts = f.join(s, (F.col("f.document_id") == F.col("s.document_id")) & as_early, "left_anti")
         nulls = reports.where(F.col("document_id").isNull()).select("document_id", "source_id", "report_pos", "landed_at")
         _write_batch(firsts.unionByName(nulls), emitted, batch_id)
 
     return _start(stream, handle, f"{out_dir}/_checkpoint", available_now)
 
 
+def first_copies(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The emitted reports as of now: the earliest of each document id and all
+    without one."""
+    emitted = _read_batches(spark, f"{out_dir}/emitted", FIRST_SCHEMA)
+    first = emitted.where(F.col("document_id").isNotNull()).groupBy("document_id").agg(F.min(F.struct("landed_at", "source_id", "report_pos")).alias("f"))
+    return first.select("document_id", "f.source_id", "f.report_pos", "f.landed_at").unionByName(emitted.where(F.col("document_id").isNull()))
+
+
 def streaming_dedupe_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "streaming_dedupe_documents")
     schema = tables.read_table(spark, tables_dir, "landed_exports").schema
     dedupe_documents_stream(spark, table_path(tables_dir, "landed_exports"), out, schema).awaitTermination()
-    return _read_batches(spark, f"{out}/emitted", FIRST_SCHEMA)
+    return first_copies(spark, out)
 
 
 # -- unit store kept current -----------------------------------------------------
 
-def unit_upsert_stream(spark: SparkSession, landing: str, store_dir: str, out_dir: str, schema, available_now: bool = True) -> StreamingQuery:
+def unit_upsert_stream(spark: SparkSession, landing: str, store_dir: str, out_dir: str, schema, available_now: bool = True, files_per_batch: int = 1000) -> StreamingQuery:
     """Merge each batch's newest units into the store.
 
     Each batch writes a new store version under ``versions/batch_id=<n>``;
@@ -220,7 +234,7 @@ def unit_upsert_stream(spark: SparkSession, landing: str, store_dir: str, out_di
     rebuilds the same version from the same input.  Units carry their landing order, and
     a new unit replaces a stored one only when it is later in that order.
     """
-    stream = read_landing(spark, landing, schema)
+    stream = read_landing(spark, landing, schema, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         records, _ = _file_records(batch)
@@ -266,9 +280,9 @@ def streaming_unit_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 PULL_SCHEMA = "pull_id string, request_id bigint, requested_at timestamp, outcome string"
 
 
-def pulls_stream(spark: SparkSession, landing: str, out_dir: str, schema, available_now: bool = True) -> StreamingQuery:
+def pulls_stream(spark: SparkSession, landing: str, out_dir: str, schema, available_now: bool = True, files_per_batch: int = 1000) -> StreamingQuery:
     """Triage each landed response once (by pull id) into a pull log."""
-    stream = read_landing(spark, landing, schema)
+    stream = read_landing(spark, landing, schema, files_per_batch)
     log = f"{out_dir}/pulls"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
