@@ -35,6 +35,21 @@ def test_likeness_follows_edits():
     assert likeness(mine, few) > likeness(mine, more)
 
 
+def test_sentence_inserted_near_the_start_of_long_texts():
+    rng = random.Random(5)
+    words = ["".join(rng.choice("abdegilnorstu") for _ in range(rng.randint(1, 9))) for _ in range(2000)]
+    say = lambda n: " ".join(rng.choice(words) for _ in range(n))
+    texts = [say(10000) for _ in range(9)]
+    prints = fingerprints(texts + [f"{t[:300]}{say(15)} {t[300:]}" for t in texts])
+    alike = sorted(likeness(a, b) for a, b in zip(prints, prints[9:], strict=False))
+    assert alike[4] > 0.6 and likeness(prints[0], prints[1]) < 0.2
+
+
+def test_fingerprint_does_not_depend_on_the_other_texts(invented):
+    texts = [t or "" for _, t in invented]
+    assert fingerprints(texts) == [fingerprints([t])[0] for t in texts]
+
+
 def test_close_texts_and_empty_table(spark):
     rng = random.Random(4)
     texts = ["".join(rng.choice("abcdefgh ") for _ in range(500)) for _ in range(8)]

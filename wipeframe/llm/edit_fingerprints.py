@@ -4,8 +4,8 @@ A shared random walk reads each text: at every step it writes the character it
 stands on, and a random bit for that step and character says whether it moves
 on.  After an insertion or deletion two walks drift back into step by chance,
 so a few edits change few of the written characters: edit distance has become
-Hamming distance.  The walk restarts every 4,096 characters, which lets the
-parts of all texts advance together.
+Hamming distance.  Each text has one walk from its start to its end, since an
+insertion of n characters takes in the order of n * n steps to get back in step.
 
 The fingerprint samples 256 places of what the walk wrote.  Each place is the
 one with the smallest random rank among those that the text reaches, so texts
@@ -31,13 +31,14 @@ from wipeframe.llm import corpus
 from wipeframe.llm.text import mix, packed
 
 SAMPLES = 256
-PART = 4096
-STEPS = 2 * PART
+STEPS = 8192
 SYMBOLS = 256
 TOGETHER = 4096
+#: Steps whose random bits are made at once.
+BLOCK = 512
+#: So few texts advance faster one by one than together.
+FEW = 24
 RUN_BYTES = 8 << 20
-_RANDOM = np.random.default_rng(20)
-_MOVES = _RANDOM.integers(0, 2, (STEPS, SYMBOLS), dtype=np.uint8).astype(np.int64)
 _DIGITS = np.frombuffer(b"0123456789abcdef", np.uint8)
 
 
@@ -79,45 +80,53 @@ def _lows(part: int) -> tuple[np.ndarray, np.ndarray]:
 def fingerprints(texts: list[str]) -> list[str]:
     """The fingerprint of each text, 256 hexadecimal digits."""
     codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
-    symbols = np.append((mix(codes.astype(np.uint64)) >> np.uint64(56)).astype(np.uint8), np.uint8(0))
+    symbols = (mix(codes.astype(np.uint64)) >> np.uint64(56)).astype(np.uint8)
     sizes = np.array([len(t) for t in texts], np.int64)
     starts = np.cumsum(sizes) - sizes
-    parts = -(-sizes // PART)
-    first_part = np.cumsum(parts) - parts
-    owner = np.repeat(np.arange(len(texts)), parts)
-    begin = starts[owner] + (np.arange(len(owner)) - first_part[owner]) * PART
-    end = np.minimum(begin + PART, (starts + sizes)[owner])
-    places = {s: sampled_places(s) for s in set((2 * sizes).tolist())}
-    wanted = np.array([places[s] for s in (2 * sizes).tolist()]).reshape(-1, SAMPLES)
-    column, step = first_part[:, None] + wanted // STEPS, wanted % STEPS
+    places = {s: sampled_places(2 * s) for s in set(sizes.tolist())}
     out = np.full((len(texts), SAMPLES), ord("."), np.uint8)
-    order = np.argsort(begin - end, kind="stable")  # longest first
+    order = np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes)]  # longest first
     for k in range(0, len(order), TOGETHER):
         some = order[k : k + TOGETHER]
-        written = _walk(symbols, begin[some], end[some])
-        position = np.full(len(owner) + 1, -1)
-        position[some] = np.arange(len(some))
-        at = position[np.minimum(column, len(owner))]
-        here = (at >= 0) & (sizes > 0)[:, None]
-        values = written[step[here], at[here]].astype(np.uint64)
-        which = np.nonzero(here)[1].astype(np.uint64)
-        out[here] = _DIGITS[(mix(values * np.uint64(SAMPLES) + which) >> np.uint64(60)).astype(np.int64)]
+        stood = _walk(symbols, starts[some], sizes[some], np.array([places[s] for s in sizes[some].tolist()]))
+        values = symbols[stood].astype(np.uint64) * np.uint64(SAMPLES) + np.arange(SAMPLES, dtype=np.uint64)
+        out[some] = _DIGITS[(mix(values) >> np.uint64(60)).astype(np.int64)]
     return [row.tobytes().decode() for row in out]
 
 
-def _walk(symbols: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """What the walk writes at each step over parts sorted by falling length."""
-    steps = min(STEPS, 2 * int((end - begin).max()))
-    alive = np.searchsorted(-(end - begin), -np.arange(steps) / 2)  # parts of which steps are sampled
-    written = np.zeros((steps, len(begin)), np.uint8)
-    at, last = begin.copy(), end - 1
-    for step, (n, moves) in enumerate(zip(alive, _MOVES, strict=False)):
-        here = at[:n]
-        read = written[step, :n]
-        symbols.take(here, out=read, mode="clip")
-        here += moves.take(read)
-        np.minimum(here, last[:n], out=here)
-    return written
+def _walk(symbols: np.ndarray, begin: np.ndarray, sizes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where the walk over each text stands at its ``wanted`` steps.  The texts
+    are sorted by falling length."""
+    out = np.zeros(wanted.shape, np.int64)
+    at, last = begin.copy(), begin + sizes - 1
+    for first in range(0, 2 * int(sizes[0]), BLOCK):
+        n = int(np.searchsorted(-2 * sizes, -first))  # texts that have steps left
+        moves = np.random.default_rng([20, first]).integers(0, 2, (BLOCK, SYMBOLS), dtype=np.uint8)
+        stood = np.empty((BLOCK, n), np.int64)
+        if n <= FEW:
+            bits = moves.tobytes()
+            for k in range(n):
+                stood[:, k], at[k] = _walk_alone(symbols, int(at[k]), int(last[k]), bits)
+        else:
+            here, ends = at[:n], last[:n]
+            for row, move in zip(stood, moves.astype(np.int64), strict=True):
+                row[:] = here
+                here += move.take(symbols.take(here))
+                np.minimum(here, ends, out=here)
+        text, sample = np.nonzero(wanted[:n] // BLOCK == first // BLOCK)
+        out[text, sample] = stood[wanted[text, sample] - first, text]
+    return out
+
+
+def _walk_alone(symbols: np.ndarray, begin: int, last: int, bits: bytes) -> tuple[np.ndarray, int]:
+    """One block of a single text's walk, and where the next block starts."""
+    read, at, stood = symbols[begin : begin + BLOCK + 1].tobytes(), 0, []
+    last -= begin
+    for row in range(0, BLOCK * SYMBOLS, SYMBOLS):
+        stood.append(at)
+        if at < last:
+            at += bits[row + read[at]]
+    return np.array(stood) + begin, begin + at
 
 
 def likeness(a: str, b: str) -> float:
