@@ -57,3 +57,27 @@ def test_close_texts_and_empty_table(spark):
     docs = spark.createDataFrame([(i, t, None) for i, t in rows], SCHEMA)
     assert {(r.a, r.b) for r in close_texts(edited_fingerprints(docs)).collect()} == {(0, 8), (3, 9)}
     assert edited_fingerprints(docs.limit(0)).count() == 0
+
+
+def test_every_pair_of_close_texts_among_many(spark):
+    """Texts that start alike fill the same bands without being close; each has a
+    copy with some letters changed, and a few have many copies."""
+    rng = random.Random(6)
+    say = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    start = say(150)
+    texts = [start + say(450) for _ in range(150)]
+
+    def edited(text):
+        at = rng.randrange(200, 580)
+        return text[:at] + say(rng.randint(1, 6)) + text[at + 3 :]
+
+    texts += [edited(t) for t in texts] + [edited(t) for t in texts[:3] for _ in range(20)]
+    got = edited_fingerprints(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).cache()
+    prints = fingerprints(texts)
+    pairs = {(a, b) for b in range(len(texts)) for a in range(b) if likeness(prints[a], prints[b]) >= 0.6}
+    assert len(pairs) > 300 and {(r.a, r.b) for r in close_texts(got).collect()} == pairs
+    group = list(range(len(texts)))
+    for _ in texts:
+        for a, b in pairs:
+            group[a] = group[b] = min(group[a], group[b])
+    assert {r.doc_id: r.close_id for r in got.collect()} == dict(enumerate(group))

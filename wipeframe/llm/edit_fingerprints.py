@@ -12,6 +12,15 @@ one with the smallest random rank among those that the text reaches, so texts
 of similar length are sampled at the same places.  Two fingerprints are
 compared by the share of equal samples.
 
+Texts whose fingerprints are 0.6 alike, directly or through others, form a group:
+
+1. Two sampled places make a band key of the eight characters that follow at
+   each.  Where two walks are in step these agree.  Fingerprints that are 0.6
+   alike are in step at 57 % of the places, so that all 32 keys differ for about
+   four pairs in a million.
+2. In each band every text is compared with one that the band picks at random.
+3. Bands that still hold several groups are searched for links between these.
+
 Null texts count as empty and have a fingerprint of dots.  Equal texts always
 have equal fingerprints.
 """
@@ -19,16 +28,19 @@ have equal fingerprints.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wipeframe.llm import corpus
-from wipeframe.llm.text import mix, packed
+from wipeframe.llm.text import column, mix, packed, slices
+from wipeframe.operators.components import connected_components
+from wipeframe.session import staged
 
 SAMPLES = 256
 STEPS = 8192
@@ -39,6 +51,10 @@ BLOCK = 512
 #: So few texts advance faster one by one than together.
 FEW = 24
 RUN_BYTES = 8 << 20
+#: Likeness from which texts belong together.
+ALIKE = 0.6
+BANDS = 32
+BAND_CHARS = 8
 _DIGITS = np.frombuffer(b"0123456789abcdef", np.uint8)
 
 
@@ -79,19 +95,32 @@ def _lows(part: int) -> tuple[np.ndarray, np.ndarray]:
 
 def fingerprints(texts: list[str]) -> list[str]:
     """The fingerprint of each text, 256 hexadecimal digits."""
+    samples, _ = _sampled(texts)
+    digits = np.where([[t != ""] for t in texts], _DIGITS[samples], np.uint8(ord("."))) if texts else samples
+    return [row.tobytes().decode() for row in digits]
+
+
+def _sampled(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The samples (0 to 15) and the band keys of each text, zeros for empty ones."""
     codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
     symbols = (mix(codes.astype(np.uint64)) >> np.uint64(56)).astype(np.uint8)
     sizes = np.array([len(t) for t in texts], np.int64)
     starts = np.cumsum(sizes) - sizes
     places = {s: sampled_places(2 * s) for s in set(sizes.tolist())}
-    out = np.full((len(texts), SAMPLES), ord("."), np.uint8)
+    samples, bands = np.zeros((len(texts), SAMPLES), np.uint8), np.zeros((len(texts), BANDS), np.int32)
     order = np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes)]  # longest first
     for k in range(0, len(order), TOGETHER):
         some = order[k : k + TOGETHER]
         stood = _walk(symbols, starts[some], sizes[some], np.array([places[s] for s in sizes[some].tolist()]))
         values = symbols[stood].astype(np.uint64) * np.uint64(SAMPLES) + np.arange(SAMPLES, dtype=np.uint64)
-        out[some] = _DIGITS[(mix(values) >> np.uint64(60)).astype(np.int64)]
-    return [row.tobytes().decode() for row in out]
+        samples[some] = mix(values) >> np.uint64(60)
+        begin, end = starts[some, None], (starts + sizes)[some, None]
+        first = np.maximum(np.minimum(stood[:, : 2 * BANDS], end - BAND_CHARS), begin)
+        ahead = np.minimum(first[:, :, None] + np.arange(BAND_CHARS), end[:, :, None] - 1)
+        read = mix(symbols[ahead].view(np.uint64)[:, :, 0])
+        keys = mix(read[:, ::2] + np.arange(BANDS, dtype=np.uint64)) + read[:, 1::2]
+        bands[some] = (mix(keys) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    return samples, bands
 
 
 def _walk(symbols: np.ndarray, begin: np.ndarray, sizes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -135,10 +164,52 @@ def likeness(a: str, b: str) -> float:
     return max(0.0, (16 * equal - 1) / 15)
 
 
-def in_id_runs(docs: DataFrame, runs: int) -> DataFrame:
+def _text_samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        data, offsets = column(batch["text"])
+        for row, _, at in slices(data, offsets, RUN_BYTES):
+            some = batch.slice(row, len(at) - 1).filter(pa.array(np.diff(at) > 0))
+            samples, bands = _sampled(some["text"].to_pylist())
+            samples = np.hstack([np.packbits(samples >> k & 1, axis=1) for k in range(4)]).view(np.int64)
+            lists = [pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1]), pa.array(x.ravel())) for x in (samples, bands)]
+            yield pa.RecordBatch.from_arrays([some["doc_id"], *lists], names=["doc_id", "samples", "bands"])
+
+
+def _alike(a: Column, b: Column) -> Column:
+    """Whether two texts are ``ALIKE`` by their samples, whose first bits come
+    first, then the second ones, and so on."""
+    size, differ = SAMPLES // 64, F.lit(0)
+    for k in range(size):
+        first, second, third, fourth = (a[n].bitwiseXOR(b[n]) for n in range(k, 4 * size, size))
+        differ += F.bit_count(first.bitwiseOR(second).bitwiseOR(third).bitwiseOR(fourth))
+    return differ <= round(SAMPLES * 15 / 16 * (1 - ALIKE))
+
+
+def close_groups(docs: DataFrame) -> DataFrame:
+    """``id`` and ``component`` (the smallest id of its group) of each document
+    that is like another one.  Rows that repeat a ``doc_id`` share its group."""
+    known = staged(docs.select("doc_id", "text").mapInArrow(_text_samples, "doc_id long, samples array<long>, bands array<int>"))
+    bands = known.select("doc_id", F.explode("bands").alias("band"))
+    picked = bands.groupBy("band").agg(F.min_by("doc_id", F.xxhash64("band", "doc_id")).alias("picked"), F.count("*").alias("n")).where("n > 1")
+    pairs = picked.join(bands, "band").where("picked != doc_id").select(F.least("picked", "doc_id").alias("a"), F.greatest("picked", "doc_id").alias("b"))
+    a, b = (known.select(F.col("doc_id").alias(n), F.col("samples").alias(f"samples_{n}")) for n in "ab")
+    links = staged(pairs.distinct().join(a, "a").join(b, "b").where(_alike(F.col("samples_a"), F.col("samples_b"))).select("a", "b"))
+    groups = connected_components(links, "a", "b")
+
+    placed = bands.join(groups, bands.doc_id == groups.id, "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    mixed = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("band")
+    members = staged(placed.join(mixed, "band").join(known.select("doc_id", "samples"), "doc_id"))
+    a, b = (members.select("band", *(F.col(c).alias(f"{c}_{n}") for c in ("doc_id", "component", "samples"))) for n in "ab")
+    between = a.join(b, "band").where((F.col("component_a") < F.col("component_b")) & _alike(F.col("samples_a"), F.col("samples_b")))
+    more = between.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
+    return connected_components(links.unionByName(more), "a", "b")
+
+
+def in_id_runs(docs: DataFrame, groups: DataFrame, runs: int) -> DataFrame:
     """Texts dealt into runs of neighbouring ids.  The first text of each run is
     also given, as ``next``, to the run before it, and that of the first run to
-    the last one."""
+    the last one.  Rows with a ``close_id`` have no text; they tell the group of
+    a document of the run."""
     steps = [k / runs for k in range(1, runs)] or [0.5]
     found = docs.agg(F.min("doc_id"), F.percentile_approx("doc_id", steps, 100 * runs)).first()
     firsts = np.array(sorted({found[0], *(found[1] or [])} - {None}) or [0], np.int64)
@@ -152,15 +223,18 @@ def in_id_runs(docs: DataFrame, runs: int) -> DataFrame:
         return ids.isin(firsts)
 
     own = docs.select("doc_id", "text", run("doc_id").alias("run"), F.lit(False).alias("next"))
+    grouped = groups.select(F.col("id").alias("doc_id"), run("id").alias("run"), F.col("component").alias("close_id"))
     edge = docs.where(is_first("doc_id")).select("doc_id", "text", F.pmod(run("doc_id") - 1, F.lit(len(firsts))).cast("int").alias("run"), F.lit(True).alias("next"))
-    return own.unionByName(edge).repartition(len(firsts), "run")
+    return own.unionByName(edge).unionByName(grouped, allowMissingColumns=True).repartition(len(firsts), "run")
 
 
-RESULT = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+RESULT = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double, close_id long"
 
 
-def _compare(texts: pa.Table) -> pa.Table:
-    texts = texts.sort_by([("next", "ascending"), ("doc_id", "ascending"), ("text", "ascending")])
+def _compare(rows: pa.Table) -> pa.Table:
+    grouped = rows.filter(pc.is_valid(rows["close_id"]))
+    group = dict(zip(grouped["doc_id"].to_pylist(), grouped["close_id"].to_pylist(), strict=True))
+    texts = rows.filter(pc.is_null(rows["close_id"])).sort_by([("next", "ascending"), ("doc_id", "ascending"), ("text", "ascending")])
     size = pc.sum(pc.invert(texts["next"])).as_py() or 0
     docs, whole = texts["doc_id"].to_pylist(), [t or "" for t in texts["text"].to_pylist()][: size + 1]
     edited = []
@@ -170,7 +244,7 @@ def _compare(texts: pa.Table) -> pa.Table:
     prints = fingerprints(whole + edited)
     own, changed = prints[: len(whole)], prints[len(whole) :]
     rows = [
-        (doc, len(text), hashlib.sha256(new.encode()).hexdigest(), a, b, likeness(a, b), likeness(a, after))
+        (doc, len(text), hashlib.sha256(new.encode()).hexdigest(), a, b, likeness(a, b), likeness(a, after), group.get(doc, doc))
         for doc, text, new, a, b, after in zip(docs, whole, edited, own, changed, own[1:], strict=False)
     ]
     return packed(RESULT, rows)
@@ -182,28 +256,25 @@ def edited_fingerprints(docs: DataFrame, run_bytes: int = RUN_BYTES) -> DataFram
 
     ``near_edited`` is the likeness to the edited text, ``near_next`` that to the
     next document.  Documents follow each other by ``doc_id`` (then by text), the
-    first after the last."""
+    first after the last.  ``close_id`` is the smallest ``doc_id`` of the group of
+    documents that are alike, directly or through others."""
     runs = corpus.block_count(docs, run_bytes)
-    return in_id_runs(docs, runs).groupBy("run").applyInArrow(_compare, RESULT)
-
+    return in_id_runs(docs, close_groups(docs), runs).groupBy("run").applyInArrow(_compare, RESULT)
 
-def close_texts(prints: DataFrame, least: float = 0.6, digits: int = 6) -> DataFrame:
-    """Pairs ``a < b`` of texts whose fingerprints are at least ``least`` alike.
 
-    Bands of ``digits`` samples name candidates: each text is paired with the
-    smallest id of every band it is in, and the whole fingerprints decide."""
-    known = prints.select("doc_id", "fingerprint").where(~F.col("fingerprint").startswith("."))
-    bands = F.transform(F.sequence(F.lit(0), F.lit(SAMPLES // digits - 1)), lambda k: F.xxhash64(k, F.substr("fingerprint", k * digits + 1, F.lit(digits))))
-    banded = known.select("doc_id", F.explode(bands).alias("band"))
-    lowest = banded.groupBy("band").agg(F.min("doc_id").alias("a"))
-    pairs = banded.join(lowest, "band").where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
+def close_texts(prints: DataFrame, least: float = ALIKE) -> DataFrame:
+    """All pairs ``a < b`` of texts whose fingerprints are at least ``least``
+    alike.  Such texts are in one group, within which all are compared."""
+    if least < ALIKE:
+        raise ValueError(f"groups hold texts that are at least {ALIKE} alike")
 
     @F.pandas_udf("double")
     def alike(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([likeness(x, y) for x, y in zip(a, b, strict=True)], dtype=float)
 
-    a, b = (known.select(F.col("doc_id").alias(n), F.col("fingerprint").alias(f"print_{n}")) for n in "ab")
-    return pairs.join(a, "a").join(b, "b").select("a", "b", alike("print_a", "print_b").alias("likeness")).where(F.col("likeness") >= least)
+    known = prints.where(~F.col("fingerprint").startswith("."))
+    a, b = (known.select("close_id", F.col("doc_id").alias(n), F.col("fingerprint").alias(f"print_{n}")) for n in "ab")
+    return a.join(b, "close_id").where("a < b").select("a", "b", alike("print_a", "print_b").alias("likeness")).where(F.col("likeness") >= least)
 
 
 def corpus_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
