@@ -39,7 +39,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that hold passages of the benchmark."""
-    found = benchmark_matches.contamination(docs, corpus.benchmark(spark, tables_dir)).where("contaminated").select("doc_id")
+    found = benchmark_matches.contamination(docs, corpus.benchmark(spark, tables_dir), slack=0).where("contaminated").select("doc_id")
     return docs.join(found, "doc_id", "left_anti").select(docs.columns)
 
 

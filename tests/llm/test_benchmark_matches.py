@@ -17,7 +17,7 @@ def split(text):
 def direct(docs, items):
     out = {}
     for i, t in docs:
-        ws, hit, names = split(t), set(), set()
+        ws, hit, names, near = split(t), set(), set(), set()
         for name, text in items:
             item = split(text)
             n = min(10, len(item))
@@ -26,7 +26,10 @@ def direct(docs, items):
                 if tuple(ws[p : p + n]) in windows:
                     hit |= set(range(p, p + n))
                     names.add(str(name))
-        out[i] = (len(ws), len(hit), len(names), hashlib.sha256(",".join(sorted(names)).encode()).hexdigest(), bool(hit))
+            around = [set(ws[max(0, p - 1) : p + 2]) for p in range(len(ws) + 1)]
+            if any(all(w in around[p + k] for k, w in enumerate(window)) for window in windows for p in range(len(ws) - n + 2)):
+                near.add(str(name))
+        out[i] = (len(ws), len(hit), len(names), hashlib.sha256(",".join(sorted(names)).encode()).hexdigest(), bool(hit), len(near))
     return out
 
 
@@ -50,6 +53,14 @@ def test_proximity(spark):
     assert {r.doc_id for r in phrase_matches(postings, terms, slack=1).collect()} == {1}
 
 
+def test_proximity_bridges_an_inserted_word(spark):
+    """The made-up passage has a word in it that no benchmark item holds."""
+    item = spark.createDataFrame([(1, "one two three four five six seven eight nine ten")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "one two three four five NEW six seven eight nine ten"), (2, "one two three four five A B C six seven eight nine ten")], "doc_id long, text string")
+    got = {r.doc_id: (r.contaminated, r.n_near_items) for r in contamination(docs, item).collect()}
+    assert got == {1: (False, 1), 2: (False, 0)}
+
+
 def test_empty_tables(spark):
     docs, items = "doc_id long, text string", "item_id long, text string"
     assert contamination(spark.createDataFrame([], docs), spark.createDataFrame([(1, "a b")], items)).count() == 0

@@ -2,7 +2,8 @@
 
 The index holds a posting (term, document, position) for every stretch of
 document words that could belong to a benchmark passage: as many words in a row
-as the shortest window, each of them a benchmark word.  A window is ten
+as the shortest window, each of them a benchmark word.  For proximity, stretches
+bridge as many other words as can stand between the words of a match.  A window is ten
 consecutive words of a benchmark item; an item with fewer words is one window.
 
 Windows are looked up from their rarest term.  Its postings, moved back by the
@@ -20,15 +21,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from wipeframe.llm import corpus
 from wipeframe.llm.text import ALPHANUMERIC, column, slices, words
-from wipeframe.session import staged
+from wipeframe.session import run_dir, staged
 
 WINDOW_WORDS = 10
+#: Places that a word of a near match may be off.
+SLACK = 1
 #: Size of the set of benchmark words that tasks filter by, however many there are.
 FILTER_BITS = 1 << 22
 
@@ -53,9 +56,9 @@ def item_terms(items: DataFrame) -> DataFrame:
     return rows.mapInArrow(_item_words, "item long, item_id string, pos long, term long, n_words long")
 
 
-def positional_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
+def positional_index(docs: DataFrame, terms: DataFrame, slack: int = 0) -> DataFrame:
     """Postings ``doc_id, copy, pos, term`` of stretches that benchmark windows
-    could match, and one row with ``n_words`` and no term for each document.
+    could match with that ``slack``, and one row with ``n_words`` and no term for each document.
     ``copy`` tells rows with one ``doc_id`` apart."""
     slots = terms.select(F.pmod("term", F.lit(FILTER_BITS)).alias("slot")).distinct().toPandas()["slot"]  # at most FILTER_BITS
     shortest = min(WINDOW_WORDS, terms.agg(F.min("n_words")).first()[0] or WINDOW_WORDS)
@@ -72,11 +75,12 @@ def positional_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
                 counts = np.bincount(found.row, minlength=len(at) - 1)
                 first = np.cumsum(counts) - counts
                 known = member[(found.hash & np.uint64(FILTER_BITS - 1)).astype(np.int64)]
-                edge = np.ones(len(known) + 1, bool)
-                edge[1:-1] = (known[1:] != known[:-1]) | (found.row[1:] != found.row[:-1])
+                at_known = np.flatnonzero(known)
+                edge = np.ones(len(at_known) + 1, bool)
+                edge[1:-1] = (np.diff(at_known) > 1 + 2 * slack) | (np.diff(found.row[at_known]) != 0)
                 starts = np.flatnonzero(edge)
-                sizes = np.diff(starts)
-                kept = np.flatnonzero(np.repeat((sizes >= shortest) & known[starts[:-1]], sizes))
+                spans = at_known[starts[1:] - 1] - at_known[starts[:-1]] + 1
+                kept = at_known[np.repeat(spans >= shortest - 2 * slack, np.diff(starts))]
                 where = np.append(found.row[kept], np.arange(len(counts))) + row
                 none = np.arange(len(where)) >= len(kept)
                 yield pa.RecordBatch.from_arrays(
@@ -95,7 +99,12 @@ def positional_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def phrase_matches(postings: DataFrame, terms: DataFrame, slack: int = 0) -> DataFrame:
-    """``doc_id, copy, start, item_id, size`` of each window found in a document."""
+    """``doc_id, copy, start, item_id, size`` of each window found in a document,
+    each word at most ``slack`` places off.  The index needs the same slack."""
+
+    def around(place: Column) -> Column:
+        return F.explode(F.sequence(place - slack, place + slack)) if slack else place
+
     lengths = postings.groupBy("term").agg(F.count("*").alias("length"))
     listed = terms.join(lengths, "term")
     size = F.least("n_words", F.lit(WINDOW_WORDS))
@@ -106,14 +115,12 @@ def phrase_matches(postings: DataFrame, terms: DataFrame, slack: int = 0) -> Dat
     in_window = in_window.where("found = size")  # else a term is in no document
     place = ["doc_id", "copy"]
     at = postings.select(*place, "term", F.col("pos").alias("at"))
-    start = (F.col("at") - F.col("offset")).alias("start")
+    start = around(F.col("at") - F.col("offset")).alias("start")
     rarest = in_window.where("nth = 1").join(at, "term").select("item", "item_id", "first", "size", *place, start)
 
     def intersect(starts: DataFrame, of_window: DataFrame) -> DataFrame:
         wanted = starts.join(of_window.select("item", "first", "term", "offset"), ["item", "first"])
-        if not slack:
-            return wanted.withColumn("at", F.col("start") + F.col("offset")).join(at, [*place, "term", "at"])
-        return wanted.join(at, [*place, "term"]).where(F.abs(F.col("at") - F.col("start") - F.col("offset")) <= slack)
+        return wanted.withColumn("at", around(F.col("start") + F.col("offset"))).join(at, [*place, "term", "at"])
 
     keys = ["item", "item_id", "first", "size", *place, "start"]
     second = intersect(rarest, in_window.where("nth = 2")).select(*keys).distinct()
@@ -122,21 +129,28 @@ def phrase_matches(postings: DataFrame, terms: DataFrame, slack: int = 0) -> Dat
     return whole.unionByName(second.where("size = 2")).unionByName(rarest.where("size = 1")).select(*place, "start", "item_id", "size")
 
 
-def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``doc_id, n_words, n_hit, n_items, items_sha256, contaminated`` of each document."""
+def contamination(docs: DataFrame, items: DataFrame, slack: int = SLACK) -> DataFrame:
+    """``doc_id, n_words, n_hit, n_items, items_sha256, contaminated, n_near_items``
+    of each document.  The last counts the items of which it holds a passage whose
+    words are at most ``slack`` places off; the others are about exact passages."""
     terms = staged(item_terms(items))
-    index = staged(positional_index(docs, terms))
-    found = staged(phrase_matches(index.where("term is not null").drop("n_words"), terms))
+    folder = f"{run_dir(docs.sparkSession, 'postings')}/index"  # Parquet takes a fraction of a checkpoint's space
+    positional_index(docs, terms, slack).write.parquet(folder)
+    index = docs.sparkSession.read.parquet(folder)
+    postings = index.where("term is not null").drop("n_words")
+    found = staged(phrase_matches(postings, terms))
+    near = (phrase_matches(postings, terms, slack) if slack else found).groupBy("doc_id", "copy").agg(F.count_distinct("item_id").alias("n_near_items"))
     hit = found.select("doc_id", "copy", F.explode(F.expr("sequence(start, start + size - 1)")).alias("pos")).distinct()
     hit = hit.groupBy("doc_id", "copy").agg(F.count("*").alias("n_hit"))
     names = found.select("doc_id", "copy", "item_id").distinct().groupBy("doc_id", "copy").agg(F.array_sort(F.collect_list("item_id")).alias("items"))
     sized = index.where("term is null").select("doc_id", "copy", "n_words")
     items_found = F.coalesce("items", F.array().cast("array<string>"))
     return (
-        sized.join(hit.join(names, ["doc_id", "copy"]), ["doc_id", "copy"], "left")
+        sized.join(hit.join(names, ["doc_id", "copy"]), ["doc_id", "copy"], "left").join(near, ["doc_id", "copy"], "left")
         .select(
             "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.size(items_found).cast("long").alias("n_items"),
             F.sha2(F.concat_ws(",", items_found), 256).alias("items_sha256"), F.col("n_hit").isNotNull().alias("contaminated"),
+            F.coalesce("n_near_items", F.lit(0)).cast("long").alias("n_near_items"),
         )
     )
 
