@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 SERIAL_PREFIX = "IMEI:"
 PASS_STATE = "Successful"
 
-_OFFSET_TS = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}[+-]\d{4}$"
-_LOCAL_TS = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+_OFFSET_TS = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}[+-]\d{4}\z"
+_LOCAL_TS = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 _ISO_PREFIX = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}"
 _DURATION = r"\A(\d+):(\d{2}):(\d{2})\z"
 
@@ -29,9 +29,14 @@ def result_flag(state: Column) -> Column:
     return F.when(state.eqNullSafe(F.lit(PASS_STATE)), F.lit("Pass")).otherwise(F.lit("Fail"))
 
 
+def is_placeholder(serial: Column) -> Column:
+    """A serial or other identifier made of zeros only."""
+    return serial.rlike(r"\A0+\z")
+
+
 def is_device_serial(serial: Column) -> Column:
     """A usable device key: present and not a placeholder of zeros only."""
-    return serial.isNotNull() & ~serial.rlike("^0+$")
+    return serial.isNotNull() & ~is_placeholder(serial)
 
 
 def offset_timestamp(raw: Column) -> Column:
@@ -106,8 +111,11 @@ def hours_between(later: Column, earlier: Column) -> Column:
 
 
 def xml_escape(text: Column) -> Column:
-    """Escape ``&``, ``<`` and ``>`` for element text."""
-    return F.replace(F.replace(F.replace(text, F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;")), F.lit(">"), F.lit("&gt;"))
+    """Escape ``&``, ``<``, ``>`` and carriage returns for element text (a parser
+    would read a plain carriage return as a newline)."""
+    for plain, escaped in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ("\r", "&#13;")):
+        text = F.replace(text, F.lit(plain), F.lit(escaped))
+    return text
 
 
 def percent_encode(text: Column) -> Column:
@@ -115,7 +123,7 @@ def percent_encode(text: Column) -> Column:
     ``_`` and ``.`` stay literal (upper-case hex); a text of dots only is
     encoded fully, so a name never resolves to ``.`` or ``..``."""
     encoded = F.replace(F.replace(F.url_encode(text), F.lit("+"), F.lit("%20")), F.lit("*"), F.lit("%2A"))
-    return F.when(text.rlike(r"^\.+$"), F.replace(text, F.lit("."), F.lit("%2E"))).otherwise(encoded)
+    return F.when(text.rlike(r"\A\.+\z"), F.replace(text, F.lit("."), F.lit("%2E"))).otherwise(encoded)
 
 
 def csv_field(value: Column, delimiter: Column | str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wipeframe.functions import values as V
-from wipeframe.operators.records import ORDER, field
+from wipeframe.operators.records import ORDER, clean_field, clean_values
 
 # The 27 legacy elements in layout order.
 LEGACY_COLUMNS = (
@@ -43,17 +43,18 @@ UNIT_PREFIX = "DATAWIPE_"
 
 def legacy_value(name: str) -> Column:
     if name == "serial_number":
-        return V.strip_serial_prefix(field("erasure.target.serial"))
+        return V.strip_serial_prefix(clean_field("erasure.target.serial"))
     if name == "result":
-        return V.result_flag(field("erasure.state"))
+        return V.result_flag(clean_field("erasure.state"))
     if name in LEGACY_SOURCES:
-        return field(LEGACY_SOURCES[name])
+        return clean_field(LEGACY_SOURCES[name])
     return F.lit("")
 
 
-def legacy_units(clean: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One legacy unit per clean record, columns in layout order."""
-    return clean.select(*ORDER, *keep, *[legacy_value(c).alias(c) for c in LEGACY_COLUMNS])
+def legacy_units(records: DataFrame, within: tuple[str, ...] = (), keep: tuple[str, ...] = ()) -> DataFrame:
+    """One legacy unit per clean record (cleaned over all ``records`` or
+    ``within`` runs), columns in layout order."""
+    return clean_values(records, within, keep, **{c: legacy_value(c) for c in LEGACY_COLUMNS})
 
 
 def last_units(units: DataFrame, order: list[str] | None = None) -> DataFrame:

@@ -44,6 +44,12 @@ def field(key: str, fields: str | Column = "fields") -> Column:
     return F.element_at(F.col(fields) if isinstance(fields, str) else fields, F.lit(key))
 
 
+def clean_field(key: str) -> Column:
+    """Value of ``key`` as cleaning leaves it (cut when it is one of the
+    truncated keys)."""
+    return F.substring(field(key), 1, TRUNCATE_LIMIT) if key in TRUNCATED_KEYS else field(key)
+
+
 def nested_reports(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Readable reports with section maps and ordered item lists."""
     return materialize(fl.nest_resolved(fl.resolve_reports(parsed), list(keep)))
@@ -103,6 +109,21 @@ def clean_records(records: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return truncate_fields(require_document_id(distinct_records(records, within)))
 
 
+def clean_values(records: DataFrame, within: Sequence[str] = (), keep: Sequence[str] = (), **values: Column) -> DataFrame:
+    """Clean records with their order, the columns ``keep`` and some ``values``
+    of their fields (see ``clean_field``).
+
+    Values are taken before records are compared, so a report on a few fields
+    shuffles a digest and these, not whole records.  Equal records agree in
+    their values and the first in record order gives the rest.
+    """
+    order = [c for c in ORDER if c not in within]
+    known = field(DOCUMENT_ID).isNotNull().alias("_known")
+    narrow = records.select(*within, content_digest(F.col("fields")).alias("_digest"), *order, *keep, known, *(c.alias(n) for n, c in values.items()))
+    first = narrow.groupBy(*within, "_digest").agg(F.min(F.struct(*order, *keep, "_known", *values)).alias("_first"))
+    return first.select(*within, "_first.*").where("_known").select(*ORDER, *keep, *values)
+
+
 def key_positions(records: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Column position of every field key, per run (``within``) or overall.
 
@@ -118,21 +139,12 @@ def key_positions(records: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return first.select(*within, "key", F.row_number().over(w).cast("int").alias("col_pos"))
 
 
-def collect_columns(positions: DataFrame) -> list[str]:
-    """Ordered key list of a whole input (its wide schema), brought to the
-    driver like a pivot's value list: one entry per distinct field name."""
-    return [r["key"] for r in positions.orderBy("col_pos").select("key").collect()]
-
-
-def clean_value(key: Column, value: Column) -> Column:
-    """``value`` of ``key`` as cleaning leaves it (cut when it is one of the
-    truncated keys)."""
-    return F.when(key.isin(*TRUNCATED_KEYS), F.substring(value, 1, TRUNCATE_LIMIT)).otherwise(value)
-
-
-def ordered_keys(positions: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Per run, its column keys as one ordered array (runs are bounded: one
-    export document each)."""
+def with_columns(df: DataFrame, records: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """``df`` with the ordered keys of all ``records`` (or of those of its run) as
+    the array ``columns``: its wide schema, as a table that Spark joins, so that
+    neither the driver nor the plan holds it."""
     within = list(within)
-    grouped = positions.groupBy(*within).agg(F.array_sort(F.collect_list(F.struct("col_pos", "key"))).alias("_c"))
-    return grouped.select(*within, F.transform("_c", lambda x: x["key"]).alias("columns"))
+    positions = key_positions(records, within)
+    listed = positions.groupBy(*within).agg(F.array_sort(F.collect_list(F.struct("col_pos", "key"))).alias("_c"))
+    columns = listed.select(*within, F.transform("_c", lambda x: x["key"]).alias("columns"))
+    return df.join(columns, within) if within else df.crossJoin(columns)  # one row

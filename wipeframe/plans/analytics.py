@@ -18,7 +18,7 @@ from wipeframe.operators import flatten as fl
 from wipeframe.operators import records as rec
 from wipeframe.operators import render
 from wipeframe.operators.ordered import running_by_key
-from wipeframe.operators.records import ORDER, field
+from wipeframe.operators.records import ORDER, clean_field
 from wipeframe.plans import common
 from wipeframe.session import staged
 
@@ -33,20 +33,17 @@ FAILURE_MESSAGE = "erasure.erasure_details.failure.message"
 REPORT_DATE = "description.document_log.log_entry.date"
 
 
-def _enriched(clean: DataFrame) -> DataFrame:
-    """Clean records with serial, result and erasure instant columns."""
-    return clean.select(
-        "*",
-        V.strip_serial_prefix(field("erasure.target.serial")).alias("serial"),
-        V.result_flag(field("erasure.state")).alias("result"),
-        V.offset_timestamp(field("erasure.timestamp")).alias("utc"),
+def clean_enriched(spark: SparkSession, tables_dir: str, **values: Column) -> DataFrame:
+    """Clean records with serial, result, erasure instant and some ``values``."""
+    return common.landed_values(
+        spark, tables_dir,
+        serial=V.strip_serial_prefix(clean_field("erasure.target.serial")),
+        result=V.result_flag(clean_field("erasure.state")),
+        utc=V.offset_timestamp(clean_field("erasure.timestamp")),
+        **values,
     )
 
 
-def clean_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _enriched(common.landed_clean(spark, tables_dir))
-
-
 def _pass() -> Column:
     return F.col("result") == "Pass"
 
@@ -60,29 +57,29 @@ def site_erasures_since(
 ) -> DataFrame:
     """Each clean erasure of one location and place since a date, with its
     device, its disk and pass or fail.  ``None`` lifts that restriction."""
-    df = clean_enriched(spark, tables_dir)
-    cond = F.lit(True)
+    df = clean_enriched(
+        spark, tables_dir,
+        location=clean_field(LOCATION),
+        place=clean_field(PLACE),
+        reported=V.iso_prefix_utc(clean_field(REPORT_DATE)),
+        manufacturer=clean_field("hardware.system.manufacturer"),
+        model=clean_field(MODEL),
+        disk_type=clean_field("disk.type"),
+        disk_capacity=clean_field("disk.capacity"),
+    )
     if location is not None:
-        cond = cond & (field(LOCATION) == location)
+        df = df.where(F.col("location") == location)
     if place is not None:
-        cond = cond & (field(PLACE) == place)
+        df = df.where(F.col("place") == place)
     if since is not None:
-        cond = cond & (V.iso_prefix_utc(field(REPORT_DATE)) >= V.iso_prefix_utc(F.lit(since)))
-    return df.where(cond).select(
-        *ORDER,
-        "serial",
-        field("hardware.system.manufacturer").alias("manufacturer"),
-        field(MODEL).alias("model"),
-        field("disk.type").alias("disk_type"),
-        field("disk.capacity").alias("disk_capacity"),
-        "result",
-    )
+        df = df.where(F.col("reported") >= V.iso_prefix_utc(F.lit(since)))
+    return df.select(*ORDER, "serial", "manufacturer", "model", "disk_type", "disk_capacity", "result")
 
 
 def pass_rate_by_site_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily erasures and pass rate per location and place (UTC days)."""
-    df = clean_enriched(spark, tables_dir)
-    grouped = df.groupBy(field(LOCATION).alias("location"), field(PLACE).alias("place"), V.utc_date(F.col("utc")).alias("day"))
+    df = clean_enriched(spark, tables_dir, location=clean_field(LOCATION), place=clean_field(PLACE))
+    grouped = df.groupBy("location", "place", V.utc_date(F.col("utc")).alias("day"))
     out = grouped.agg(F.count("*").alias("n_erasures"), F.count_if(_pass()).alias("n_pass"))
     return out.select(
         "location", "place", "day", "n_erasures", "n_pass",
@@ -94,9 +91,7 @@ def pass_rate_by_site_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def site_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Erasures, passes and devices by region, location and place, with
     subtotals and a grand total (``level`` tells rolled-up from null)."""
-    df = clean_enriched(spark, tables_dir).select(
-        field(REGION).alias("region"), field(LOCATION).alias("location"), field(PLACE).alias("place"), "serial", "result"
-    )
+    df = clean_enriched(spark, tables_dir, region=clean_field(REGION), location=clean_field(LOCATION), place=clean_field(PLACE))
     rolled = df.rollup("region", "location", "place").agg(
         F.grouping_id().alias("gid"),
         F.count("*").alias("n_erasures"),
@@ -109,8 +104,8 @@ def site_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_failure_top(spark: SparkSession, tables_dir: str, top: int = 20, min_records: int = 50) -> DataFrame:
     """The ``top`` models by failure rate among models with enough records."""
-    df = clean_enriched(spark, tables_dir).where(field(MODEL).isNotNull())
-    per = df.groupBy(field(MODEL).alias("model")).agg(F.count("*").alias("n"), F.count_if(F.col("result") == "Fail").alias("n_fail"))
+    df = clean_enriched(spark, tables_dir, model=clean_field(MODEL)).where(F.col("model").isNotNull())
+    per = df.groupBy("model").agg(F.count("*").alias("n"), F.count_if(F.col("result") == "Fail").alias("n_fail"))
     per = per.where(F.col("n") >= min_records).withColumn("fail_rate", F.col("n_fail") / F.col("n"))
     ranked = per.orderBy(F.desc("fail_rate"), F.desc("n"), F.asc("model")).limit(top)
     w = Window.orderBy(F.desc("fail_rate"), F.desc("n"), F.asc("model"))
@@ -120,12 +115,8 @@ def model_failure_top(spark: SparkSession, tables_dir: str, top: int = 20, min_r
 def attempt_history(spark: SparkSession, tables_dir: str, **kept: Column) -> DataFrame:
     """Clean records of real devices numbered per serial in time order
     (nulls last, then record order), with the columns in ``kept``."""
-    df = clean_enriched(spark, tables_dir).where(V.is_device_serial(F.col("serial")))
-    df = df.select(
-        "serial", "utc", *ORDER, "result",
-        F.col("utc").isNull().alias("_no_time"), _pass().cast("int").alias("_pass"),
-        *[c.alias(name) for name, c in kept.items()],
-    )
+    df = clean_enriched(spark, tables_dir, **kept).where(V.is_device_serial(F.col("serial")))
+    df = df.select("*", F.col("utc").isNull().alias("_no_time"), _pass().cast("int").alias("_pass"))
     scanned = running_by_key(df, "serial", ["_no_time", "utc", *ORDER], "utc", ["_pass"])
     return scanned.select(
         "serial",
@@ -164,7 +155,7 @@ def retest_after_fail(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def never_passed_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices whose every attempt failed, with the last failure."""
-    h = attempt_history(spark, tables_dir, state=field("erasure.state"), message=field(FAILURE_MESSAGE))
+    h = attempt_history(spark, tables_dir, state=clean_field("erasure.state"), message=clean_field(FAILURE_MESSAGE))
     per = h.groupBy("serial").agg(
         F.count("*").alias("n_attempts"),
         F.count_if(_pass()).alias("_n_pass"),
@@ -178,7 +169,7 @@ def never_passed_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def multi_site_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices erased at more than one location, locations by first visit."""
-    h = attempt_history(spark, tables_dir, location=field(LOCATION)).where(F.col("location").isNotNull())
+    h = attempt_history(spark, tables_dir, location=clean_field(LOCATION)).where(F.col("location").isNotNull())
     firsts = h.groupBy("serial", "location").agg(F.min("attempt_no").alias("first_no"))
     per = firsts.groupBy("serial").agg(F.array_sort(F.collect_list(F.struct("first_no", "location"))).alias("visits"))
     return per.where(F.size("visits") >= 2).select(
@@ -199,7 +190,7 @@ def latest_result_per_device(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_pass_yield_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per location and UTC month: share of devices whose first attempt passed."""
-    h = attempt_history(spark, tables_dir, location=field(LOCATION)).where((F.col("attempt_no") == 1) & F.col("attempt_time").isNotNull())
+    h = attempt_history(spark, tables_dir, location=clean_field(LOCATION)).where((F.col("attempt_no") == 1) & F.col("attempt_time").isNotNull())
     per = h.groupBy("location", V.utc_month(F.col("attempt_time")).alias("month")).agg(
         F.count("*").alias("n_devices"), F.count_if(_pass()).alias("n_first_pass")
     )
@@ -210,9 +201,9 @@ def battery_health_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Battery wear and cycles per model, each device counted once (its
     latest record)."""
     battery = {
-        "model": field(MODEL),
-        "wear": V.whole_number(field("hardware.mobile_battery.battery_capacity_wear_level")),
-        "cycles": V.whole_number(field("hardware.mobile_battery.battery_cycles")),
+        "model": clean_field(MODEL),
+        "wear": V.whole_number(clean_field("hardware.mobile_battery.battery_capacity_wear_level")),
+        "cycles": V.whole_number(clean_field("hardware.mobile_battery.battery_cycles")),
     }
     h = attempt_history(spark, tables_dir, **battery)
     latest = h.groupBy("serial").agg(F.max_by(F.struct(*battery), F.col("attempt_no")).alias("last"))
@@ -226,8 +217,10 @@ def battery_health_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _seconds(df: DataFrame) -> DataFrame:
-    return df.withColumn("seconds", V.duration_seconds(field("erasure.elapsed_time"))).withColumn("standard", field(STANDARD))
+def _seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean records with a readable duration, and their erasure standard."""
+    values = {"standard": clean_field(STANDARD), "seconds": V.duration_seconds(clean_field("erasure.elapsed_time"))}
+    return common.landed_values(spark, tables_dir, **values).where(F.col("seconds").isNotNull())
 
 
 def erasure_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -235,7 +228,7 @@ def erasure_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The exact median keeps a count per distinct duration, so its memory
     grows with distinct values, not with records."""
-    df = _seconds(clean_enriched(spark, tables_dir)).where(F.col("seconds").isNotNull())
+    df = _seconds(spark, tables_dir)
     return df.groupBy("standard").agg(
         F.count("*").alias("n"),
         F.avg("seconds").alias("mean_s"),
@@ -247,11 +240,11 @@ def erasure_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def elapsed_time_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Erasures whose stated elapsed time disagrees with end minus start."""
-    df = clean_enriched(spark, tables_dir).select(
-        *ORDER,
-        V.local_seconds(field("erasure.start_time")).alias("start"),
-        V.local_seconds(field("erasure.end_time")).alias("end"),
-        V.duration_seconds(field("erasure.elapsed_time")).alias("elapsed_s"),
+    df = common.landed_values(
+        spark, tables_dir,
+        start=V.local_seconds(clean_field("erasure.start_time")),
+        end=V.local_seconds(clean_field("erasure.end_time")),
+        elapsed_s=V.duration_seconds(clean_field("erasure.elapsed_time")),
     )
     df = df.where(F.col("start").isNotNull() & F.col("end").isNotNull() & F.col("elapsed_s").isNotNull())
     df = df.withColumn("span_s", F.col("end") - F.col("start")).withColumn("diff_s", F.col("span_s") - F.col("elapsed_s"))
@@ -260,28 +253,22 @@ def elapsed_time_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def erasure_time_utc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each record's erasure time in UTC, its zone offset and local start."""
-    df = common.landed_clean(spark, tables_dir)
-    raw = field("erasure.timestamp")
-    return df.select(
-        *ORDER,
-        raw.alias("raw"),
-        V.offset_timestamp(raw).alias("utc"),
-        V.offset_minutes(raw).alias("offset_min"),
-        V.local_timestamp(field("erasure.start_time")).alias("local_start"),
-    )
+    raw = F.col("raw")
+    df = common.landed_values(spark, tables_dir, raw=clean_field("erasure.timestamp"), local_start=V.local_timestamp(clean_field("erasure.start_time")))
+    return df.select(*ORDER, "raw", V.offset_timestamp(raw).alias("utc"), V.offset_minutes(raw).alias("offset_min"), "local_start")
 
 
 def workstation_hourly_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Erasures, passes and devices per workstation per UTC hour."""
-    df = clean_enriched(spark, tables_dir).where(F.col("utc").isNotNull())
-    return df.groupBy(field(WORKSTATION).alias("workstation"), V.utc_hour(F.col("utc")).alias("hour")).agg(
+    df = clean_enriched(spark, tables_dir, workstation=clean_field(WORKSTATION)).where(F.col("utc").isNotNull())
+    return df.groupBy("workstation", V.utc_hour(F.col("utc")).alias("hour")).agg(
         F.count("*").alias("n_erasures"), F.count_if(_pass()).alias("n_pass"), F.count_distinct("serial").alias("n_devices")
     )
 
 
 def workstation_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Work sessions per workstation: a gap over ``gap_minutes`` starts one."""
-    df = clean_enriched(spark, tables_dir).where(F.col("utc").isNotNull()).withColumn("workstation", field(WORKSTATION))
+    df = clean_enriched(spark, tables_dir, workstation=clean_field(WORKSTATION)).where(F.col("utc").isNotNull())
     df = df.where(F.col("workstation").isNotNull()).select("workstation", "utc", *ORDER, "result")
     order = ["utc", *ORDER]
     gaps = running_by_key(df, "workstation", order, "utc")
@@ -295,10 +282,10 @@ def workstation_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int
 
 def capacity_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records whose target capacity differs from their joined disk's."""
-    df = common.landed_clean(spark, tables_dir).select(
-        *ORDER,
-        V.whole_number(field("erasure.target.capacity")).alias("target_bytes"),
-        V.whole_number(field("disk.capacity")).alias("disk_bytes"),
+    df = common.landed_values(
+        spark, tables_dir,
+        target_bytes=V.whole_number(clean_field("erasure.target.capacity")),
+        disk_bytes=V.whole_number(clean_field("disk.capacity")),
     )
     df = df.where(F.col("target_bytes").isNotNull() & F.col("disk_bytes").isNotNull() & (F.col("target_bytes") != F.col("disk_bytes")))
     ratio = F.when(F.col("target_bytes") != 0, F.col("disk_bytes") / F.col("target_bytes"))
@@ -313,16 +300,16 @@ def disk_join_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fmip_lock_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per location and find-my-device lock value: erasures, passes, devices."""
-    df = clean_enriched(spark, tables_dir)
-    return df.groupBy(field(LOCATION).alias("location"), field("hardware.system.find_my_iphone").alias("lock")).agg(
+    df = clean_enriched(spark, tables_dir, location=clean_field(LOCATION), lock=clean_field("hardware.system.find_my_iphone"))
+    return df.groupBy("location", "lock").agg(
         F.count("*").alias("n_erasures"), F.count_if(_pass()).alias("n_pass"), F.count_distinct("serial").alias("n_devices")
     )
 
 
 def os_version_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices and erasures per operating system name and version (text)."""
-    df = clean_enriched(spark, tables_dir)
-    per = df.groupBy(field("software.operating_system.name").alias("os"), field("software.operating_system.version").alias("version")).agg(
+    df = clean_enriched(spark, tables_dir, os=clean_field("software.operating_system.name"), version=clean_field("software.operating_system.version"))
+    per = df.groupBy("os", "version").agg(
         F.count("*").alias("n_erasures"), F.count_distinct("serial").alias("n_devices")
     )
     return per.withColumn("share", F.col("n_erasures") / F.sum("n_erasures").over(Window.partitionBy("os")))
@@ -330,9 +317,8 @@ def os_version_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def technician_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Erasures, passes and active UTC days per named technician."""
-    df = clean_enriched(spark, tables_dir)
-    name = F.regexp_replace(field(TECHNICIAN), r"(?U)^\s+|\s+$", "")
-    df = df.withColumn("technician", name).where(F.col("technician").isNotNull() & (F.length("technician") > 0))
+    name = F.regexp_replace(clean_field(TECHNICIAN), r"(?U)^\s+|\s+$", "")
+    df = clean_enriched(spark, tables_dir, technician=name).where(F.col("technician").isNotNull() & (F.length("technician") > 0))
     return df.groupBy("technician").agg(
         F.count("*").alias("n_erasures"),
         F.count_if(_pass()).alias("n_pass"),
@@ -344,10 +330,10 @@ def technician_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def failure_messages(spark: SparkSession, tables_dir: str, top: int = 5) -> DataFrame:
     """The most frequent failure messages per erasure standard."""
-    df = clean_enriched(spark, tables_dir).where(F.col("result") == "Fail")
-    msg = F.regexp_replace(field(FAILURE_MESSAGE), r"(?U)^\s+|\s+$", "")
+    msg = F.regexp_replace(clean_field(FAILURE_MESSAGE), r"(?U)^\s+|\s+$", "")
     msg = F.when(msg.isNull() | (F.length(msg) == 0), F.lit("(none)")).otherwise(msg)
-    per = df.groupBy(field(STANDARD).alias("standard"), msg.alias("message")).agg(F.count("*").alias("n"))
+    df = clean_enriched(spark, tables_dir, standard=clean_field(STANDARD), message=msg).where(F.col("result") == "Fail")
+    per = df.groupBy("standard", "message").agg(F.count("*").alias("n"))
     # Rank within each standard with the range-sorted scan, so a standard
     # with very many distinct messages is still split over many tasks.
     keyed = per.withColumn("_std", F.concat(F.lit("v"), F.coalesce(F.col("standard"), F.lit("")))).withColumn(
@@ -370,8 +356,8 @@ def late_landings(spark: SparkSession, tables_dir: str, lag_days: int = 2) -> Da
 
 def approx_distinct_devices_by_site(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of distinct devices per location and UTC month."""
-    df = clean_enriched(spark, tables_dir).where(F.col("serial").isNotNull())
-    per = df.groupBy(field(LOCATION).alias("location"), V.utc_month(F.col("utc")).alias("month")).agg(
+    df = clean_enriched(spark, tables_dir, location=clean_field(LOCATION)).where(F.col("serial").isNotNull())
+    per = df.groupBy("location", V.utc_month(F.col("utc")).alias("month")).agg(
         F.approx_count_distinct("serial", rsd).cast("double").alias("n_devices_est")
     )
     return per
@@ -379,7 +365,7 @@ def approx_distinct_devices_by_site(spark: SparkSession, tables_dir: str, rsd: f
 
 def approx_duration_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile seconds per standard."""
-    df = _seconds(clean_enriched(spark, tables_dir)).where(F.col("seconds").isNotNull())
+    df = _seconds(spark, tables_dir)
     q = F.percentile_approx("seconds", [0.5, 0.9, 0.99], accuracy)
     per = df.groupBy("standard").agg(F.count("*").alias("n"), q.alias("q"))
     return per.select("standard", "n", *[F.col("q")[i].cast("double").alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
@@ -392,7 +378,7 @@ def approx_frequent_models(spark: SparkSession, tables_dir: str, share: float =
     before the shuffle, so the shuffle carries one row per model and
     partition; the counts it returns are exact, well inside the error bound.
     """
-    df = common.landed_clean(spark, tables_dir).select(field(MODEL).alias("model")).where(F.col("model").isNotNull())
+    df = common.landed_values(spark, tables_dir, model=clean_field(MODEL)).where(F.col("model").isNotNull())
     per = df.groupBy("model").agg(F.count("*").cast("double").alias("n_est"))
     total = F.sum("n_est").over(Window.partitionBy(F.lit(1)))
     out = per.withColumn("share_est", F.col("n_est") / total)
@@ -402,7 +388,7 @@ def approx_frequent_models(spark: SparkSession, tables_dir: str, share: float =
 def duration_outliers(spark: SparkSession, tables_dir: str, z_limit: float = 3.0) -> DataFrame:
     """Erasures more than ``z_limit`` population deviations from their
     standard's mean duration."""
-    df = _seconds(common.landed_clean(spark, tables_dir)).where(F.col("seconds").isNotNull())
+    df = _seconds(spark, tables_dir)
     stats = df.groupBy("standard").agg(F.avg("seconds").alias("mean"), F.stddev_pop("seconds").alias("std"))
     joined = df.join(stats, df["standard"].eqNullSafe(stats["standard"]), "inner").drop(stats["standard"])
     z = (F.col("seconds") - F.col("mean")) / F.col("std")
@@ -414,20 +400,16 @@ def export_raw_xml(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every clean record as a raw DATAWIPE/UNIT document with the columns of
     all records before cleaning."""
     records = staged(common.landed_records(spark, tables_dir))
-    columns = rec.collect_columns(rec.key_positions(records))
-    clean = rec.clean_records(records)
-    cols = F.array(*[F.lit(c) for c in columns]) if columns else F.array().cast("array<string>")
-    return clean.select(*ORDER, render.raw_unit_xml(cols, F.col("fields")).alias("xml"))
+    clean = rec.with_columns(rec.clean_records(records), records)
+    return clean.select(*ORDER, render.raw_unit_xml(F.col("columns"), F.col("fields")).alias("xml"))
 
 
 def raw_fragments_export(spark: SparkSession, tables_dir: str, tokens: bool = False) -> DataFrame:
     """The raw layout as one text stream per landed file: each record's
     document in record order, joined by a newline."""
     records = staged(common.landed_records(spark, tables_dir))
-    columns = rec.collect_columns(rec.key_positions(records))
-    clean = rec.clean_records(records)
-    cols = F.array(*[F.lit(c) for c in columns]) if columns else F.array().cast("array<string>")
-    xml = render.raw_unit_xml(cols, F.col("fields"), "None" if tokens else None, "nan" if tokens else None)
+    clean = rec.with_columns(rec.clean_records(records), records)
+    xml = render.raw_unit_xml(F.col("columns"), F.col("fields"), "None" if tokens else None, "nan" if tokens else None)
     docs = clean.select("source_id", "report_pos", "erasure_pos", xml.alias("xml"))
     per = docs.groupBy("source_id").agg(
         F.count("*").alias("n_records"), F.array_sort(F.collect_list(F.struct("report_pos", "erasure_pos", "xml"))).alias("d")
@@ -441,8 +423,9 @@ IDENTIFIERS = ("hardware.system.imei", "hardware.system.serial", "hardware.mobil
 def device_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Serials grouped into physical devices: connected components of the
     graph linking serials whose records share a hardware identifier."""
-    df = clean_enriched(spark, tables_dir).where(V.is_device_serial(F.col("serial")))
-    return serial_clusters(df.select("serial", *(field(k).alias(k.replace(".", "_")) for k in IDENTIFIERS)))
+    identifiers = {k.replace(".", "_"): clean_field(k) for k in IDENTIFIERS}
+    df = clean_enriched(spark, tables_dir, **identifiers).where(V.is_device_serial(F.col("serial")))
+    return serial_clusters(df.select("serial", *identifiers))
 
 
 def serial_clusters(devices: DataFrame) -> DataFrame:
@@ -452,7 +435,7 @@ def serial_clusters(devices: DataFrame) -> DataFrame:
     names = [c for c in devices.columns if c != "serial"]
     seen = staged(devices.distinct())
     known = F.array(*[F.struct(F.lit(k).alias("k"), F.col(k).alias("v")) for k in names])
-    links = seen.select(F.concat(F.lit("0"), "serial").alias("serial"), F.explode(known).alias("i")).where("i.v is not null and not i.v rlike '^0+$'")
+    links = seen.select(F.concat(F.lit("0"), "serial").alias("serial"), F.explode(known).alias("i")).where(F.col("i.v").isNotNull() & ~V.is_placeholder(F.col("i.v")))
     groups = connected_components(links.select("serial", F.concat_ws("\u0000", F.lit("1"), "i.k", "i.v").alias("identifier")), "serial", "identifier")
     groups = groups.where(F.col("id").startswith("0")).select(F.substr("id", F.lit(2)).alias("serial"), F.substr("component", F.lit(2)).alias("found"))
     labels = seen.select("serial").distinct().join(groups, "serial", "left").select("serial", F.coalesce("found", "serial").alias("cluster_id"))
@@ -485,16 +468,13 @@ def erasure_failure_model(spark: SparkSession, tables_dir: str, train_share: flo
         "location": LOCATION,
         "process": "user_data.fields.r_process",
     }
-    df = clean_enriched(spark, tables_dir)
-    cols = [F.coalesce(field(path), F.lit("(missing)")).alias(name) for name, path in cats.items()]
-    capacity = F.log1p(F.coalesce(V.whole_number(field("erasure.target.capacity")), F.lit(0)).cast("double"))
-    wear = F.coalesce(V.whole_number(field("hardware.mobile_battery.battery_capacity_wear_level")), F.lit(0)).cast("double")
-    bucket = F.pmod(F.xxhash64(field(rec.DOCUMENT_ID)), F.lit(1000)) / 1000.0
-    data = staged(df.select(
-        *ORDER, *cols, capacity.alias("log_capacity"), wear.alias("wear"),
-        (F.col("result") == "Fail").cast("double").alias("label"),
-        F.when(bucket < train_share, F.lit("train")).otherwise(F.lit("test")).alias("split"),
-    ))
+    values = {name: F.coalesce(clean_field(path), F.lit("(missing)")) for name, path in cats.items()}
+    capacity = F.log1p(F.coalesce(V.whole_number(clean_field("erasure.target.capacity")), F.lit(0)).cast("double"))
+    wear = F.coalesce(V.whole_number(clean_field("hardware.mobile_battery.battery_capacity_wear_level")), F.lit(0)).cast("double")
+    bucket = F.pmod(F.xxhash64(clean_field(rec.DOCUMENT_ID)), F.lit(1000)) / 1000.0
+    split = F.when(bucket < train_share, F.lit("train")).otherwise(F.lit("test"))
+    failed = (V.result_flag(clean_field("erasure.state")) == "Fail").cast("double")
+    data = staged(common.landed_values(spark, tables_dir, **values, log_capacity=capacity, wear=wear, label=failed, split=split))
     hasher = FeatureHasher(inputCols=[*cats, "log_capacity", "wear"], outputCol="features", numFeatures=1 << 14)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
     model = Pipeline(stages=[hasher, lr]).fit(data.where(F.col("split") == "train"))

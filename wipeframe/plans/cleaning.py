@@ -49,10 +49,10 @@ def result_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.select(*ORDER, state.alias("state"), V.result_flag(state).alias("result"))
 
 
-def render_cells(clean: DataFrame, columns: list[str], empty_token: str = "None", absent_token: str = "nan") -> DataFrame:
-    """One row per clean record and column with missing values as words."""
-    keys = F.array(*[F.lit(k) for k in columns]) if columns else F.array().cast("array<string>")
-    cells = explode_rows(clean, [*ORDER, "fields"], keys, "key", pos="i")
+def render_cells(clean: DataFrame, empty_token: str = "None", absent_token: str = "nan") -> DataFrame:
+    """One row per clean record and entry of its ``columns``, with missing
+    values as words."""
+    cells = explode_rows(clean, [*ORDER, "fields"], F.col("columns"), "key", pos="i")
     text = (
         F.when(F.map_contains_key("fields", F.col("key")), F.coalesce(F.element_at("fields", F.col("key")), F.lit(empty_token)))
         .otherwise(F.lit(absent_token))
@@ -63,8 +63,7 @@ def render_cells(clean: DataFrame, columns: list[str], empty_token: str = "None"
 def render_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean records as text per column: ``None`` for empty, ``nan`` for absent."""
     records = staged(common.landed_records(spark, tables_dir))
-    columns = rec.collect_columns(rec.key_positions(records))
-    return render_cells(rec.clean_records(records), columns)
+    return render_cells(rec.with_columns(rec.clean_records(records), records))
 
 
 def truncation_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,17 +125,16 @@ def missing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def serial_prefix_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Target serials still missing, placeholder or not all digits after the
     prefix is removed: one row per kind with an example and a count."""
-    clean = common.landed_clean(spark, tables_dir)
-    raw = rec.field("erasure.target.serial")
-    serial = V.strip_serial_prefix(raw)
+    clean = common.landed_values(spark, tables_dir, raw_serial=rec.clean_field("erasure.target.serial"))
+    serial = V.strip_serial_prefix(F.col("raw_serial"))
     kind = (
         F.when(serial.isNull(), F.lit("missing"))
-        .when(serial.rlike("^0+$"), F.lit("placeholder"))
-        .when(~serial.rlike("^[0-9]+$"), F.lit("not_digits"))
+        .when(V.is_placeholder(serial), F.lit("placeholder"))
+        .when(~serial.rlike(r"\A[0-9]+\z"), F.lit("not_digits"))
         .otherwise(F.lit("ok"))
     )
     return (
-        clean.select(raw.alias("raw_serial"), kind.alias("kind"))
+        clean.select("raw_serial", kind.alias("kind"))
         .where(F.col("kind") != "ok")
         .groupBy("kind")
         .agg(F.min("raw_serial").alias("example"), F.count("*").alias("n_records"))

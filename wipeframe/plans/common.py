@@ -52,6 +52,11 @@ def landed_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rec.clean_records(landed_records(spark, tables_dir))
 
 
+def landed_values(spark: SparkSession, tables_dir: str, **values: Column) -> DataFrame:
+    """The order and some values of the clean records of the landed files."""
+    return rec.clean_values(landed_records(spark, tables_dir), **values)
+
+
 def labelled_pulls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All landed pulls with their triage outcome.  Copies are still in, so that
     a job can drop bodies and rows that it does not need before the shuffle

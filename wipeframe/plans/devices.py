@@ -47,7 +47,7 @@ HAVING count(*) FILTER (WHERE result = 'Pass') > 0 AND count(*) FILTER (WHERE re
 
 def legacy_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every clean record in the 27-element legacy layout."""
-    return legacy.legacy_units(common.landed_clean(spark, tables_dir))
+    return legacy.legacy_units(common.landed_records(spark, tables_dir))
 
 
 def last_units(spark: SparkSession, tables_dir: str) -> DataFrame:

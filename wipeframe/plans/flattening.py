@@ -143,20 +143,13 @@ def attach_disk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rec.erasure_records(nest_reports(spark, tables_dir))
 
 
-def widen_long(records: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per record and column of ``columns`` (value null when the key
-    is empty or absent): the wide table in a fixed, long schema."""
-    keys = F.array(*[F.lit(k) for k in columns]) if columns else F.array().cast("array<string>")
+def widen_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All records aligned on the union of their keys, first-seen order: one row
+    per record and key (value null when the key is empty or absent)."""
+    records = staged(attach_disk(spark, tables_dir))
     # Explode first and look values up afterwards: the generator keeps the
     # record's map materialised once instead of rebuilding it per key.
-    cells = explode_rows(records, [*rec.ORDER, "fields"], keys, "key", pos="i")
+    cells = explode_rows(rec.with_columns(records, records), [*rec.ORDER, "fields"], F.col("columns"), "key", pos="i")
     return cells.select(
         *rec.ORDER, (F.col("i") + 1).cast("int").alias("col_pos"), "key", F.element_at("fields", F.col("key")).alias("value")
     )
-
-
-def widen_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All records aligned on the union of their keys, first-seen order."""
-    records = staged(attach_disk(spark, tables_dir))
-    columns = rec.collect_columns(rec.key_positions(records))
-    return widen_long(records, columns)

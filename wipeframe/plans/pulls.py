@@ -186,9 +186,7 @@ def raw_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole raw job: per run, searched records cleaned within the run
     and rendered as raw documents with the run's own columns."""
     records = staged(_run_records(spark, tables_dir, "raw"))
-    columns = rec.ordered_keys(rec.key_positions(records, RUN), RUN)
-    clean = rec.clean_records(records, RUN)
-    out = clean.join(columns, RUN, "inner")
+    out = rec.with_columns(rec.clean_records(records, RUN), records, RUN)
     return out.select(
         F.col("source_id").alias("pull_id"),
         "report_pos",
@@ -201,8 +199,7 @@ def raw_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def device_export_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Legacy units of every device run (clean records within the run)."""
     records = _run_records(spark, tables_dir, "device")
-    clean = rec.clean_records(records, RUN)
-    return legacy.legacy_units(clean, ("requested_at", "file_prefix"))
+    return legacy.legacy_units(records, RUN, ("requested_at", "file_prefix"))
 
 
 def device_export(spark: SparkSession, tables_dir: str) -> DataFrame:

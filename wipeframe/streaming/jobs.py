@@ -121,8 +121,7 @@ def incremental_export_stream(spark: SparkSession, landing: str, out_dir: str, s
     def handle(batch: DataFrame, batch_id: int) -> None:
         records, rejects = _file_records(batch)
         records = staged(records)
-        columns = rec.ordered_keys(rec.key_positions(records, FILE), FILE)
-        clean = rec.clean_records(records, FILE).join(columns, FILE, "inner")
+        clean = rec.with_columns(rec.clean_records(records, FILE), records, FILE)
         out = clean.select(*rec.ORDER, render.raw_unit_xml(F.col("columns"), F.col("fields")).alias("xml"))
         _write_batch(out, f"{out_dir}/records", batch_id)
         _write_batch(rejects, f"{out_dir}/rejects", batch_id)
@@ -149,9 +148,12 @@ def erasure_counts_stream(spark: SparkSession, landing: str, out_dir: str, schem
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         records, _ = _file_records(batch)
-        clean = rec.clean_records(records, FILE)
-        utc = V.offset_timestamp(rec.field("erasure.timestamp"))
-        rows = clean.select(rec.field("user_data.fields.r_location").alias("location"), utc.alias("utc"), V.result_flag(rec.field("erasure.state")).alias("result"))
+        rows = rec.clean_values(
+            records, FILE,
+            location=rec.clean_field("user_data.fields.r_location"),
+            utc=V.offset_timestamp(rec.clean_field("erasure.timestamp")),
+            result=V.result_flag(rec.clean_field("erasure.state")),
+        )
         counts = rows.where(F.col("utc").isNotNull()).groupBy("location", V.utc_hour(F.col("utc")).alias("hour")).agg(
             F.count("*").alias("n_erasures"), F.count_if(F.col("result") == "Pass").alias("n_pass")
         )
@@ -238,8 +240,7 @@ def unit_upsert_stream(spark: SparkSession, landing: str, store_dir: str, out_di
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         records, _ = _file_records(batch)
-        clean = rec.clean_records(records, FILE)
-        units = legacy.legacy_units(clean, ("landed_at",))
+        units = legacy.legacy_units(records, FILE, ("landed_at",))
         order = ["landed_at", "source_id", "report_pos", "erasure_pos"]
         newest = legacy.last_units(units, order).withColumn("_order", F.struct(*order))
         previous = _latest_version(spark, out_dir, batch_id)
