@@ -298,3 +298,22 @@ def test_request_report_counts(spark, tables):
     want = {k: (a, b, len(c), d) for k, (a, b, c, d) in want.items()}
     got = {r.request_id: (r.n_reports, r.n_repeats, r.n_distinct_docs, r.n_erasures) for r in pulls.request_report_counts(spark, tables).collect()}
     assert got == want
+
+
+def test_csv_delivery_counts(spark, data_root):
+    tables_dir = f"{data_root}/sf0.1"
+    req = {r["request_id"]: r for r in _table(tables_dir, "export_requests") if r["layout"] == "csv"}
+    terms = _terms(tables_dir)
+    want = {(i, k): [p, 0, 0, 0, 0] for i, r in req.items() for k, p in enumerate(r["column_paths"] or [], 1)}
+    for p in _ok_pulls(tables_dir):
+        i = p["request_id"]
+        for _, _, rep in brute.reports_of(p["pull_id"], p["body"])[1] if i in req else []:
+            if not _passes(brute.sections_of(rep), terms.get(i, [])):
+                continue
+            leaves = brute.leaves_of(rep)
+            for k, path in enumerate(req[i]["column_paths"] or [], 1):
+                found = [v for _, steps, _, _, _, v, _ in leaves if ".".join(steps).lower() == path.lower()]
+                for at, held in enumerate((True, found, [v for v in found if v is not None], found[1:]), 1):
+                    want[i, k][at] += bool(held)
+    got = {(r[0], r[1]): list(r[2:]) for r in pulls.csv_delivery(spark, tables_dir).collect()}
+    assert got == want and any(w[4] for w in want.values())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import os
 import xml.etree.ElementTree as ET
 
@@ -53,10 +55,44 @@ def test_csv_run_has_header_first(spark, data_root, scratch_dir):
     runs.run_csv_export(spark, tables_dir, scratch_dir, permissive=True)
     headers = {r.request_id: r.header for r in pulls.csv_headers(spark, tables_dir).collect()}
     for request_id, header in headers.items():
-        folder = f"{scratch_dir}/csv/request_id={request_id}"
-        parts = [p for p in sorted(os.listdir(folder)) if p.startswith("part-")]
-        with open(f"{folder}/{parts[0]}", encoding="utf-8") as f:
-            assert f.readline().rstrip("\n") == header
+        assert all(p.startswith(f"{header}\n") for p in _csv_parts(f"{scratch_dir}/csv", request_id))
+
+
+def _csv_parts(out_dir, request_id):
+    folder = f"{out_dir}/request_id={request_id}"
+    for name in sorted(os.listdir(folder)):
+        if name.startswith("part-"):
+            with open(f"{folder}/{name}", encoding="utf-8", newline="") as f:
+                yield f.read()
+
+
+def test_large_request_has_several_files(spark, scratch_dir):
+    """Made-up lines: each file can be read alone, and together they are in order."""
+    lines = [(7, f"p{k // 50:03}", k % 50, f"{k},\"a\nb\"") for k in range(2000)] + [(8, "p", 1, "x")]
+    df = spark.createDataFrame(lines, "request_id long, pull_id string, report_pos int, line string")
+    headers = spark.createDataFrame([(7, "n,text"), (8, "h"), (9, "none")], "request_id long, header string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        files.write_csv(df, headers, f"{scratch_dir}/csv")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = list(_csv_parts(f"{scratch_dir}/csv", 7))
+    assert len(parts) > 2
+    rows = [list(csv.reader(io.StringIO(p, newline=""))) for p in parts]
+    assert all(r[0] == ["n", "text"] for r in rows)
+    assert [x for r in rows for x in r[1:]] == [[str(k), "a\nb"] for k in range(2000)]
+    assert list(_csv_parts(f"{scratch_dir}/csv", 8)) == ["h\nx\n"] and list(_csv_parts(f"{scratch_dir}/csv", 9)) == ["none\n"]
+
+
+def test_lines_without_search(spark, data_root, scratch_dir):
+    tables_dir = f"{data_root}/sf0.01"
+    runs.run_csv_export(spark, tables_dir, scratch_dir, permissive=True, search=False)
+    lines = pulls.export_csv(spark, tables_dir).collect()
+    headers = {r.request_id: r.header for r in pulls.csv_headers(spark, tables_dir).collect()}
+    for request_id, header in headers.items():
+        own = [r.line for r in sorted(lines) if r.request_id == request_id]
+        written = "".join(p.removeprefix(f"{header}\n") for p in _csv_parts(f"{scratch_dir}/csv", request_id))
+        assert written == "".join(f"{x}\n" for x in own)
 
 
 def test_named_files_stay_inside(spark, scratch_dir):

@@ -86,6 +86,17 @@ def duration_seconds(raw: Column) -> Column:
     return F.when(raw.rlike(_DURATION), total)
 
 
+def clock_seconds(raw: Column) -> Column:
+    """``duration_seconds`` of text in strict clock form: two or more digits of
+    hours, minutes and seconds below 60; else null."""
+    return F.when(raw.rlike(r"\A\d{2,}:[0-5]\d:[0-5]\d\z"), duration_seconds(raw))
+
+
+def true_or_false(raw: Column) -> Column:
+    """Exactly ``true`` or ``false`` as a boolean; else null."""
+    return F.when(raw.isin("true", "false"), raw == "true")
+
+
 def whole_number(raw: Column) -> Column:
     """Digits-only text as a bigint; null for any other text and beyond its range."""
     return F.when(raw.rlike(r"\A\d+\z"), raw.try_cast("bigint"))

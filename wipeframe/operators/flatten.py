@@ -184,7 +184,7 @@ def _first_of_group(sorted_col: str) -> Column:
     )
 
 
-def resolve_reports(parsed: DataFrame, layout: SectionLayout = DEFAULT_LAYOUT) -> DataFrame:
+def resolve_reports(parsed: DataFrame, layout: SectionLayout = DEFAULT_LAYOUT, rejects: bool = False) -> DataFrame:
     """Per report: ``leaves``, item counts, ``kept`` (leaves routed to a
     section with their key) and ``resolved`` fields
     ``struct(section, item_pos, key, value, first_pos)``.
@@ -193,8 +193,7 @@ def resolve_reports(parsed: DataFrame, layout: SectionLayout = DEFAULT_LAYOUT) -
     last leaf of the first parent element (document order) holding the key --
     even when its value is null; ``first_pos`` is the key's first leaf.
     """
-    ok = parsed.where(F.col("report_pos").isNotNull())
-    df = with_nodes(ok, layout)
+    df = with_nodes(parsed if rejects else parsed.where(F.col("report_pos").isNotNull()), layout)
     df = (
         df.withColumn("n_erasure_items", item_count("erasure"))
         .withColumn("n_disk_items", item_count("disk"))
@@ -294,6 +293,12 @@ def overlay(acc: Column, m: Column) -> Column:
     return F.map_concat(updated, added)
 
 
+def same_type(disk: Column, target: Column) -> Column:
+    """Whether a disk has the type of an erasure's target (null equals null; a
+    disk without the key never matches)."""
+    return F.map_contains_key(disk, F.lit("disk.type")) & F.element_at(disk, F.lit("disk.type")).eqNullSafe(target)
+
+
 def disk_match(erasure: Column, disks: Column) -> Column:
     """Disk fields joined to one erasure under the count-dependent rule.
 
@@ -303,10 +308,7 @@ def disk_match(erasure: Column, disks: Column) -> Column:
     matches), overlaid in order.
     """
     target = F.element_at(erasure, F.lit("erasure.target.type"))
-    matching = F.filter(
-        disks,
-        lambda d: F.map_contains_key(d, F.lit("disk.type")) & F.element_at(d, F.lit("disk.type")).eqNullSafe(target),
-    )
+    matching = F.filter(disks, lambda d: same_type(d, target))
     overlaid = F.aggregate(matching, _empty_map(), overlay)
     return (
         F.when(F.size(disks) == 0, _empty_map())
@@ -319,12 +321,7 @@ def disk_match(erasure: Column, disks: Column) -> Column:
 def disk_case(erasure: Column, disks: Column) -> Column:
     """Which branch of the disk rule applies to one erasure."""
     target = F.element_at(erasure, F.lit("erasure.target.type"))
-    n_match = F.size(
-        F.filter(
-            disks,
-            lambda d: F.map_contains_key(d, F.lit("disk.type")) & F.element_at(d, F.lit("disk.type")).eqNullSafe(target),
-        )
-    )
+    n_match = F.size(F.filter(disks, lambda d: same_type(d, target)))
     return (
         F.when(F.size(disks) == 0, F.lit("no_disk"))
         .when(F.size(disks) == 1, F.lit("one_disk"))

@@ -50,9 +50,10 @@ def clean_field(key: str) -> Column:
     return F.substring(field(key), 1, TRUNCATE_LIMIT) if key in TRUNCATED_KEYS else field(key)
 
 
-def nested_reports(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Readable reports with section maps and ordered item lists."""
-    return materialize(fl.nest_resolved(fl.resolve_reports(parsed), list(keep)))
+def nested_reports(parsed: DataFrame, keep: Sequence[str] = (), rejects: bool = False) -> DataFrame:
+    """Readable reports with section maps and ordered item lists; with
+    ``rejects`` also the rows of unreadable documents, which have neither."""
+    return materialize(fl.nest_resolved(fl.resolve_reports(parsed, rejects=rejects), list(keep)))
 
 
 def exploded_erasures(nested: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -109,19 +110,24 @@ def clean_records(records: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return truncate_fields(require_document_id(distinct_records(records, within)))
 
 
-def clean_values(records: DataFrame, within: Sequence[str] = (), keep: Sequence[str] = (), **values: Column) -> DataFrame:
-    """Clean records with their order, the columns ``keep`` and some ``values``
-    of their fields (see ``clean_field``).
+def distinct_values(records: DataFrame, within: Sequence[str] = (), keep: Sequence[str] = (), **values: Column) -> DataFrame:
+    """Distinct records with their order, the columns ``keep`` and some
+    ``values`` of their fields.
 
     Values are taken before records are compared, so a report on a few fields
     shuffles a digest and these, not whole records.  Equal records agree in
     their values and the first in record order gives the rest.
     """
     order = [c for c in ORDER if c not in within]
-    known = field(DOCUMENT_ID).isNotNull().alias("_known")
-    narrow = records.select(*within, content_digest(F.col("fields")).alias("_digest"), *order, *keep, known, *(c.alias(n) for n, c in values.items()))
-    first = narrow.groupBy(*within, "_digest").agg(F.min(F.struct(*order, *keep, "_known", *values)).alias("_first"))
-    return first.select(*within, "_first.*").where("_known").select(*ORDER, *keep, *values)
+    narrow = records.select(*within, content_digest(F.col("fields")).alias("_digest"), *order, *keep, *(c.alias(n) for n, c in values.items()))
+    first = narrow.groupBy(*within, "_digest").agg(F.min(F.struct(*order, *keep, *values)).alias("_first"))
+    return first.select(*within, "_first.*").select(*ORDER, *keep, *values)
+
+
+def clean_values(records: DataFrame, within: Sequence[str] = (), keep: Sequence[str] = (), **values: Column) -> DataFrame:
+    """Clean records with some ``values`` of their fields (see ``clean_field``
+    and ``distinct_values``)."""
+    return distinct_values(records, within, keep, _known=field(DOCUMENT_ID).isNotNull(), **values).where("_known").drop("_known")
 
 
 def key_positions(records: DataFrame, within: Sequence[str] = ()) -> DataFrame:

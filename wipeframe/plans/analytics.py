@@ -399,7 +399,11 @@ def duration_outliers(spark: SparkSession, tables_dir: str, z_limit: float = 3.0
 def export_raw_xml(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every clean record as a raw DATAWIPE/UNIT document with the columns of
     all records before cleaning."""
-    records = staged(common.landed_records(spark, tables_dir))
+    return raw_documents(staged(common.landed_records(spark, tables_dir)))
+
+
+def raw_documents(records: DataFrame) -> DataFrame:
+    """The clean ones of ``records`` as raw documents."""
     clean = rec.with_columns(rec.clean_records(records), records)
     return clean.select(*ORDER, render.raw_unit_xml(F.col("columns"), F.col("fields")).alias("xml"))
 

@@ -64,7 +64,10 @@ def last_per_device_result(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_device_xml(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One named legacy document per kept unit."""
-    units = last_units(spark, tables_dir)
+    return unit_documents(last_units(spark, tables_dir))
+
+
+def unit_documents(units: DataFrame) -> DataFrame:
     return units.select(
         legacy.unit_file_name(F.col("serial_number"), F.col("result")).alias("file_name"),
         "serial_number",

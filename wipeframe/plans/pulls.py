@@ -8,7 +8,7 @@ then written in the request's layout (raw, per device or CSV).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wipeframe.functions import values as V
@@ -20,9 +20,11 @@ from wipeframe.operators.flatten import with_nodes
 from wipeframe.operators.ordered import running_by_key
 from wipeframe.operators.search import meeting_terms
 from wipeframe.plans import common
+from wipeframe.plans.devices import last_per_device_result
 from wipeframe.plans.flattening import nested_with_summary, report_summary
 from wipeframe.session import staged
 from wipeframe.sources import tables
+from wipeframe.sources.documents import parse_reports
 
 RUN = ["source_id"]
 
@@ -75,17 +77,18 @@ def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.requests(spark, tables_dir)
 
 
-def _pull_reports(spark: SparkSession, tables_dir: str, layout: str | None = None) -> DataFrame:
-    """Parsed reports of ok pulls (optionally of one layout), with the
-    request's settings carried on each row."""
+def _pull_reports(spark: SparkSession, tables_dir: str, layout: str | None = None, with_paths: bool = False) -> DataFrame:
+    """Parsed reports of ok pulls (optionally of one layout, or only of requests
+    that list column paths), with the request's settings carried on each row.
+    Bodies that are not wanted are dropped before they are parsed."""
     req = _requests(spark, tables_dir).select("request_id", "layout", "file_prefix", "column_paths", "delimiter", "sub_delimiter")
     docs = common.labelled_pulls(spark, tables_dir).where(F.col("outcome") == "ok").join(req, "request_id", "left")
     if layout is not None:
         docs = docs.where(F.col("layout") == layout)
+    if with_paths:
+        docs = docs.where(F.col("column_paths").isNotNull())
     docs = docs.dropDuplicates(["pull_id"]).withColumn("source_id", F.col("pull_id"))
     keep = ["source_id", "request_id", "requested_at", "file_prefix", "column_paths", "delimiter", "sub_delimiter"]
-    from wipeframe.sources.documents import parse_reports
-
     return parse_reports(docs, "body", keep)
 
 
@@ -109,13 +112,14 @@ def rejected_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _path_values(parsed: DataFrame) -> DataFrame:
-    """Per report, one value per listed column path: matching leaf values in
-    document order joined by the sub-delimiter (null leaf as ''), null when
-    no leaf matches.  Paths match case-insensitively on the renamed path."""
+    """Per report, what each listed column path finds: ``found`` holds the
+    values of the matching leaves in document order; ``values`` joins them by the
+    sub-delimiter (null leaf as ''), null when no leaf matches.  Paths match
+    case-insensitively on the renamed path."""
     nodes = with_nodes(parsed.where(F.col("report_pos").isNotNull()))
     leaves = F.transform(
         F.filter("tree", lambda n: n["leaf"]),
-        lambda n: F.struct(F.lower(F.array_join(n["path"], ".")).alias("p"), F.coalesce(n["value"], F.lit("")).alias("v")),
+        lambda n: F.struct(F.lower(F.array_join(n["path"], ".")).alias("p"), n["value"].alias("v")),
     )
     paths = F.coalesce(F.col("column_paths"), F.array().cast("array<string>"))
     start = F.transform(paths, lambda _: F.array().cast("array<string>"))
@@ -127,14 +131,13 @@ def _path_values(parsed: DataFrame) -> DataFrame:
         ),
     )
     sub = F.coalesce(F.col("sub_delimiter"), F.lit("#"))
-    values = F.transform(matched, lambda a: F.when(F.size(a) > 0, F.call_function("array_join", a, sub)))
-    return nodes.withColumn("values", values)
+    values = F.transform("found", lambda a: F.when(F.size(a) > 0, F.call_function("array_join", a, sub, F.lit(""))))
+    return nodes.withColumn("found", matched).withColumn("values", values)
 
 
 def select_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each report of an ok pull projected on its request's column paths."""
-    parsed = _pull_reports(spark, tables_dir).where(F.col("column_paths").isNotNull())
-    vals = _path_values(parsed)
+    vals = _path_values(_pull_reports(spark, tables_dir, with_paths=True))
     cells = F.arrays_zip(F.col("column_paths").alias("path"), F.col("values").alias("value"))
     rows = explode_rows(vals, ["source_id", "report_pos"], cells, "c", pos="i")
     return rows.select(
@@ -144,28 +147,54 @@ def select_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each projected report as one CSV line in its request's delimiters."""
-    parsed = _pull_reports(spark, tables_dir).where(F.col("column_paths").isNotNull())
-    vals = _path_values(parsed)
-    delim = F.coalesce(F.col("delimiter"), F.lit(","))
-    return vals.select("request_id", "source_id", "report_pos", render.csv_line(F.col("values"), delim).alias("line"))
+    vals = _path_values(_pull_reports(spark, tables_dir, with_paths=True))
+    return vals.select("request_id", "source_id", "report_pos", render.csv_line(F.col("values"), _delimiter()).alias("line"))
+
+
+def _delimiter() -> Column:
+    return F.coalesce(F.col("delimiter"), F.lit(","))
+
+
+def _searched_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the reports of csv requests hold in the requested columns, for the
+    reports that meet the search terms."""
+    return _searched(_path_values(_pull_reports(spark, tables_dir, "csv")), spark, tables_dir, ["request_id", "delimiter", "found", "values"])
 
 
 def csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole CSV job: csv requests' searched reports as CSV lines."""
-    parsed = _pull_reports(spark, tables_dir, "csv")
-    searched_keys = _searched(parsed, spark, tables_dir, ["request_id"]).select("source_id", "report_pos")
-    vals = _path_values(parsed.join(searched_keys, ["source_id", "report_pos"], "left_semi"))
-    delim = F.coalesce(F.col("delimiter"), F.lit(","))
-    return vals.select(
-        "request_id", F.col("source_id").alias("pull_id"), "report_pos", render.csv_line(F.col("values"), delim).alias("line")
-    )
+    vals = _searched_csv(spark, tables_dir)
+    return vals.select("request_id", F.col("source_id").alias("pull_id"), "report_pos", render.csv_line(F.col("values"), _delimiter()).alias("line"))
 
 
 def csv_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Header line of each csv request: its column paths joined by the
-    delimiter."""
+    """Header line of each csv request: its column paths, quoted like any
+    other fields."""
     req = tables.requests(spark, tables_dir).where(F.col("layout") == "csv")
-    return req.select("request_id", F.call_function("array_join", "column_paths", F.coalesce("delimiter", F.lit(","))).alias("header"))
+    paths = F.coalesce("column_paths", F.array().cast("array<string>"))
+    return req.select("request_id", render.csv_line(paths, _delimiter()).alias("header"))
+
+
+def csv_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each requested csv column is filled: lines whose report has a
+    leaf at its path, has one with a value, and has several."""
+    requested = explode_rows(tables.requests(spark, tables_dir).where(F.col("layout") == "csv"), ["request_id"], F.col("column_paths"), "path", pos="i")
+    vals = _searched_csv(spark, tables_dir).select("request_id", F.explode(F.array(F.lit(None).cast("array<array<string>>"), F.col("found"))).alias("found"))
+    lines = vals.select("request_id", F.posexplode_outer("found").alias("i", "leaves"))
+    held = F.filter("leaves", lambda v: v.isNotNull())
+    per = lines.groupBy("request_id", "i").agg(
+        F.count("*").alias("n"),
+        F.count_if(F.size("leaves") > 0).alias("found"),
+        F.count_if(F.size(held) > 0).alias("filled"),
+        F.count_if(F.size("leaves") > 1).alias("repeated"),
+    )
+    total = per.where(F.col("i").isNull()).select("request_id", F.col("n").alias("n_lines"))
+    joined = requested.join(total, "request_id", "left").join(per, ["request_id", "i"], "left")
+    zero = lambda c, name: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(name)
+    return joined.select(
+        "request_id", (F.col("i") + 1).cast("int").alias("col_pos"), "path",
+        zero("n_lines", "n_lines"), zero("found", "n_found"), zero("filled", "n_filled"), zero("repeated", "n_repeated"),
+    )
 
 
 def _run_records(spark: SparkSession, tables_dir: str, layout: str | None, search: bool = True) -> DataFrame:
@@ -233,8 +262,6 @@ def output_names(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(None).cast("string").alias("result"),
         run_name(F.col("file_prefix"), F.col("requested_at")).alias("file_name"),
     )
-    from wipeframe.plans.devices import last_per_device_result
-
     units = last_per_device_result(spark, tables_dir)
     devices = units.select(
         F.lit("device").alias("kind"),
@@ -298,7 +325,7 @@ def request_report_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _all_reports(spark: SparkSession, tables_dir: str, with_content: bool = False) -> DataFrame:
     """Reports of landed files and ok pulls with origin and arrival time
-    (and, on request, a canonical text of their nested content)."""
+    (and, on request, a digest of their nested content)."""
     landed_parsed = common.landed_parsed(spark, tables_dir)
     pulled_parsed = common.ok_pull_parsed(spark, tables_dir)
     parts = []
@@ -314,7 +341,7 @@ def _all_reports(spark: SparkSession, tables_dir: str, with_content: bool = Fals
                 F.transform("erasures", entries).alias("erasures"),
                 F.transform("disks", entries).alias("disks"),
             )
-            extra = [F.to_json(canon).alias("canon")]
+            extra = [F.sha2(F.to_json(canon), 256).alias("canon")]
         else:
             nested = report_summary(parsed, [arrived])
             extra = []

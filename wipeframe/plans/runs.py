@@ -14,7 +14,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wipeframe.plans import analytics, common, devices, pulls
+from wipeframe.operators import legacy
+from wipeframe.operators import records as rec
+from wipeframe.plans import analytics, common, devices, landed, pulls
 from wipeframe.sinks import files
 from wipeframe.sources import tables
 
@@ -50,12 +52,18 @@ def _check(problems: DataFrame, job: str, out_dir: str, permissive: bool) -> Non
 def run_landed_export(spark: SparkSession, tables_dir: str, out_dir: str, permissive: bool = False) -> None:
     """The landed files in both layouts: raw documents as text part files under
     ``raw``, one named document per serial and result under ``files``.  Units
-    without serial are listed in ``unit_rejects``."""
-    _check(_unreadable(common.landed_parsed(spark, tables_dir)), "landed", out_dir, permissive)
+    without serial are listed in ``unit_rejects``, and ``account`` tells for each
+    file what became of its erasures.  The files are parsed once."""
+    reports = landed.staged_reports(spark, tables_dir)
+    _check(_unreadable(reports), "landed", out_dir, permissive)
     log.info("landed export write started: %s", out_dir)
-    files.write_text_parts(analytics.export_raw_xml(spark, tables_dir), "xml", f"{out_dir}/raw")
-    devices.device_unit_rejects(spark, tables_dir).write.mode("errorifexists").parquet(f"{out_dir}/unit_rejects")
-    files.write_named_files(devices.export_device_xml(spark, tables_dir), f"{out_dir}/files")
+    records = rec.erasure_records(reports.where(F.col("reject").isNull()))
+    files.write_text_parts(analytics.raw_documents(records), "xml", f"{out_dir}/raw")
+    units = legacy.legacy_units(records)
+    units.where(F.col("serial_number").isNull()).write.mode("errorifexists").parquet(f"{out_dir}/unit_rejects")
+    files.write_named_files(devices.unit_documents(legacy.last_units(units)), f"{out_dir}/files")
+    account = landed.erasure_fates(tables.landed_documents(spark, tables_dir), reports)
+    account.write.mode("errorifexists").parquet(f"{out_dir}/account")
     log.info("landed export write ended: %s", out_dir)
 
 
@@ -78,11 +86,13 @@ def run_device_export(spark: SparkSession, tables_dir: str, out_dir: str, permis
     log.info("device export write ended: %s", out_dir)
 
 
-def run_csv_export(spark: SparkSession, tables_dir: str, out_dir: str, permissive: bool = False) -> None:
-    """CSV per request, header first, under ``out_dir/csv``."""
+def run_csv_export(spark: SparkSession, tables_dir: str, out_dir: str, permissive: bool = False, search: bool = True) -> None:
+    """CSV per request, header first, under ``out_dir/csv``: the reports that meet
+    the request's search terms, or without ``search`` all that its pulls brought."""
     _check(_problems(spark, tables_dir, "csv"), "csv", out_dir, permissive)
     log.info("csv export write started: %s", out_dir)
-    files.write_csv(pulls.csv_export(spark, tables_dir), pulls.csv_headers(spark, tables_dir), f"{out_dir}/csv")
+    lines = pulls.csv_export(spark, tables_dir) if search else pulls.export_csv(spark, tables_dir).withColumnRenamed("source_id", "pull_id")
+    files.write_csv(lines, pulls.csv_headers(spark, tables_dir), f"{out_dir}/csv")
     log.info("csv export write ended: %s", out_dir)
 
 

@@ -3,18 +3,22 @@
 Spark's writers choose their own part-file names; the per-device layout
 needs one file per serial and result under a given name.  Those are written
 from the executors with write-then-rename, so a retried task replaces its
-own file and a reader never sees half a file.  Named files need a folder all
-executors can reach as a local path (a shared mount); part-file outputs and
-tables go through Spark's writers and accept any Hadoop path.
+own file and a reader never sees half a file.  Their folder is a URI that
+``pyarrow`` can open on every executor (``s3://``, ``hdfs://``, ``file://``) or
+the path of a shared mount; part-file outputs and tables go through Spark's
+writers and accept any Hadoop path.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import sys
 import time
 import uuid
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,19 +29,21 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CURRENT = "_CURRENT"
 
 
-def _write_partition(out_dir: str, name_col: str, text_col: str):
-    root = os.path.realpath(out_dir)
+def _folder(path: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(path if re.match(r"\w+:", path) else os.path.abspath(path))
+
 
+def _write_partition(out_dir: str, name_col: str, text_col: str):
     def run(rows):
+        files, root = _folder(out_dir)
         for row in rows:
             name = row[name_col]
-            target = os.path.realpath(os.path.join(root, name))
-            if os.path.dirname(target) != root:
+            if name in ("", ".", "..") or "/" in name or "\\" in name:
                 raise ValueError(f"file name leaves the output folder: {name!r}")
-            tmp = f"{target}.{uuid.uuid4().hex}.tmp"
-            with open(tmp, "w", encoding="utf-8", newline="") as f:
-                f.write(row[text_col])
-            os.replace(tmp, target)
+            tmp = f"{root}/.{name}.{uuid.uuid4().hex}.tmp"
+            with files.open_output_stream(tmp) as f:
+                f.write(row[text_col].encode("utf-8"))
+            files.move(tmp, f"{root}/{name}")
 
     return run
 
@@ -48,7 +54,8 @@ def write_named_files(df: DataFrame, out_dir: str, name_col: str = "file_name",
     Names must be unique (the per-device overwrite guarantees it for units);
     a name that would leave ``out_dir`` fails the task.
     """
-    os.makedirs(out_dir, exist_ok=True)
+    files, root = _folder(out_dir)
+    files.create_dir(root)
     df.select(name_col, text_col).foreachPartition(_write_partition(out_dir, name_col, text_col))
 
 
@@ -68,13 +75,34 @@ def write_text_parts(df: DataFrame, text_col: str, out_path: str, partition_by:
     writer.text(out_path)
 
 
+def _with_headers(batches):
+    """Sorted lines with the header before each request's first one."""
+    last, nth = None, 0
+    for batch in batches:
+        rows = []
+        for request_id, header, line in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            rows += [(request_id, header)] if request_id != last else []
+            rows += [(request_id, line)] if line is not None else []
+            last = request_id
+        ids, lines = zip(*rows, strict=True) if rows else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(range(nth, nth + len(rows)), pa.int64()), pa.array(lines, pa.string())], names=["request_id", "nth", "line"])
+        nth += len(rows)
+
+
 def write_csv(lines: DataFrame, headers: DataFrame, out_path: str) -> None:
-    """CSV output per request: a folder per ``request_id`` whose part file
-    starts with the header line, then the lines in pull and report order."""
-    head = headers.select("request_id", F.lit(0).alias("_k"), F.lit("").alias("pull_id"), F.lit(0).alias("report_pos"), F.col("header").alias("line"))
-    body = lines.select("request_id", F.lit(1).alias("_k"), "pull_id", "report_pos", "line")
-    both = head.unionByName(body).repartition("request_id").sortWithinPartitions("request_id", "_k", "pull_id", "report_pos")
-    both.select("request_id", "line").write.mode("errorifexists").partitionBy("request_id").text(out_path)
+    """CSV output per request: a folder per ``request_id`` with the lines in pull
+    and report order.
+
+    A request is split over as many part files as its lines need.  Each starts
+    with the header, so every file can be read on its own; a request without
+    lines has a file with the header alone.
+    """
+    order = ["request_id", "pull_id", "report_pos"]
+    nothing = [F.lit(None).cast(t).alias(c) for c, t in (("pull_id", "string"), ("report_pos", "int"), ("line", "string"))]
+    rows = lines.select(*order, "line").unionByName(headers.select("request_id", *nothing)).join(headers, "request_id")
+    rows = rows.repartitionByRange(*order).sortWithinPartitions(*order).select("request_id", "header", "line")
+    numbered = rows.mapInArrow(_with_headers, "request_id long, nth long, line string").sortWithinPartitions("request_id", "nth")
+    numbered.select("request_id", "line").write.mode("errorifexists").partitionBy("request_id").text(out_path)
 
 
 def _fs(spark: SparkSession, path: str):

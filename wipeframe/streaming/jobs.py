@@ -98,13 +98,15 @@ def _read_batches(spark: SparkSession, folder: str, schema, below: int | None =
     return spark.read.schema(schema).parquet(*paths)
 
 
-def _file_records(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Records of the files in one batch, and the batch's reject rows."""
+def _file_reports(batch: DataFrame) -> DataFrame:
+    """Reports of the files in one batch, and a row for each unreadable file."""
     docs = batch.select(F.col("file_path").alias("source_id"), "site", "landed_at", "content")
     parsed = parse_reports(docs, "content", ["source_id", "site", "landed_at"])
-    rejects = parsed.where(F.col("reject").isNotNull()).select("source_id", F.col("reject").alias("reason"), "n_chars")
-    records = rec.erasure_records(rec.nested_reports(parsed, common.LANDED_KEEP), common.LANDED_KEEP)
-    return records, rejects
+    return rec.nested_reports(parsed, [*common.LANDED_KEEP, "reject", "n_chars"], rejects=True)
+
+
+def _file_records(reports: DataFrame) -> DataFrame:
+    return rec.erasure_records(reports.where(F.col("reject").isNull()), common.LANDED_KEEP)
 
 
 # -- incremental raw export ------------------------------------------------------
@@ -119,8 +121,9 @@ def incremental_export_stream(spark: SparkSession, landing: str, out_dir: str, s
     stream = read_landing(spark, landing, schema, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records, rejects = _file_records(batch)
-        records = staged(records)
+        reports = staged(_file_reports(batch))
+        records = _file_records(reports)
+        rejects = reports.where(F.col("reject").isNotNull()).select("source_id", F.col("reject").alias("reason"), "n_chars")
         clean = rec.with_columns(rec.clean_records(records, FILE), records, FILE)
         out = clean.select(*rec.ORDER, render.raw_unit_xml(F.col("columns"), F.col("fields")).alias("xml"))
         _write_batch(out, f"{out_dir}/records", batch_id)
@@ -147,7 +150,7 @@ def erasure_counts_stream(spark: SparkSession, landing: str, out_dir: str, schem
     stream = read_landing(spark, landing, schema, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records, _ = _file_records(batch)
+        records = _file_records(_file_reports(batch))
         rows = rec.clean_values(
             records, FILE,
             location=rec.clean_field("user_data.fields.r_location"),
@@ -239,7 +242,7 @@ def unit_upsert_stream(spark: SparkSession, landing: str, store_dir: str, out_di
     stream = read_landing(spark, landing, schema, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records, _ = _file_records(batch)
+        records = _file_records(_file_reports(batch))
         units = legacy.legacy_units(records, FILE, ("landed_at",))
         order = ["landed_at", "source_id", "report_pos", "erasure_pos"]
         newest = legacy.last_units(units, order).withColumn("_order", F.struct(*order))
