@@ -30,11 +30,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; documents of which nothing is
     left go."""
-    cut = repeats.remove_repeats(docs, with_text=True).where("n_removed > 0")
-    cut = cut.select("doc_id", F.col("kept").alias("cut"))
-    text = F.when(F.col("cut").isNull(), F.col("text")).otherwise(F.col("cut"))
-    left = docs.join(cut, "doc_id", "left").withColumn("text", text).where(F.col("cut").isNull() | (F.trim("cut") != ""))
-    return left.withColumn("n_chars", F.when(F.col("cut").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long"))).select(docs.columns)
+    return repeats.without_repeats(docs).withColumn("n_chars", F.coalesce(F.length("text").cast("long"), F.col("n_chars")))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

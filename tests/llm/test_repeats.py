@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
-from wipeframe.llm.repeats import remove_repeats, repeated_passages
+from wipeframe.llm.repeats import remove_repeats, repeated_passages, without_repeats
 
 SCHEMA = "doc_id long, text string"
 
@@ -34,13 +34,27 @@ def test_matches_direct_search(spark, write_tables, invented):
     assert sum(v[1] > 0 for v in got.values()) > 15
 
 
-def test_many_small_blocks_and_kept_bytes(spark, invented):
-    docs = spark.createDataFrame(invented, SCHEMA)
-    got = {r.doc_id: r for r in remove_repeats(docs, with_text=True, block_bytes=2000).collect()}
+def test_many_small_blocks(spark, invented):
+    got = remove_repeats(spark.createDataFrame(invented, SCHEMA), block_bytes=2000).collect()
+    assert {r.doc_id: tuple(r[1:]) for r in got} == direct(invented)
+
+
+def test_texts_without_repeats(spark, invented):
+    """Rows keep their columns, whatever their names, and the bytes that stay."""
+    rows = [(i, t, f"r{i}", i) for i, t in invented] + [(1, "k" * 60, "a", 1), (1, "k" * 60, "b", 2), (9000, f"{'k' * 60} é", "c", 3), (9001, "k" * 60, "d", 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, `a b` string, row long")
+    left = without_repeats(docs, block_bytes=2000)
+    assert left.columns == docs.columns
+    got = {r[2]: r for r in left.collect()}
     expected = direct(invented)
-    assert {i: tuple(r[1:5]) for i, r in got.items()} == expected
-    whole = [r for r in got.values() if r.kept.isascii()]
-    assert whole and all(hashlib.sha256(r.kept.encode()).hexdigest() == r.kept_sha256 for r in whole)
+    for i, text in invented:
+        if i != 1 and (expected[i][1] == 0 or f"r{i}" in got):
+            kept = got[f"r{i}"].text
+            assert kept == text if expected[i][1] == 0 else len(kept.encode()) <= expected[i][0] - expected[i][1]
+            assert not (kept or "").isascii() or hashlib.sha256((kept or "").encode()).hexdigest() == expected[i][3]
+        elif i != 1:
+            assert expected[i][1] > 0.9 * expected[i][0]
+    assert got["a"].text == got["b"].text == "k" * 60 and got["c"].text == " é" and "d" not in got
 
 
 def test_empty_table_and_extra_columns(spark):

@@ -8,7 +8,7 @@ its range as often as there are blocks, not documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wipeframe.sources.tables import read_table
@@ -33,7 +33,7 @@ def block_count(docs: DataFrame, block_bytes: int) -> int:
     return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // block_bytes))
 
 
-def in_blocks(docs: DataFrame, blocks: int) -> DataFrame:
+def in_blocks(docs: DataFrame, blocks: int, **more: Column) -> DataFrame:
     """``doc_id``, ``text`` and ``block``, with the rows of a block in one partition."""
     block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int")
-    return docs.select("doc_id", "text", block.alias("block")).repartition(blocks, "block")
+    return docs.select("doc_id", "text", *(c.alias(n) for n, c in more.items()), block.alias("block")).repartition(blocks, "block")

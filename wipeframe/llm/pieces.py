@@ -181,7 +181,7 @@ def _merge_long(text: str, pieces: Pieces) -> list[str]:
 
 def encode_units(units: list[str], pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
     """The piece ids of all units one after another, and how many each has."""
-    sizes = np.array([len(u) for u in units])
+    sizes = np.array([len(u) for u in units], np.int64)
     owners, places, ids = [], [], []
     for size in np.unique(sizes):
         group = np.flatnonzero(sizes == size)

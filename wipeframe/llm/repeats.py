@@ -29,6 +29,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wipeframe.llm import corpus
 from wipeframe.llm.text import RangeHasher, column, mix, packed, slices
@@ -40,6 +41,7 @@ BLOCK_BYTES = 8 << 20
 
 REQUEST = "range int, block int, buckets binary, stretches binary, first_docs binary"
 ANSWER = "block int, range int, kind int, found binary"
+REMOVED = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 EDGES = "range int, block int, keys binary, docs binary, lengths binary, texts binary"
 
 
@@ -97,7 +99,7 @@ class Block:
     """The texts of a block by ``doc_id``, with its distinct stretches in order."""
 
     def __init__(self, table: pa.Table):
-        table = table.sort_by("doc_id")
+        self.table = table = table.sort_by("doc_id")
         self.docs = table["doc_id"].to_numpy()
         self.data, self.offsets = column(table["text"])
         row, self.start, self.count, bucket, covered = stretches(self.data, self.offsets)
@@ -237,7 +239,7 @@ def _compare(key: tuple[pa.Scalar, ...], edges: pa.Table) -> pa.Table:
     return packed(ANSWER, out)
 
 
-def _remove(ranges: int, schema: str, with_text: bool):
+def _remove(ranges: int, finish):
     def cut(key: tuple[pa.Scalar, ...], texts: pa.Table, answers: pa.Table) -> pa.Table:
         block = Block(texts)
         gone = np.zeros(len(block.data) + 1, np.int32)
@@ -252,30 +254,56 @@ def _remove(ranges: int, schema: str, with_text: bool):
         np.add.at(gone, block.start[starts] + block.count[starts] + LENGTH - 1, -1)
         np.add.at(gone, strings, 1)
         np.add.at(gone, strings + LENGTH, -1)
-        gone = np.cumsum(gone[:-1]) > 0
-        rows = []
-        for doc, a, b in zip(block.docs, block.offsets[:-1], block.offsets[1:], strict=True):
-            lost = gone[a:b]
-            kept = (block.data[a:b][~lost] if lost.any() else block.data[a:b]).tobytes()
-            spans = np.count_nonzero(lost[1:] & ~lost[:-1]) + np.count_nonzero(lost[:1])
-            rows.append((doc, b - a, np.count_nonzero(lost), spans, hashlib.sha256(kept).hexdigest(), *[kept.decode(errors="ignore")] * with_text))
-        return packed(schema, rows)
+        return finish(block, np.cumsum(gone[:-1]) > 0)
 
     return cut
 
 
-def remove_repeats(docs: DataFrame, with_text: bool = False, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` of each document, and
-    with ``with_text`` the text that stays as ``kept``, without characters that a
-    cut has split."""
-    blocks = corpus.block_count(docs, block_bytes)
-    texts = corpus.in_blocks(docs, blocks)
+def _measured(block: Block, gone: np.ndarray) -> pa.Table:
+    rows = []
+    for doc, a, b in zip(block.docs, block.offsets[:-1], block.offsets[1:], strict=True):
+        lost = gone[a:b]
+        kept = block.data[a:b][~lost] if lost.any() else block.data[a:b]
+        spans = np.count_nonzero(lost[1:] & ~lost[:-1]) + np.count_nonzero(lost[:1])
+        rows.append((doc, b - a, np.count_nonzero(lost), spans, hashlib.sha256(kept.tobytes()).hexdigest()))
+    return packed(REMOVED, rows)
+
+
+def _cut_texts(block: Block, gone: np.ndarray) -> pa.Table:
+    """The rows as they came, with what is left of their texts; characters that a
+    cut has split go, and so do rows with nothing but white space left."""
+    texts = block.table["text"].to_pylist()
+    for k in np.unique(np.searchsorted(block.offsets, np.flatnonzero(gone), "right") - 1).tolist():
+        part = slice(block.offsets[k], block.offsets[k + 1])
+        texts[k] = block.data[part][~gone[part]].tobytes().decode(errors="ignore")
+        texts[k] = texts[k] if texts[k].strip() else ""
+    emptied = pa.array([t == "" for t in texts]) if texts else pa.array([], pa.bool_())
+    cut = pc.and_(emptied, pc.greater(pc.binary_length(block.table["text"].fill_null("")), 0))
+    return pa.table({"row": block.table["row"], "text": pa.array(texts, pa.string())}).filter(pc.invert(cut))
+
+
+def _without(texts: DataFrame, blocks: int, finish, schema: str | StructType) -> DataFrame:
     requests = texts.groupBy("block").applyInArrow(_requests(blocks), REQUEST)
     settled = requests.groupBy("range").applyInArrow(_settle, ANSWER)
     edges = texts.groupBy("block").cogroup(settled.groupBy("block")).applyInArrow(_edges(blocks), EDGES)
     answers = settled.where(F.col("kind") == WHOLE).unionByName(edges.groupBy("range").applyInArrow(_compare, ANSWER))
-    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept string" * with_text
-    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_remove(blocks, schema, with_text), schema)
+    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_remove(blocks, finish), schema)
+
+
+def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` of each document."""
+    blocks = corpus.block_count(docs, block_bytes)
+    return _without(corpus.in_blocks(docs, blocks), blocks, _measured, REMOVED)
+
+
+def without_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``docs`` with their repeats cut out of ``text``.  Documents of which nothing
+    is left go; those that were blank stay.  All other columns travel with the text,
+    so nothing is joined back, whatever their names and however often an id occurs."""
+    blocks, others = corpus.block_count(docs, block_bytes), [c for c in docs.columns if c != "text"]
+    texts = corpus.in_blocks(docs, blocks, row=F.struct(*(F.col(f"`{c}`") for c in others)))
+    kept = _without(texts, blocks, _cut_texts, texts.select("row", "text").schema)
+    return kept.select(*(F.col("text") if c == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns))
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
