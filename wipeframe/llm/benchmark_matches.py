@@ -1,10 +1,12 @@
 """Benchmark passages found in documents through a positional inverted index.
 
-The index holds a posting (term, document, position) for every stretch of
-document words that could belong to a benchmark passage: as many words in a row
-as the shortest window, each of them a benchmark word.  For proximity, stretches
-bridge as many other words as can stand between the words of a match.  A window is ten
-consecutive words of a benchmark item; an item with fewer words is one window.
+A window is ten consecutive words of a benchmark item; an item with fewer words is
+one window.  Benchmark words are counted over all documents first, which gives
+each window its rarest word.  The index then holds a posting (term, document,
+position) for every benchmark word that could belong to a match: it stands within
+a window's reach of such a rarest word, in a stretch of as many benchmark words
+as the shortest window has.  For proximity, stretches bridge as many other words as
+can stand between the words of a match.
 
 Windows are looked up from their rarest term.  Its postings, moved back by the
 term's offset, give the possible starts; the list of the second-rarest term
@@ -56,26 +58,75 @@ def item_terms(items: DataFrame) -> DataFrame:
     return rows.mapInArrow(_item_words, "item long, item_id string, pos long, term long, n_words long")
 
 
+def windows(terms: DataFrame) -> DataFrame:
+    """Each word of each window: its item, the window's first word and size, and the
+    word's place in the window."""
+    size = F.least("n_words", F.lit(WINDOW_WORDS))
+    first = F.explode(F.sequence(F.greatest(F.col("pos") - size + 1, F.lit(0)), F.least("pos", F.col("n_words") - size)))
+    others = [c for c in terms.columns if c not in ("pos", "n_words")]
+    return terms.select(*others, "pos", size.alias("size"), first.alias("first")).withColumn("offset", F.col("pos") - F.col("first"))
+
+
+def _slot(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+
+
+def _packed_slots(slots: DataFrame) -> np.ndarray:
+    """A set of slots as bits; there are FILTER_BITS at most."""
+    seen = np.zeros(FILTER_BITS, bool)
+    seen[slots.distinct().toPandas()["slot"].to_numpy(np.int64)] = True
+    return np.packbits(seen)
+
+
+def rarest_slots(docs: DataFrame, terms: DataFrame, known: np.ndarray) -> DataFrame:
+    """The slot of each window's rarest word in the documents."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(FILTER_BITS, np.int64)
+        for batch in batches:
+            for _, some, at in slices(*column(batch["text"])):
+                slots, counts = np.unique(_slot(words(some, at, ALPHANUMERIC).hash), return_counts=True)
+                totals[slots] += counts
+        held = np.flatnonzero((totals > 0) & np.unpackbits(known).astype(bool))
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(totals[held])], names=["slot", "n"])
+
+    counts = docs.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    placed = windows(terms.withColumn("slot", F.pmod("term", F.lit(FILTER_BITS))).join(counts, "slot", "left"))
+    rarest = placed.groupBy("item", "first").agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "slot")).alias("least"))
+    return rarest.where("least.n > 0").select("least.slot")
+
+
+def _within_reach(places: np.ndarray, rows: np.ndarray, rare: np.ndarray, reach: int) -> np.ndarray:
+    """Which words stand at most ``reach`` places from a rare one of their row."""
+    if not rare.any():
+        return np.zeros(len(places), bool)
+    at, own = places[rare], rows[rare]
+    after = np.searchsorted(at, places)
+    near = np.zeros(len(places), bool)
+    for k in (np.minimum(after, len(at) - 1), np.maximum(after - 1, 0)):
+        near |= (np.abs(at[k] - places) <= reach) & (own[k] == rows)
+    return near
+
+
 def positional_index(docs: DataFrame, terms: DataFrame, slack: int = 0) -> DataFrame:
     """Postings ``doc_id, copy, pos, term`` of stretches that benchmark windows
     could match with that ``slack``, and one row with ``n_words`` and no term for each document.
     ``copy`` tells rows with one ``doc_id`` apart."""
-    slots = terms.select(F.pmod("term", F.lit(FILTER_BITS)).alias("slot")).distinct().toPandas()["slot"]  # at most FILTER_BITS
+    seen = _packed_slots(terms.select(F.pmod("term", F.lit(FILTER_BITS)).alias("slot")))
+    rarest = _packed_slots(rarest_slots(docs, terms, seen))
     shortest = min(WINDOW_WORDS, terms.agg(F.min("n_words")).first()[0] or WINDOW_WORDS)
-    seen = np.zeros(FILTER_BITS, bool)
-    seen[slots.to_numpy(np.int64)] = True
-    seen = np.packbits(seen)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        member = np.unpackbits(seen).astype(bool)
+        member, rare = (np.unpackbits(x).astype(bool) for x in (seen, rarest))
         for batch in batches:
             data, offsets = column(batch["text"])
             for row, some, at in slices(data, offsets):
                 found = words(some, at, ALPHANUMERIC)
                 counts = np.bincount(found.row, minlength=len(at) - 1)
                 first = np.cumsum(counts) - counts
-                known = member[(found.hash & np.uint64(FILTER_BITS - 1)).astype(np.int64)]
-                at_known = np.flatnonzero(known)
+                slot = _slot(found.hash)
+                at_known = np.flatnonzero(member[slot])
+                at_known = at_known[_within_reach(at_known, found.row[at_known], rare[slot[at_known]], WINDOW_WORDS - 1 + 2 * slack)]
                 edge = np.ones(len(at_known) + 1, bool)
                 edge[1:-1] = (np.diff(at_known) > 1 + 2 * slack) | (np.diff(found.row[at_known]) != 0)
                 starts = np.flatnonzero(edge)
@@ -107,9 +158,7 @@ def phrase_matches(postings: DataFrame, terms: DataFrame, slack: int = 0) -> Dat
 
     lengths = postings.groupBy("term").agg(F.count("*").alias("length"))
     listed = terms.join(lengths, "term")
-    size = F.least("n_words", F.lit(WINDOW_WORDS))
-    first = F.explode(F.sequence(F.greatest(F.col("pos") - size + 1, F.lit(0)), F.least("pos", F.col("n_words") - size)))
-    in_window = listed.select("item", "item_id", "term", "length", "pos", size.alias("size"), first.alias("first")).withColumn("offset", F.col("pos") - F.col("first"))
+    in_window = windows(listed)
     window = Window.partitionBy("item", "first")  # ten terms at most
     in_window = in_window.withColumn("nth", F.row_number().over(window.orderBy("length", "offset"))).withColumn("found", F.count("*").over(window))
     in_window = in_window.where("found = size")  # else a term is in no document
