@@ -97,3 +97,46 @@ def test_shred_and_rename_match(spark, odd_dir):
                 want_names[(sid, pos, leaf_pos)] = ".".join(path)
     assert shred == want_shred
     assert names == want_names
+
+
+def _nested(tables_dir):
+    for sid, text in _docs(tables_dir):
+        for _, pos, rep in brute.reports_of(sid, text)[1]:
+            yield (sid, pos), brute.sections_of(rep)
+
+
+def test_split_sections_match(spark, tables):
+    got = {(r.source_id, r.report_pos, r.leaf_pos): tuple(r[3:]) for r in flattening.split_sections(spark, tables).collect()}
+    assert got == {(*at, leaf): (sec, item, key, value) for at, n in _nested(tables) for leaf, sec, item, key, value in n["kept"]}
+
+
+def test_nested_reports_match(spark, tables):
+    columns = ["description", "hardware", "software", "user_data", "erasures", "disks"]
+    got = {(r.source_id, r.report_pos): [r[c] for c in columns] for r in flattening.nest_reports(spark, tables).select("source_id", "report_pos", *columns).collect()}
+    assert got == {at: [n[c] for c in columns] for at, n in _nested(tables)}
+
+
+def test_exploded_erasures_and_context_match(spark, tables):
+    own, context = {}, {}
+    for at, n in _nested(tables):
+        for k, erasure in enumerate(n["erasures"], 1):
+            own[*at, k] = erasure
+            context[*at, k] = erasure | n["description"] | n["hardware"] | n["software"] | n["user_data"]
+    assert _as_records(flattening.explode_erasures(spark, tables)) == own
+    assert _as_records(flattening.attach_context(spark, tables)) == context
+
+
+def test_distinct_and_identified_records_match(spark, tables):
+    records = brute.all_records(_docs(tables))
+    assert _as_records(cleaning.dedupe_records(spark, tables)) == dict(brute.distinct(records))
+    assert _as_records(cleaning.require_document_id(spark, tables)) == {k: f for k, f in records if f.get("description.document_id") is not None}
+
+
+def test_serials_and_results_match(spark, tables):
+    records = dict(brute.all_records(_docs(tables)))
+    serials = {tuple(r[:3]): (r.raw_serial, r.serial) for r in cleaning.strip_serial_prefix(spark, tables).collect()}
+    raw = {k: f.get("erasure.target.serial") for k, f in records.items()}
+    assert serials == {k: (v, v and v.replace("IMEI:", "")) for k, v in raw.items()}
+    results = {tuple(r[:3]): (r.state, r.result) for r in cleaning.result_flag(spark, tables).collect()}
+    states = {k: f.get("erasure.state") for k, f in records.items()}
+    assert results == {k: (v, "Pass" if v == "Successful" else "Fail") for k, v in states.items()}

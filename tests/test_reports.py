@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import statistics
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -152,3 +153,31 @@ def test_serial_prefix_anomalies(spark, odd_dir, clean):
             found.setdefault(kind, []).append(f.get("erasure.target.serial"))
     want = {k: (min((v for v in values if v is not None), default=None), len(values)) for k, values in found.items()}
     assert {r.kind: (r.example, r.n_records) for r in cleaning.serial_prefix_anomalies(spark, odd_dir).collect()} == want
+
+
+def test_models_technicians_and_outliers(spark, odd_dir, clean):
+    """Counts per model and technician, and durations far from their mean."""
+    models = {}
+    for _, f in clean:
+        if f.get("hardware.system.model") is not None:
+            models.setdefault(f["hardware.system.model"], []).append(not _passed(f))
+    rates = sorted(((-sum(v) / len(v), -len(v), m, sum(v)) for m, v in models.items() if len(v) >= 2))[:5]
+    got = analytics.model_failure_top(spark, odd_dir, top=5, min_records=2).collect()
+    assert [(r.rank, r.model, r.n, r.n_fail) for r in sorted(got)] == [(k, m, -n, bad) for k, (_, n, m, bad) in enumerate(rates, 1)]
+    people = {}
+    for _, f in clean:
+        name = (f.get("user_data.fields.technician_name") or "").strip()
+        if name:
+            people.setdefault(name, []).append(_passed(f))
+    assert {r.technician: (r.n_erasures, r.n_pass) for r in analytics.technician_activity(spark, odd_dir).collect()} == {k: (len(v), sum(v)) for k, v in people.items()}
+    durations = {}
+    for at, f in clean:
+        seconds = re.fullmatch(r"(\d+):(\d\d):(\d\d)", f.get("erasure.elapsed_time") or "", re.A)
+        if seconds:
+            h, m, s = map(int, seconds.groups())
+            durations.setdefault(f.get("erasure.erasure_standard_name"), {})[at] = h * 3600 + m * 60 + s
+    far = set()
+    for own in durations.values():
+        mean, deviation = statistics.fmean(own.values()), statistics.pstdev(own.values())
+        far |= {at for at, x in own.items() if deviation and abs(x - mean) > 2 * deviation}
+    assert {tuple(r[:3]) for r in analytics.duration_outliers(spark, odd_dir, z_limit=2.0).collect()} == far
