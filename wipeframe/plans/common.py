@@ -71,8 +71,9 @@ def triaged_pulls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ok_pull_parsed(spark: SparkSession, tables_dir: str, extra_keep=()) -> DataFrame:
-    """Reports (and reject rows) of the bodies of pulls with outcome ok."""
-    ok = labelled_pulls(spark, tables_dir).where(F.col("outcome") == "ok").dropDuplicates(["pull_id"])
+    """Reports (and reject rows) of the bodies of pulls with outcome ok.  A response
+    that landed twice gives them twice: drop copies from narrow rows."""
+    ok = labelled_pulls(spark, tables_dir).where(F.col("outcome") == "ok")
     keep = ["source_id", *PULL_KEEP, *extra_keep]
     docs = ok.withColumn("source_id", F.col("pull_id"))
     return parse_reports(docs, "body", keep)

@@ -27,6 +27,7 @@ from wipeframe.sources import tables
 from wipeframe.sources.documents import parse_reports
 
 RUN = ["source_id"]
+REPORT = ["source_id", "report_pos"]
 
 # DuckDB statements over the input tables that state the same results.
 _TRIAGED_PULLS_SQL = """
@@ -80,14 +81,18 @@ def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _pull_reports(spark: SparkSession, tables_dir: str, layout: str | None = None, with_paths: bool = False) -> DataFrame:
     """Parsed reports of ok pulls (optionally of one layout, or only of requests
     that list column paths), with the request's settings carried on each row.
-    Bodies that are not wanted are dropped before they are parsed."""
+    Bodies that are not wanted are dropped before they are parsed.
+
+    A response that landed twice gives its reports twice.  Dropping them here
+    would sort and shuffle all bodies; jobs drop them from their narrow rows, and
+    cleaning within runs does so anyway."""
     req = _requests(spark, tables_dir).select("request_id", "layout", "file_prefix", "column_paths", "delimiter", "sub_delimiter")
     docs = common.labelled_pulls(spark, tables_dir).where(F.col("outcome") == "ok").join(req, "request_id", "left")
     if layout is not None:
         docs = docs.where(F.col("layout") == layout)
     if with_paths:
         docs = docs.where(F.col("column_paths").isNotNull())
-    docs = docs.dropDuplicates(["pull_id"]).withColumn("source_id", F.col("pull_id"))
+    docs = docs.withColumn("source_id", F.col("pull_id"))
     keep = ["source_id", "request_id", "requested_at", "file_prefix", "column_paths", "delimiter", "sub_delimiter"]
     return parse_reports(docs, "body", keep)
 
@@ -100,7 +105,7 @@ def _searched(parsed: DataFrame, spark: SparkSession, tables_dir: str, keep: lis
 def search_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reports of ok pulls that meet every search term of their request."""
     parsed = _pull_reports(spark, tables_dir)
-    return _searched(parsed, spark, tables_dir, ["request_id"]).select("request_id", "source_id", "report_pos")
+    return _searched(parsed, spark, tables_dir, ["request_id"]).select("request_id", "source_id", "report_pos").distinct()
 
 
 def rejected_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,7 +113,7 @@ def rejected_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     landed = common.landed_parsed(spark, tables_dir).where(F.col("reject").isNotNull())
     pulled = common.ok_pull_parsed(spark, tables_dir).where(F.col("reject").isNotNull())
     cols = [F.col("source_id"), F.col("reject").alias("reason"), F.col("n_chars")]
-    return landed.select(*cols).unionByName(pulled.select(*cols))
+    return landed.select(*cols).unionByName(pulled.select(*cols).distinct())
 
 
 def _path_values(parsed: DataFrame) -> DataFrame:
@@ -138,6 +143,7 @@ def _path_values(parsed: DataFrame) -> DataFrame:
 def select_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each report of an ok pull projected on its request's column paths."""
     vals = _path_values(_pull_reports(spark, tables_dir, with_paths=True))
+    vals = vals.select(*REPORT, "column_paths", "values").dropDuplicates(REPORT)
     cells = F.arrays_zip(F.col("column_paths").alias("path"), F.col("values").alias("value"))
     rows = explode_rows(vals, ["source_id", "report_pos"], cells, "c", pos="i")
     return rows.select(
@@ -148,7 +154,7 @@ def select_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each projected report as one CSV line in its request's delimiters."""
     vals = _path_values(_pull_reports(spark, tables_dir, with_paths=True))
-    return vals.select("request_id", "source_id", "report_pos", render.csv_line(F.col("values"), _delimiter()).alias("line"))
+    return vals.select("request_id", *REPORT, render.csv_line(F.col("values"), _delimiter()).alias("line")).dropDuplicates(REPORT)
 
 
 def _delimiter() -> Column:
@@ -158,7 +164,8 @@ def _delimiter() -> Column:
 def _searched_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the reports of csv requests hold in the requested columns, for the
     reports that meet the search terms."""
-    return _searched(_path_values(_pull_reports(spark, tables_dir, "csv")), spark, tables_dir, ["request_id", "delimiter", "found", "values"])
+    found = _searched(_path_values(_pull_reports(spark, tables_dir, "csv")), spark, tables_dir, ["request_id", "delimiter", "found", "values"])
+    return found.select("request_id", *REPORT, "delimiter", "found", "values").dropDuplicates(REPORT)
 
 
 def csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -276,7 +283,8 @@ def pull_health_by_request(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per request and UTC day: pulls by outcome, unreadable bodies, reports."""
     pulls = common.triaged_pulls(spark, tables_dir)
     parsed = common.ok_pull_parsed(spark, tables_dir)
-    per_pull = parsed.groupBy(F.col("source_id").alias("pull_id")).agg(
+    parsed = parsed.select(F.col("source_id").alias("pull_id"), "report_pos", "reject").distinct()
+    per_pull = parsed.groupBy("pull_id").agg(
         F.count("report_pos").alias("n_reports"), F.count("reject").alias("n_rejects")
     )
     joined = pulls.join(per_pull, "pull_id", "left")
@@ -306,6 +314,7 @@ def request_report_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = _pull_reports(spark, tables_dir)
     nested = nested_with_summary(parsed, ["request_id", "requested_at"])
     summary = meeting_terms(nested, tables.search_terms(spark, tables_dir))
+    summary = summary.select("request_id", "requested_at", *REPORT, "document_id", "n_erasures").dropDuplicates(REPORT)
     first = (
         summary.where(F.col("document_id").isNotNull())
         .groupBy("request_id", "document_id")
@@ -345,11 +354,8 @@ def _all_reports(spark: SparkSession, tables_dir: str, with_content: bool = Fals
         else:
             nested = report_summary(parsed, [arrived])
             extra = []
-        parts.append(
-            nested.select(
-                F.lit(origin).alias("origin"), "source_id", "report_pos", "document_id", F.col(arrived).alias("arrived"), *extra
-            )
-        )
+        rows = nested.select(F.lit(origin).alias("origin"), *REPORT, "document_id", F.col(arrived).alias("arrived"), *extra)
+        parts.append(rows.dropDuplicates(REPORT) if origin == "pulled" else rows)
     return parts[0].unionByName(parts[1])
 
 

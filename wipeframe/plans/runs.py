@@ -36,7 +36,7 @@ def _problems(spark: SparkSession, tables_dir: str, layout: str) -> DataFrame:
     req = tables.requests(spark, tables_dir).where(F.col("layout") == layout).select("request_id")
     errors = common.labelled_pulls(spark, tables_dir).where(F.col("outcome") == "error").join(req, "request_id", "left_semi")
     errors = errors.select(F.col("pull_id").alias("source_id"), F.lit("error_response").alias("reason"), F.length("body").cast("int").alias("n_chars"))
-    return errors.dropDuplicates(["source_id"]).unionByName(_unreadable(pulls._pull_reports(spark, tables_dir, layout)))
+    return errors.unionByName(_unreadable(pulls._pull_reports(spark, tables_dir, layout))).dropDuplicates(["source_id"])
 
 
 def _check(problems: DataFrame, job: str, out_dir: str, permissive: bool) -> None:
