@@ -199,11 +199,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     placed = bands.join(groups, bands.doc_id == groups.id, "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("band")
-    members = staged(placed.join(mixed, "band").join(one.drop("same"), "doc_id"))
+    members = staged(placed.join(mixed, "band")).join(one.drop("same"), "doc_id")
     a, b = (members.select("band", *(F.col(c).alias(f"{c}_{n}") for c in ("doc_id", "component", "n_shingles", "sketch", "parity", "bands"))) for n in "ab")
     between = a.join(b, "band").where(F.col("component_a") < F.col("component_b")).where(may_link("a", "b") & (F.array_intersect("bands_a", "bands_b")[0] == F.col("band")))
     more = confirmed(between.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct(), texts)
-    groups = connected_components(links.unionByName(more), "a", "b")
+    groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more), "a", "b")
 
     of_set = one.join(groups, one.doc_id == groups.id, "left").select("same", F.coalesce("component", "doc_id").alias("component"))
     return (
