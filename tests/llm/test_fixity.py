@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from wipeframe.llm.fixity import audit, leaves, warc_records
 
 SCHEMA = "page_id long, url string, html string, length long"
@@ -25,3 +27,16 @@ def test_offsets_address_the_archive_file(spark):
     for r in leaves(warc_records(pages)).collect():
         assert file[r.offset : r.offset + r.length] == records[r.slot]
     assert b"Content-Length: 2\r\n\r\n\xc3\xbc\r\n\r\n" in records[2]
+
+
+def test_records_have_the_mandatory_fields(spark):
+    rows = [(1, "http://a.example/", "<p>", 1), (2, "http://a.example/", "<p>", 1), (3, None, None, 1)]
+    ids = set()
+    for r in warc_records(spark.createDataFrame(rows, SCHEMA), "2024-05-01T10:00:00Z").collect():
+        head, _, rest = bytes(r.record).partition(b"\r\n\r\n")
+        version, *lines = head.decode().split("\r\n")
+        fields = dict(x.split(": ", 1) for x in lines)
+        assert version == "WARC/1.0" and fields["WARC-Date"] == "2024-05-01T10:00:00Z" and fields["WARC-Type"] == "resource"
+        assert int(fields["Content-Length"]) == len(rest) - 4
+        ids.add(re.fullmatch(r"<urn:uuid:([0-9a-f]{8}-[0-9a-f]{4}-3[0-9a-f]{3}-8[0-9a-f]{3}-[0-9a-f]{12})>", fields["WARC-Record-ID"])[1])
+    assert len(ids) == 3

@@ -11,6 +11,7 @@ differing nodes are compared, level by level, down to the records.
 
 A null url or page is an empty one.  Records without a page id are not
 archived.  Pages that repeat an id follow each other in order of content.
+Pages have no capture time of their own; the caller may give one for all.
 """
 
 from __future__ import annotations
@@ -25,13 +26,18 @@ from wipeframe.sources.tables import read_table
 PER_ARCHIVE = 1000
 FAN_OUT = 10
 LEVELS = 3  # from records to the root of an archive
+NO_DATE = "1970-01-01T00:00:00Z"
 
 
-def warc_records(pages: DataFrame) -> DataFrame:
-    """``archive, slot, page_id, record`` of each page: its bytes in a WARC file."""
+def warc_records(pages: DataFrame, captured: str = NO_DATE) -> DataFrame:
+    """``archive, slot, page_id, record`` of each page: its bytes in a WARC file.
+    A record's id is a UUID of its page id, url and content."""
     body = F.coalesce(F.col("html"), F.lit("")).cast("binary")
+    url = F.coalesce("url", F.lit(""))
+    name = F.md5(F.concat_ws(" ", F.col("page_id").cast("string"), F.md5(body), url).cast("binary"))
+    uuid = F.regexp_replace(name, "^(.{8})(.{4}).(.{3}).(.{3})(.{12})$", "$1-$2-3$3-8$4-$5")
     head = F.concat(
-        F.lit("WARC/1.0\r\nWARC-Type: resource\r\nWARC-Target-URI: "), F.coalesce("url", F.lit("")),
+        F.lit("WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:uuid:"), uuid, F.lit(f">\r\nWARC-Date: {captured}\r\nWARC-Target-URI: "), url,
         F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.length(body).cast("string"), F.lit("\r\n\r\n"),
     )
     return pages.where("page_id is not null").select(
