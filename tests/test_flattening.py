@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import brute
 from pyspark.sql import functions as F
 from wipeframe.plans import cleaning, flattening
+from wipeframe.sources import documents
 
 
 def _docs(tables_dir):
@@ -140,3 +142,18 @@ def test_serials_and_results_match(spark, tables):
     results = {tuple(r[:3]): (r.state, r.result) for r in cleaning.result_flag(spark, tables).collect()}
     states = {k: f.get("erasure.state") for k, f in records.items()}
     assert results == {k: (v, "Pass" if v == "Successful" else "Fail") for k, v in states.items()}
+
+
+def test_large_documents_are_parsed_a_few_at_a_time():
+    # Made up for the test: 40 documents of 200 kB, a null, an empty and a broken one.
+    large = [f"<r><report><n>{i}</n><t>{'x' * 200_000}</t></report><report/></r>" for i in range(40)]
+    texts = [None, "", *large[:20], "<r>", *large[20:]]
+    batch = pa.RecordBatch.from_pydict({"source_id": [str(i) for i in range(len(texts))], "content": texts})
+    parts = list(documents._parse_batches("content")(iter([batch, batch.slice(0, 0)])))
+    assert max(p.nbytes for p in parts) < 2_000_000
+    rows = [r for p in parts for r in p.to_pylist()]
+    want = []
+    for i, text in enumerate(texts):
+        reject, reports = documents.parse_document(text)
+        want += [(str(i), None, reject, [])] if reject else [(str(i), pos, None, values) for pos, (_, _, _, values, _) in enumerate(reports, 1)]
+    assert [(r["source_id"], r["report_pos"], r["reject"], [n["value"] for n in r["nodes"] or []]) for r in rows] == want
