@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 
-from wipeframe.llm.edit_fingerprints import close_texts, corpus_fingerprints, edited_fingerprints, fingerprints, likeness
+from pyspark.sql import functions as F
+
+from wipeframe.llm.edit_fingerprints import close_texts, corpus_fingerprints, edited_fingerprints, fingerprints, in_id_runs, likeness
 
 SCHEMA = "doc_id long, text string, next boolean"
 
@@ -81,3 +84,23 @@ def test_every_pair_of_close_texts_among_many(spark):
         for a, b in pairs:
             group[a] = group[b] = min(group[a], group[b])
     assert {r.doc_id: r.close_id for r in got.collect()} == dict(enumerate(group))
+
+
+def test_many_texts_take_few_bytes_a_character():
+    texts = ["abcdefgh" * 250 + str(k) for k in range(2000)]
+    fingerprints(texts[:100])
+    tracemalloc.start()
+    fingerprints(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 15 * sum(map(len, texts))
+
+
+def test_texts_are_shuffled_compressed(spark):
+    rng = random.Random(7)
+    words = ["".join(rng.choice("abdegilnorstu") for _ in range(rng.randint(2, 9))) for _ in range(500)]
+    rows = [(k, " ".join(rng.choice(words) for _ in range(300))) for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    blocks = in_id_runs(docs, spark.createDataFrame([], "id long, component long"), 3)
+    size = blocks.agg(F.sum(F.length("block"))).first()[0]
+    assert size < 0.6 * sum(len(t) for _, t in rows)

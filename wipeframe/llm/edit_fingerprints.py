@@ -18,7 +18,8 @@ Texts whose fingerprints are 0.6 alike, directly or through others, form a group
    each.  Where two walks are in step these agree.  Fingerprints that are 0.6
    alike are in step at 57 % of the places, so that all 32 keys differ for about
    four pairs in a million.
-2. In each band every text is compared with one that the band picks at random.
+2. In each band that several texts share, every text is compared with one that the
+   band picks at random.  Bands of a single text are dropped.
 3. Bands that still hold several groups are searched for links between these.
 
 Null texts count as empty and have a fingerprint of dots.  Equal texts always
@@ -29,6 +30,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -51,6 +53,8 @@ BLOCK = 512
 #: So few texts advance faster one by one than together.
 FEW = 24
 RUN_BYTES = 8 << 20
+#: Characters that are turned into symbols at once.
+SYMBOL_RUN = 1 << 16
 #: Likeness from which texts belong together.
 ALIKE = 0.6
 BANDS = 32
@@ -100,10 +104,18 @@ def fingerprints(texts: list[str]) -> list[str]:
     return [row.tobytes().decode() for row in digits]
 
 
+def _symbols(text: str) -> np.ndarray:
+    """One of 256 symbols for each character, in one byte."""
+    out = np.empty(len(text), np.uint8)
+    for k in range(0, len(text), SYMBOL_RUN):
+        codes = np.frombuffer(text[k : k + SYMBOL_RUN].encode("utf-32-le"), np.uint32)
+        out[k : k + SYMBOL_RUN] = mix(codes.astype(np.uint64)) >> np.uint64(56)
+    return out
+
+
 def _sampled(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The samples (0 to 15) and the band keys of each text, zeros for empty ones."""
-    codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
-    symbols = (mix(codes.astype(np.uint64)) >> np.uint64(56)).astype(np.uint8)
+    symbols = _symbols("".join(texts))
     sizes = np.array([len(t) for t in texts], np.int64)
     starts = np.cumsum(sizes) - sizes
     places = {s: sampled_places(2 * s) for s in set(sizes.tolist())}
@@ -191,12 +203,13 @@ def close_groups(docs: DataFrame) -> DataFrame:
     known = staged(docs.select("doc_id", "text").mapInArrow(_text_samples, "doc_id long, samples array<long>, bands array<int>"))
     bands = known.select("doc_id", F.explode("bands").alias("band"))
     picked = bands.groupBy("band").agg(F.min_by("doc_id", F.xxhash64("band", "doc_id")).alias("picked"), F.count("*").alias("n")).where("n > 1")
-    pairs = picked.join(bands, "band").where("picked != doc_id").select(F.least("picked", "doc_id").alias("a"), F.greatest("picked", "doc_id").alias("b"))
+    shared = staged(picked.join(bands, "band").select("band", "picked", "doc_id"))
+    pairs = shared.where("picked != doc_id").select(F.least("picked", "doc_id").alias("a"), F.greatest("picked", "doc_id").alias("b"))
     a, b = (known.select(F.col("doc_id").alias(n), F.col("samples").alias(f"samples_{n}")) for n in "ab")
     links = staged(pairs.distinct().join(a, "a").join(b, "b").where(_alike(F.col("samples_a"), F.col("samples_b"))).select("a", "b"))
     groups = connected_components(links, "a", "b")
 
-    placed = bands.join(groups, bands.doc_id == groups.id, "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    placed = shared.join(groups, shared.doc_id == groups.id, "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("band")
     members = staged(placed.join(mixed, "band").join(known.select("doc_id", "samples"), "doc_id"))
     a, b = (members.select("band", *(F.col(c).alias(f"{c}_{n}") for c in ("doc_id", "component", "samples"))) for n in "ab")
@@ -205,33 +218,52 @@ def close_groups(docs: DataFrame) -> DataFrame:
     return connected_components(links.unionByName(more), "a", "b")
 
 
+def _blocks(firsts: np.ndarray):
+    """Deals rows into the runs that begin at the ids ``firsts``; each batch gives
+    one compressed block for each run."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        options = pa.ipc.IpcWriteOptions(compression="zstd")
+        for batch in batches:
+            ids = batch["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
+            own = np.searchsorted(firsts, ids, "right") - 1
+            edge = np.flatnonzero(np.isin(ids, firsts) & batch["close_id"].is_null().to_numpy(zero_copy_only=False))
+            runs = np.append(own, (own[edge] - 1) % len(firsts))
+            order = np.argsort(runs, kind="stable")
+            rows = batch.take(pa.array(np.append(np.arange(len(ids)), edge)[order])).append_column("next", pa.array(order >= len(ids)))
+            found, starts = np.unique(runs[order], return_index=True)
+            blocks = []
+            for begin, end in pairwise([*starts.tolist(), len(order)]):
+                block = pa.BufferOutputStream()
+                with pa.ipc.new_stream(block, rows.schema, options=options) as out:
+                    out.write_batch(rows.slice(begin, end - begin))
+                blocks.append(block.getvalue().to_pybytes())
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(blocks, pa.binary())], names=["run", "block"])
+
+    return run
+
+
 def in_id_runs(docs: DataFrame, groups: DataFrame, runs: int) -> DataFrame:
     """Texts dealt into runs of neighbouring ids.  The first text of each run is
     also given, as ``next``, to the run before it, and that of the first run to
     the last one.  Rows with a ``close_id`` have no text; they tell the group of
-    a document of the run."""
+    a document of the run.
+
+    All texts are shuffled here, so rows travel in compressed blocks (``run``,
+    ``block``), which take about half the room of single texts."""
     steps = [k / runs for k in range(1, runs)] or [0.5]
     found = docs.agg(F.min("doc_id"), F.percentile_approx("doc_id", steps, 100 * runs)).first()
     firsts = np.array(sorted({found[0], *(found[1] or [])} - {None}) or [0], np.int64)
-
-    @F.pandas_udf("int")
-    def run(ids: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(firsts, ids, "right") - 1)
-
-    @F.pandas_udf("boolean")
-    def is_first(ids: pd.Series) -> pd.Series:
-        return ids.isin(firsts)
-
-    own = docs.select("doc_id", "text", run("doc_id").alias("run"), F.lit(False).alias("next"))
-    grouped = groups.select(F.col("id").alias("doc_id"), run("id").alias("run"), F.col("component").alias("close_id"))
-    edge = docs.where(is_first("doc_id")).select("doc_id", "text", F.pmod(run("doc_id") - 1, F.lit(len(firsts))).cast("int").alias("run"), F.lit(True).alias("next"))
-    return own.unionByName(edge).unionByName(grouped, allowMissingColumns=True).repartition(len(firsts), "run")
+    grouped = groups.select(F.col("id").alias("doc_id"), F.col("component").alias("close_id"))
+    rows = docs.select("doc_id", "text").unionByName(grouped, allowMissingColumns=True)
+    return rows.mapInArrow(_blocks(firsts), "run int, block binary").repartition(len(firsts), "run")
 
 
 RESULT = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double, close_id long"
 
 
-def _compare(rows: pa.Table) -> pa.Table:
+def _compare(blocks: pa.Table) -> pa.Table:
+    rows = pa.concat_tables(pa.ipc.open_stream(b.as_buffer()).read_all() for b in blocks["block"])
     grouped = rows.filter(pc.is_valid(rows["close_id"]))
     group = dict(zip(grouped["doc_id"].to_pylist(), grouped["close_id"].to_pylist(), strict=True))
     texts = rows.filter(pc.is_null(rows["close_id"])).sort_by([("next", "ascending"), ("doc_id", "ascending"), ("text", "ascending")])
