@@ -5,13 +5,15 @@ from __future__ import annotations
 
 import itertools
 import os
+import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
 
-from wipeframe.llm.pieces import _best_path, corpus_pieces, decode_texts, encode_texts, read_model
+from wipeframe.llm.pieces import Pieces, _best_path, corpus_pieces, decode, decode_texts, encode, encode_texts, read_model
 
 SCHEMA = "doc_id long, text string"
 ODD = ["  two  spaces ", "line\n\nline\ttab", "漢字と仮名" * 30, "🙂🙃" * 50, "z" * 700, " " * 90, "é" * 70]
@@ -42,3 +44,16 @@ def test_best_path_against_all_paths():
 
 def test_no_documents(spark):
     assert encode_texts(spark.createDataFrame([], SCHEMA), read_model(os.environ["TOKENIZER_DIR"])).count() == 0
+
+
+def test_long_runs_of_ids_take_few_bytes_a_character():
+    rng = random.Random(3)
+    texts = pa.array(["".join(rng.choice("abcdefgh ") for _ in range(4000)) for _ in range(500)])
+    pieces = Pieces(read_model())
+    ids, counts = encode(texts, pieces)
+    tracemalloc.start()
+    back = decode(ids, counts, pieces)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert back.cast(pa.string()).equals(texts)
+    assert peak < 20 * sum(len(t) for t in texts.to_pylist())

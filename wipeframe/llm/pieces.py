@@ -36,10 +36,12 @@ from wipeframe.llm.text import RangeHasher, column, mix, slices
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-TEXT_BYTES = 6 << 20
+TEXT_BYTES = 3 << 20
+#: Piece ids that are turned into text at once.
+ID_RUN = 1 << 16
 #: Longer units are merged one by one.
 LONG_UNIT = 64
-_CELLS = 1 << 21
+_CELLS = 1 << 19
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _NORMAL, _BYTE = 1, 6
 
@@ -270,7 +272,8 @@ def _spread(start: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def decode(ids: np.ndarray, counts: np.ndarray, pieces: Pieces) -> pa.Array:
     """The texts of rows of piece ids."""
     widths = pieces.widths[ids]
-    data = pieces.all_bytes[_spread(pieces.starts[ids], widths)]
+    runs = (slice(k, k + ID_RUN) for k in range(0, max(1, len(ids)), ID_RUN))
+    data = np.concatenate([pieces.all_bytes[_spread(pieces.starts[ids[r]], widths[r])] for r in runs])
     ends = np.append(0, np.cumsum(widths))[np.append(0, np.cumsum(counts))]
     filled = np.diff(ends) > 0
     keep = np.ones(len(data), bool)
