@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from wipeframe.llm import corpus
-from wipeframe.llm.text import ALPHANUMERIC, column, slices, words
+from wipeframe.llm.text import ALPHANUMERIC, batch_step, column, slices, words
 from wipeframe.session import run_dir, staged
 
 WINDOW_WORDS = 10
@@ -38,6 +38,7 @@ SLACK = 1
 FILTER_BITS = 1 << 22
 
 
+@batch_step
 def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = column(batch["text"])
@@ -81,6 +82,7 @@ def _packed_slots(slots: DataFrame) -> np.ndarray:
 def rarest_slots(docs: DataFrame, terms: DataFrame, known: np.ndarray) -> DataFrame:
     """The slot of each window's rarest word in the documents."""
 
+    @batch_step
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(FILTER_BITS, np.int64)
         for batch in batches:
@@ -116,6 +118,7 @@ def positional_index(docs: DataFrame, terms: DataFrame, slack: int = 0) -> DataF
     rarest = _packed_slots(rarest_slots(docs, terms, seen))
     shortest = min(WINDOW_WORDS, terms.agg(F.min("n_words")).first()[0] or WINDOW_WORDS)
 
+    @batch_step
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         member, rare = (np.unpackbits(x).astype(bool) for x in (seen, rarest))
         for batch in batches:

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wipeframe.llm import corpus
-from wipeframe.llm.text import NON_SPACE, column, mix, runs, slices, words
+from wipeframe.llm.text import NON_SPACE, batch_step, column, mix, runs, slices, words
 from wipeframe.operators.components import connected_components
 from wipeframe.session import staged
 
@@ -74,6 +74,7 @@ def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return rows[new], hashes[new]
 
 
+@batch_step
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = column(batch["text"])
@@ -150,6 +151,7 @@ def may_link(a: str, b: str) -> Column:
     return F.when(level & rough, (both > 2 * SET_SIZE) | ((both - apart) / (both + apart) >= SURELY_LESS_OF_SETS)).otherwise(False)
 
 
+@batch_step
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose full shingle sets are similar enough."""
     for batch in batches:

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import sentencepiece_model_pb2
 
 from wipeframe.llm import corpus
-from wipeframe.llm.text import RangeHasher, column, mix, slices
+from wipeframe.llm.text import RangeHasher, batch_step, column, mix, slices
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
@@ -286,6 +286,7 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     """``doc_id, n_pieces, piece_ids, restored`` of each text; ``restored`` says
     that decoding the ids gave back the text."""
 
+    @batch_step
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(model)
         for batch in batches:
@@ -303,6 +304,7 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
 def decode_texts(coded: DataFrame, model: bytes) -> DataFrame:
     """``doc_id, text`` of rows with ``piece_ids``."""
 
+    @batch_step
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(model)
         for batch in batches:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wipeframe.llm import corpus
-from wipeframe.llm.text import ALPHANUMERIC, NON_SPACE, column, slices, words
+from wipeframe.llm.text import ALPHANUMERIC, NON_SPACE, batch_step, column, slices, words
 
 GRADES = 3
 BUCKET_BITS = 18
@@ -67,6 +67,7 @@ def rated_texts(docs: DataFrame, ratings: DataFrame, max_rated: int = MAX_RATED)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
+@batch_step
 def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = column(batch["text"])
@@ -113,6 +114,7 @@ def fit(rated: DataFrame, passes: int = PASSES) -> Model:
 def rate(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id, expected_grade, top_probability, kept`` of each text."""
 
+    @batch_step
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = column(batch["text"])
@@ -128,6 +130,7 @@ def rate(docs: DataFrame, model: Model) -> DataFrame:
 def keep(docs: DataFrame, model: Model) -> DataFrame:
     """The rows of ``docs`` whose text most likely has the top grade."""
 
+    @batch_step
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = column(batch["text"])

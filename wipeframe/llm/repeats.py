@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wipeframe.llm import corpus
-from wipeframe.llm.text import RangeHasher, column, mix, packed, slices
+from wipeframe.llm.text import RangeHasher, column, group_step, mix, packed, slices
 
 LENGTH = 50
 GRAM = 16
@@ -128,6 +128,7 @@ def _ranges(bucket: np.ndarray, ranges: int) -> np.ndarray:
 
 
 def _requests(ranges: int):
+    @group_step
     def send(key: tuple[pa.Scalar, ...], texts: pa.Table) -> pa.Table:
         block, rows = Block(texts), []
         cuts = _ranges(block.bucket, ranges)
@@ -147,6 +148,7 @@ def _joined(rows: list, name: str, kind) -> np.ndarray:
 WHOLE, EDGE, STRING = 0, 1, 2
 
 
+@group_step
 def _settle(key: tuple[pa.Scalar, ...], requests: pa.Table) -> pa.Table:
     """For each block: its stretches that an earlier document holds, and those
     held first by it that share their bucket with other stretches."""
@@ -183,6 +185,7 @@ def _answers(table: pa.Table, cuts: np.ndarray, kind: int) -> np.ndarray:
 
 
 def _edges(ranges: int):
+    @group_step
     def send(key: tuple[pa.Scalar, ...], texts: pa.Table, answers: pa.Table) -> pa.Table:
         if not answers.num_rows:
             return packed(EDGES, [])
@@ -206,6 +209,7 @@ def _spread(start: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(start - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
 
+@group_step
 def _compare(key: tuple[pa.Scalar, ...], edges: pa.Table) -> pa.Table:
     """For each block: the 50-byte strings of its edges that an earlier document holds."""
     rows, out = edges.to_pylist(), []
@@ -240,6 +244,7 @@ def _compare(key: tuple[pa.Scalar, ...], edges: pa.Table) -> pa.Table:
 
 
 def _remove(ranges: int, finish):
+    @group_step
     def cut(key: tuple[pa.Scalar, ...], texts: pa.Table, answers: pa.Table) -> pa.Table:
         block = Block(texts)
         gone = np.zeros(len(block.data) + 1, np.int32)

@@ -1,12 +1,16 @@
 """Words and hashes of whole Arrow text columns, computed with numpy.
 
 Texts are handled as UTF-8 bytes, a few hundred kilobytes at a time, so that
-temporary arrays stay small however many rows a batch holds.
+temporary arrays stay small however many rows a batch holds.  Python workers
+outlive their tasks, so steps that hold megabytes give them back at their end.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
+from inspect import signature
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +34,37 @@ _LOWER[0x41:0x5B] += np.uint64(0x20)
 _PLAIN = np.arange(256, dtype=np.uint64) + np.uint64(1)
 
 
+def _free_unused() -> None:
+    """Return what Arrow's pool and the C library keep for later to the system."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc has it
+        trim(0)
+
+
+def batch_step(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``work`` for ``mapInArrow``, which frees unused memory after the last batch."""
+
+    @wraps(work)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        _free_unused()
+
+    return run
+
+
+def group_step(work: Callable[..., pa.Table]) -> Callable[..., pa.Table]:
+    """``work`` for ``applyInArrow``, which frees unused memory after each group."""
+
+    @wraps(work)
+    def run(*group: tuple | pa.Table) -> pa.Table:
+        out = work(*group)
+        _free_unused()
+        return out
+
+    run.__signature__ = signature(work)  # Spark passes the key if there is a parameter for it
+    return run
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (a bijection)."""
     x = x ^ (x >> np.uint64(30))
